@@ -30,10 +30,14 @@ def load_shapes(readings: DataFrame) -> DataFrame:
 def cluster_homes(readings: DataFrame, count: int = HOME_TYPES) -> DataFrame:
     """Each meter's shape, its cluster (numbered by smallest meter) and its distance to that cluster's mean."""
     shapes = materialize(load_shapes(readings).sortWithinPartitions("meter_id"))
-    if shapes.isEmpty():
+    centres = [shape for (shape,) in shapes.select("load_shape").distinct().take(count + 1)]
+    if not centres:
         return shapes.withColumns({"cluster_no": F.lit(1), "centre_distance": F.lit(0.0)})
-    learner = KMeans(featuresCol="load_shape", k=count, seed=SEED, maxIter=_MAX_PASSES, tol=_SAME_PLACE)
-    members, clusters = _settle(shapes, [centre.tolist() for centre in learner.fit(shapes).clusterCenters()], count)
+    # Spark ML fails unless its seeding finds as many distinct shapes as there are to be clusters.
+    if len(centres) > count:
+        learner = KMeans(k=count, initSteps=count + 1, seed=SEED, maxIter=_MAX_PASSES, tol=_SAME_PLACE)
+        centres = [centre.tolist() for centre in learner.setFeaturesCol("load_shape").fit(shapes).clusterCenters()]
+    members, clusters = _settle(shapes, centres, count)
 
     def per_cluster(values: list[Column]) -> Column:
         return F.coalesce(*(F.when(F.col("cluster") == c.cluster, value) for c, value in zip(clusters, values)))
@@ -54,8 +58,8 @@ def _distance(centre: list[float]) -> Column:
 def _settle(shapes: DataFrame, centres: list[list[float]], count: int) -> tuple[DataFrame, list[Row]]:
     """Assign shapes until every centre is its members' mean and no cluster is needlessly empty.
 
-    Spark ML may return too few centres or leave one without members. The shape that is farthest from its
-    centre then founds a new cluster. Usually a single pass confirms what Spark ML found.
+    Spark ML may leave a centre without members. The shape that is farthest from its own centre then founds
+    a new cluster. Usually a single pass confirms what Spark ML found.
     """
     for _ in range(_MAX_PASSES):
         members = shapes.withColumn("distances", F.array(*map(_distance, centres))).withColumn(
