@@ -4,12 +4,13 @@
 daylight-saving gap. These expressions give the same answer in every session.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 REFRESH_HOURS = 2
 
 
@@ -18,15 +19,14 @@ def moment_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def hours(count: int | Column) -> Column:
+def hours(count: int) -> Column:
     """An interval of ``count`` hours."""
-    return F.make_dt_interval(hours=F.lit(count))
+    return F.lit(timedelta(hours=count))
 
 
 def floor_to_hours(moment: Column, span: int = 1) -> Column:
-    """Start of the ``span``-hour period that holds ``moment``, counting periods from midnight."""
-    hour = F.hour(moment)
-    return moment.cast("date").cast("timestamp_ntz") + hours(hour - hour % span)
+    """Start of the ``span``-hour period that holds ``moment``, which must not be null. ``span`` divides 24."""
+    return F.window(moment, f"{span} hours").start
 
 
 def second_of_hour(moment: Column) -> Column:
@@ -39,6 +39,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def epoch_second(moment: Column) -> Column:
+    """Whole seconds since the start of 1970 on the same clock."""
+    return seconds_between(moment_literal(datetime(1970, 1, 1)), moment)
+
+
 def period_label(moment: Column, level: str) -> Column:
     """The ``year``, ``month`` or ``day`` of a date or moment, like ``2023``, ``2023-03``, ``2023-03-05``."""
     width = {"year": 4, "month": 7, "day": 10}[level]

@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-# Nearly all values are a short run of digits, which cannot overflow and needs only one cast.
-_PLAIN_DIGITS = r"^[0-9.]{1,300}+\z"
+# Nearly all values are a few digits and a point. The cast alone is strict about those, and they cannot overflow.
+# One range, which also spans the slash that the cast rejects, matches twice as fast as a union of two.
+_PLAIN_DIGITS = r"^[.-9]+\z"
+_MAX_PLAIN_LENGTH = 300
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _TIME = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -23,7 +25,8 @@ def to_number(text: Column) -> Column:
     A bare cast would also let ``NaN``, ``Infinity``, ``1.5f`` and hexadecimal floats through.
     """
     value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_DIGITS), value).when(text.rlike(_DECIMAL_NUMBER) & is_finite(value), value)
+    is_plain = (F.octet_length(text) <= _MAX_PLAIN_LENGTH) & text.rlike(_PLAIN_DIGITS)
+    return F.when(is_plain, value).when(text.rlike(_DECIMAL_NUMBER) & is_finite(value), value)
 
 
 def _iso_date(text: Column) -> Column:

@@ -11,8 +11,8 @@ from meterloom.session import materialize
 from meterloom.sources.snapshots import SnapshotTable
 
 
-def versions_table(spark: SparkSession, output_dir: str, period: str = "month") -> SnapshotTable:
-    """The winning version of every meter and moment, partitioned by ``period``.
+def versions_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
+    """The winning version of every meter and moment, partitioned by month.
 
     Deletions stay in it, so that a late copy of a deleted reading cannot bring that reading back.
     """
@@ -20,7 +20,7 @@ def versions_table(spark: SparkSession, output_dir: str, period: str = "month")
         "meter_id bigint, reading_ts timestamp_ntz, is_correction boolean, changed_at timestamp_ntz, "
         f"change_id bigint, is_deleted boolean, {MEASURES_SCHEMA}"
     )
-    partition = period_label(F.col("reading_ts"), period)
+    partition = period_label(F.col("reading_ts"), "month")
     return SnapshotTable(spark, f"{output_dir}/current_readings", schema, versions.KEY, partition)
 
 
@@ -41,29 +41,28 @@ def daily_report_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output_dir}/fleet_daily_voltage", schema, ["reading_day"], partition)
 
 
-def _report_rows(days: DataFrame) -> DataFrame:
-    return days.select("reading_day", "count_after", "avg_voltage_after").toDF(
-        "reading_day", "voltage_count", "avg_voltage"
+def _report_rows(days: DataFrame, side: str) -> DataFrame:
+    return days.select(
+        "reading_day", F.col(f"count_{side}").alias("voltage_count"), F.col(f"avg_voltage_{side}").alias("avg_voltage")
     )
 
 
-def build_daily_report(table: SnapshotTable, readings: DataFrame) -> None:
-    """Fill the daily report from the delivered readings alone."""
-    delivered = versions.delivered_versions(readings, [VOLTAGE])
-    table.replace(_report_rows(versions.daily_voltage_before_and_after(delivered)))
-
-
 def restate_daily_report(table: SnapshotTable, readings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Replace the report's rows for the days that ``corrections`` touch, and return them before and after.
 
     ``corrections`` must hold every correction of those days. The days are recomputed, not adjusted:
-    subtracting a wild voltage from a stored sum would leave its rounding error behind.
+    subtracting a wild voltage from a stored sum would leave its rounding error behind. If no report is stored
+    yet, the same pass also yields the uncorrected report to start from.
     """
-    corrected = versions.corrected_versions(corrections, [VOLTAGE])
-    # Four-digit years have fewer than four million days, which bounds this table.
-    touched = F.broadcast(corrected.select(F.col("reading_ts").cast("date").alias("day")).distinct())
-    of_touched_days = readings.join(touched, to_day(F.col("reading_date")) == F.col("day"), "left_semi")
-    delivered = versions.delivered_versions(of_touched_days, [VOLTAGE])
+    corrected, is_first_run = versions.corrected_versions(corrections, [VOLTAGE]), not table.exists()
+    if not is_first_run:
+        # Four-digit years have fewer than four million days, which bounds this table.
+        touched = F.broadcast(corrected.select(F.col("reading_ts").cast("date").alias("day")).distinct())
+        readings = readings.join(touched, to_day(F.col("reading_date")) == F.col("day"), "left_semi")
+    delivered = versions.delivered_versions(readings, [VOLTAGE])
     days = materialize(versions.daily_voltage_before_and_after(delivered.unionByName(corrected)))
-    table.upsert(_report_rows(days))
-    return days
+    if is_first_run:
+        table.replace(_report_rows(days, "before"))
+    restated = days.where(F.col("corrected_keys") > 0)
+    table.upsert(_report_rows(restated, "after"))
+    return restated

@@ -1,8 +1,11 @@
 """The scoring job: the saved models' predictions for a sample of readings, as one CSV file."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.models.model import MODEL_KINDS
+from meterloom.models import spark_ml
+from meterloom.models.model import MODEL_KINDS, VoltageModel
 from meterloom.models.scoring import match_on_voltage, prediction_name, side_by_side
 from meterloom.models.store import ModelStore
 from meterloom.operators.sampling import SAMPLE_SIZE, sample_complete
@@ -18,22 +21,28 @@ def predictions_file(output_dir: str) -> str:
     return f"{output_dir}/voltage_predictions.csv"
 
 
+def load_models(spark: SparkSession, path: str) -> dict[str, VoltageModel]:
+    """The three models at ``path``: the newest of a model store, or those that Spark ML saved in it."""
+    if spark_ml.saved_kinds(spark, path):
+        return {kind: spark_ml.to_voltage_model(model) for kind, model in spark_ml.load(spark, path).items()}
+    return ModelStore(spark, path).newest()
+
+
 def score_sample(
     readings: DataFrame,
     key: str,
-    store: ModelStore,
+    models: Mapping[str, VoltageModel],
     output_dir: str,
     *,
     size: int = SAMPLE_SIZE,
     matched_on_voltage: bool = False,
 ) -> DataFrame:
-    """Score about ``size`` readings, drawn by ``key``, with the newest models and replace the CSV file.
+    """Score about ``size`` readings, drawn by ``key``, with ``models`` and replace the CSV file.
 
     A row holds the three predictions for one reading. With ``matched_on_voltage`` it holds instead one
     combination of predictions for sampled readings that share a voltage.
     """
-    models = store.newest()
-    # Rebalancing gathers the few sampled rows, so that not every scanning task starts Python for nothing.
+    # Rebalancing gathers the few sampled rows, so that not every scanning task leaves an empty file.
     sample = sample_complete(readings, key, size).hint("rebalance")
     scored = materialize(side_by_side(sample, models))
     result = match_on_voltage(scored) if matched_on_voltage else scored
@@ -50,6 +59,6 @@ def run(
     size: int = SAMPLE_SIZE,
     matched_on_voltage: bool = False,
 ) -> DataFrame:
-    """Score a sample of the export text at ``source`` with the model store at ``models``."""
-    lines, store = read_exports(spark, source), ModelStore(spark, models)
-    return score_sample(lines, "line_text", store, output_dir, size=size, matched_on_voltage=matched_on_voltage)
+    """Score a sample of the export text at ``source`` with the saved models at ``models``."""
+    loaded, lines = load_models(spark, models), read_exports(spark, source)
+    return score_sample(lines, "line_text", loaded, output_dir, size=size, matched_on_voltage=matched_on_voltage)

@@ -55,7 +55,7 @@ def run(
 
     def score() -> None:
         if files.exists(store.path):
-            prediction.score_sample(readings, "reading_id", store, output_dir)
+            prediction.score_sample(readings, "reading_id", store.newest(), output_dir)
         else:
             log.error("No cycle has had readings to train on yet, so nothing is scored.")
 

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.models.fitting import STANDARD_SETTINGS, fit_models
+from meterloom.models import spark_ml
+from meterloom.models.fitting import STANDARD_SETTINGS, fit_models, fit_spark_ml_models
 from meterloom.models.linear import MODEL_COLUMNS, TERMS_SCHEMA, least_squares, terms
 from meterloom.models.model import MODEL_KINDS, MODEL_LABELS, VoltageModel
-from meterloom.models.scoring import Errors, evaluate, predictions
+from meterloom.models.scoring import Errors, evaluate, prediction_name, side_by_side
 from meterloom.models.store import ModelStore
 from meterloom.operators.moments import moments_of
 from meterloom.operators.sampling import split_readings
@@ -44,12 +45,29 @@ def fit_and_save(
     return store.save(models, STANDARD_SETTINGS)
 
 
-def train(readings: DataFrame, key: str, output_dir: str) -> DataFrame:
-    """Split ``readings`` by ``key``, save three models and replace the metric report; a row per model."""
+def fit_and_save_spark_ml(training: DataFrame, folder: str) -> dict[str, spark_ml.SparkModel]:
+    """Like ``fit_and_save``, but into three folders that Spark ML's own loaders read."""
+    spark, models = training.sparkSession, fit_spark_ml_models(training)
+    if not models:
+        log.error("There are no complete readings to train on; %s stays as it is.", folder)
+        return {}
+    spark_ml.save(spark, models, folder)
+    return spark_ml.load(spark, folder)
+
+
+def train(readings: DataFrame, key: str, output_dir: str, *, as_spark_ml: bool = False) -> DataFrame:
+    """Split ``readings`` by ``key``, save three models and replace the metric report; a row per model.
+
+    The models go to the model store in ``output_dir`` or, with ``as_spark_ml``, to Spark ML folders in it.
+    """
     spark, held_out = readings.sparkSession, F.col("held_out")
     with cached(split_readings(readings, key=key)) as split:
         sizes = split.agg(F.count_if(~held_out), F.count_if(held_out)).first()
-        models = fit_and_save(split.where(~held_out), model_store(spark, output_dir))
+        if as_spark_ml:
+            reloaded = fit_and_save_spark_ml(split.where(~held_out), output_dir)
+            models = {kind: spark_ml.to_voltage_model(model) for kind, model in reloaded.items()}
+        else:
+            models = fit_and_save(split.where(~held_out), model_store(spark, output_dir))
         found = evaluate(split.where(held_out), models)
     errors = {label: found.get(kind, Errors()) for kind, label in MODEL_LABELS.items()}
     metrics = [(label, e.rmse, e.mae, e.r2) for label, e in errors.items()]
@@ -75,8 +93,25 @@ def train_and_predict(readings: DataFrame, kind: str, store: ModelStore) -> Data
     split, held_out = split_readings(readings, "reading_id"), F.col("held_out")
     with cached(split.where(~held_out).select(*MODEL_COLUMNS)) as training:
         models = fit_and_save(training, store, [kind])
-    predicted = F.get(predictions(models.values()), 0).alias("predicted_voltage")
-    return split.where(held_out).select("reading_id", F.col(VOLTAGE).alias("actual_voltage"), predicted)
+    if not models:
+        return _unscored(split.where(held_out), ["predicted_voltage"])
+    scored = side_by_side(split.where(held_out), models, "reading_id")
+    return scored.withColumnRenamed(prediction_name(kind), "predicted_voltage")
+
+
+def train_and_predict_with_spark_ml(readings: DataFrame, folder: str) -> DataFrame:
+    """Save all three kinds as Spark ML models, then let Spark ML load them and predict the held-out readings."""
+    split, held_out = split_readings(readings, "reading_id"), F.col("held_out")
+    with cached(split.where(~held_out).select(*MODEL_COLUMNS)) as training:
+        models = fit_and_save_spark_ml(training, folder)
+    if not models:
+        return _unscored(split.where(held_out), [prediction_name(kind) for kind in MODEL_KINDS])
+    return spark_ml.transform_side_by_side(split.where(held_out), models, "reading_id")
+
+
+def _unscored(test: DataFrame, prediction_columns: Sequence[str]) -> DataFrame:
+    nulls = (F.lit(None).cast("double").alias(name) for name in prediction_columns)
+    return test.select("reading_id", F.col(VOLTAGE).alias("actual_voltage"), *nulls)
 
 
 def retrain_and_promote(readings: DataFrame, store: ModelStore) -> DataFrame:
@@ -101,10 +136,12 @@ def retrain_and_promote(readings: DataFrame, store: ModelStore) -> DataFrame:
     return small_table(readings.sparkSession, rows, schema)
 
 
-def run(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+def run(spark: SparkSession, source: str, output_dir: str, *, as_spark_ml: bool = False) -> DataFrame:
     """Train on the export text at ``source``. Lines are split by their text, so copies stay on one side.
 
     A missing or empty source is logged as an error; nothing is written and no rows are returned.
     """
     lines = open_source(spark, source, read_exports)
-    return small_table(spark, [], METRICS_SCHEMA) if lines is None else train(lines, "line_text", output_dir)
+    if lines is None:
+        return small_table(spark, [], METRICS_SCHEMA)
+    return train(lines, "line_text", output_dir, as_spark_ml=as_spark_ml)

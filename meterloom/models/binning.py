@@ -1,8 +1,7 @@
-"""Condensing readings into the cells that a tree can tell apart.
+"""Placing readings in the cells that trees can tell apart.
 
-A tree splits only at bin edges, and under squared loss it needs only the count and the mean voltage of
-the readings between them. Three features of 32 bins make at most 32,768 cells, so any number of readings
-trains exactly like a small weighted table. The readings are passed over once, not once per tree level.
+A tree splits only at bin edges, so it treats all readings between them alike. Three features of 32 bins make
+at most 32,768 cells, and both training and scoring work on those instead of on single readings.
 """
 
 from collections.abc import Sequence
@@ -10,34 +9,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.models.model import BINS
-from meterloom.operators.quantiles import equal_shares, quantiles, value_counts
+from meterloom.functions.constants import short_array
 from meterloom.schema import FEATURES
-from meterloom.session import cached
 
 BIN_COLUMNS = tuple(f"{feature}_bin" for feature in FEATURES)
 
 
-def bin_edges(complete: DataFrame) -> list[list[float]]:
-    """Per feature, the upper edges of its first 31 bins of about equal count; empty without readings."""
-    with cached(value_counts(complete, FEATURES)) as counts:
-        found = quantiles(counts, equal_shares(BINS), rank_error=0.005)
-    return [found[feature].cuts for feature in FEATURES] if found else []
+def with_bins(complete: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
+    """Add each feature's bin: how many of its rising ``edges`` lie below the value."""
+    return with_own_bins(complete, [short_array(values) for values in edges], max(map(len, edges)))
 
 
-def with_bins(complete: DataFrame, edges: Sequence[Column]) -> DataFrame:
-    """Add each feature's bin: how many of its rising ``edges`` lie below the value.
+def with_own_bins(complete: DataFrame, edges: Sequence[Column], most_edges: int) -> DataFrame:
+    """Like ``with_bins``, for arrays of up to ``most_edges`` edges that may differ from row to row.
 
-    The binary search is unrolled into five projections, which keeps it in generated code.
+    The binary search is unrolled into a projection per step, which keeps it in generated code.
     """
     binned = complete.withColumns(dict.fromkeys(BIN_COLUMNS, F.lit(0)))
-    step = BINS // 2
-    while step:
-        binned = binned.withColumns(
-            {
-                name: F.col(name) + F.when(F.get(edge, F.col(name) + (step - 1)) < F.col(feature), step).otherwise(0)
-                for name, feature, edge in zip(BIN_COLUMNS, FEATURES, edges, strict=True)
-            }
-        )
-        step //= 2
+    for power in reversed(range(most_edges.bit_length())):
+        step, advanced = 2**power, {}
+        for name, feature, feature_edges in zip(BIN_COLUMNS, FEATURES, edges, strict=True):
+            is_above = F.get(feature_edges, F.col(name) + (step - 1)) < F.col(feature)
+            advanced[name] = F.col(name) + F.when(is_above, step).otherwise(0)
+        binned = binned.withColumns(advanced)
     return binned

@@ -59,7 +59,7 @@ def worst_predictions(readings: DataFrame, models: Mapping[str, VoltageModel], c
     scored = side_by_side(complete_readings(readings, "reading_id", "meter_id"), models, "reading_id", "meter_id")
     least_error = F.array_min(F.array(*map(_absolute_error, models))).alias("least_error")
     missed = scored.select("meter_id", "reading_id", "actual_voltage", least_error)
-    worst = first_per_meter(missed, [F.desc("least_error")], count, rank="error_rank")
+    worst = first_per_meter(missed, F.desc("least_error"), count, rank="error_rank", source=readings)
     return worst.select("meter_id", "error_rank", "reading_id", "actual_voltage", "least_error")
 
 

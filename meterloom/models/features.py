@@ -2,92 +2,96 @@
 
 import math
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import draws, errors
+from meterloom.functions.constants import short_array
+from meterloom.models.binning import BIN_COLUMNS, with_bins
 from meterloom.models.linear import MODEL_COLUMNS
-from meterloom.models.model import VoltageModel
-from meterloom.models.scoring import predictions
+from meterloom.models.model import VoltageModel, joint_thresholds
+from meterloom.models.scoring import kind_of_place, stacked_predictions
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.quantiles import equal_shares, quantiles, value_counts
 from meterloom.schema import FEATURES, VOLTAGE
-from meterloom.session import materialize, small_table
+from meterloom.session import cached, materialize, small_table
 
 DECILE_BINS = 10
-READINGS_PER_RING = 10_000
+READINGS_PER_RING = 64
 
+_UNCHANGED = -1
 
-def partial_dependence(readings: DataFrame, models: Mapping[str, VoltageModel]) -> DataFrame:
-    """Each model's mean prediction when one feature is set to each of its deciles for all readings.
 
-    With one feature fixed, readings that agree in the other two are predicted alike. Only the distinct
-    pairs are scored, weighted by their counts, and the meters' resolution limits how many there are.
-    """
-    combinations = materialize(complete_readings(readings).groupBy(*FEATURES).count())
-    deciles = quantiles(combinations.unpivot("count", list(FEATURES), "series", "value"), equal_shares(DECILE_BINS))
+def _with_changed_feature(rows: DataFrame, value: Column) -> DataFrame:
+    """Set to ``value`` the feature whose number is in the column ``changed``."""
+    return rows.withColumns(
+        {name: F.when(F.col("changed") == number, value).otherwise(F.col(name)) for number, name in enumerate(FEATURES)}
+    )
+
 
-    def with_fixed(feature: str) -> DataFrame:
-        cuts = F.lit(deciles[feature].cuts if deciles else []).cast("array<double>")
-        return (
-            combinations.groupBy(*(other for other in FEATURES if other != feature))
-            .agg(F.sum("count").alias("count"))
-            .select("*", F.lit(feature).alias("feature_name"), F.posexplode(cuts).alias("cut", "feature_value"))
-            .withColumn(feature, F.col("feature_value"))
-        )
+def _changed_feature_name() -> Column:
+    return F.lit(list(FEATURES))[F.col("changed")].alias("feature_name")
 
-    def mean_prediction(place: int, kind: str) -> Column:
-        return (F.sum(F.col("predictions")[place] * F.col("count")) / F.sum("count")).alias(kind)
 
+def partial_dependence(readings: DataFrame, models: Mapping[str, VoltageModel]) -> DataFrame:
+    """Each model's mean prediction when one feature is set to each of its deciles for all readings.
+
+    Between the trees' thresholds every model is linear, so the readings of such a cell are scored once, at
+    their mean, and weighted by their number.
+    """
+    complete = complete_readings(readings)
+    with cached(value_counts(complete, FEATURES)) as counts:
+        deciles = quantiles(counts, equal_shares(DECILE_BINS))
+    cuts = F.array(*(short_array(deciles[feature].cuts if deciles else []) for feature in FEATURES))
+    # Rounding must not carry a mean over its cell's edge.
+    means = (F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)).alias(name) for name in FEATURES)
+    settings = (
+        with_bins(complete, joint_thresholds(models.values()))
+        .groupBy(*BIN_COLUMNS)
+        .agg(F.count("*").alias("readings"), *means)
+        .select("readings", *FEATURES, F.posexplode(cuts).alias("changed", "cuts"))
+        .select("readings", *FEATURES, "changed", F.posexplode("cuts").alias("cut", "feature_value"))
+    )
+    mean_prediction = F.sum(F.col("prediction") * F.col("readings")) / F.sum("readings")
+    decile = (F.col("cut") + 1).alias("decile")
     return (
-        reduce(DataFrame.unionByName, map(with_fixed, FEATURES))
-        .withColumn("predictions", predictions(models.values()))
-        .groupBy("feature_name", (F.col("cut") + 1).alias("decile"), "feature_value")
-        .agg(*(mean_prediction(place, kind) for place, kind in enumerate(models)))
-        .unpivot(["feature_name", "decile", "feature_value"], list(models), "model_kind", "avg_prediction")
-        .select("model_kind", "feature_name", "decile", "feature_value", "avg_prediction")
+        stacked_predictions(_with_changed_feature(settings, F.col("feature_value")), list(models.values()))
+        .groupBy("place", "changed", "cut", "feature_value")
+        .agg(mean_prediction.alias("avg_prediction"))
+        .select(kind_of_place(models), _changed_feature_name(), decile, "feature_value", "avg_prediction")
     )
 
 
 def permutation_importance(readings: DataFrame, models: Mapping[str, VoltageModel]) -> DataFrame:
     """How much each model's RMSE rises when one feature is taken from a random other reading.
 
-    Readings are dealt at random into rings of bounded size, and each takes the features of the next in
-    its ring. That is a random permutation of the whole input, for one even shuffle and no global sort.
+    Readings are dealt at random into small rings, and each takes the features of the next in its ring. That is
+    a random permutation of the whole input, for one even shuffle and no global sort.
     """
     rings = max(math.ceil(readings.count() / READINGS_PER_RING), 1)
-    ring = Window.partitionBy(draws.random_bucket("reading_id", rings)).orderBy("draw", "reading_id")
-    donors = {
-        f"donated_{name}": F.coalesce(F.lead(name).over(ring), F.nth_value(name, 1).over(ring)) for name in FEATURES
-    }
-    paired = complete_readings(readings, "reading_id", draws.uniform("reading_id").alias("draw")).withColumns(donors)
-
-    def predicted_with_donated(feature: str | None) -> Column:
-        return predictions(models.values(), [f"donated_{name}" if name == feature else name for name in FEATURES])
-
-    def rmse(variant: str, place: int) -> Column:
-        return errors.rmse(F.col(variant)[place] - F.col(VOLTAGE))
-
-    variants = paired.select(
-        VOLTAGE,
-        predicted_with_donated(None).alias("own"),
-        *(predicted_with_donated(feature).alias(f"shuffled_{feature}") for feature in FEATURES),
+    ring = Window.partitionBy(draws.random_bucket("reading_id", rings)).orderBy(F.hash("reading_id"), "reading_id")
+    donor = F.array(*(F.coalesce(F.lead(name).over(ring), F.nth_value(name, 1).over(ring)) for name in FEATURES))
+    variants = (
+        complete_readings(readings, "reading_id")
+        .withColumn("donor", donor)
+        .withColumn("changed", F.explode(F.lit([_UNCHANGED, *range(len(FEATURES))])))
     )
-    findings = (
-        F.struct(
-            F.lit(kind).alias("model_kind"),
-            F.lit(feature).alias("feature_name"),
-            rmse("own", place).alias("base_rmse"),
-            rmse(f"shuffled_{feature}", place).alias("shuffled_rmse"),
-        )
-        for place, kind in enumerate(models)
-        for feature in FEATURES
+    is_base = F.col("changed") == _UNCHANGED
+    base_rmse = F.max(F.when(is_base, F.col("shuffled_rmse"))).over(Window.partitionBy("place"))
+    # Without readings, these rows alone give every model and feature its line of nulls.
+    every_line = small_table(
+        readings.sparkSession,
+        [(place, changed) for place in range(len(models)) for changed in range(len(FEATURES))],
+        "place int, changed int",
     )
     return (
-        variants.agg(F.array(*findings).alias("findings"))
-        .select(F.inline("findings"))
+        stacked_predictions(_with_changed_feature(variants, F.get("donor", "changed")), list(models.values()))
+        .groupBy("place", "changed")
+        .agg(errors.rmse(F.col("prediction") - F.col(VOLTAGE)).alias("shuffled_rmse"))
+        .withColumn("base_rmse", base_rmse)
+        .join(every_line, ["place", "changed"], "right")
+        .select(kind_of_place(models), _changed_feature_name(), "base_rmse", "shuffled_rmse")
         .withColumn("importance", F.col("shuffled_rmse") - F.col("base_rmse"))
     )
 

@@ -1,7 +1,7 @@
 """The one form in which all three kinds of voltage model are saved and scored."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -22,8 +22,6 @@ BOOSTING_STEP = 0.1
 
 PARAMETER_SCHEMA = f"intercept double, coefficients array<double>, trees {TREES_TYPE}"
 
-MAX_GRID_CELLS = 2**18
-
 
 class Node(NamedTuple):
     """A split, which sends values up to its threshold to the left, or a leaf with only a value."""
@@ -71,17 +69,31 @@ class VoltageModel:
         """The values for the columns of ``PARAMETER_SCHEMA``."""
         return self.intercept, self.coefficients, self.trees
 
+    def terms(self) -> tuple[float, ...]:
+        """The intercept and a coefficient per feature, which is 0 in a model without any."""
+        return self.intercept, *(self.coefficients or (0.0,) * len(FEATURES))
+
     def predict(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """Predictions for a batch, given as one array per feature."""
         prediction = np.full(len(features[0]), self.intercept)
         for coefficient, values in zip(self.coefficients, features):
             prediction += coefficient * values
-        if not self.trees:
-            return prediction
-        if self._grid is None:
-            return prediction + self._sum_of_trees(features)
-        thresholds, table = self._grid
-        return prediction + table[tuple(map(np.searchsorted, thresholds, features))]
+        return prediction + self._sum_of_trees(features)
+
+    @cached_property
+    def thresholds(self) -> list[np.ndarray]:
+        """Per feature, the distinct values at which any tree splits, rising."""
+        nodes = [node for tree in self.trees for node in tree.nodes]
+        return [np.unique([n.threshold for n in nodes if n.feature == feature]) for feature in range(len(FEATURES))]
+
+    @property
+    def grid_size(self) -> int:
+        """Into how many cells the thresholds cut the features: at most 32,768 for trees grown on 32 bins."""
+        return math.prod(len(values) + 1 for values in self.thresholds)
+
+    def grid(self) -> np.ndarray:
+        """The trees' sum in each of those cells, with an axis per feature."""
+        return self._sum_of_trees(np.ix_(*(np.append(values, np.inf) for values in self.thresholds)))
 
     def _sum_of_trees(self, features: Sequence[np.ndarray]) -> np.ndarray:
         total = np.zeros(np.broadcast_shapes(*(values.shape for values in features)))
@@ -89,15 +101,7 @@ class VoltageModel:
             total += tree.weight * tree.leaf_values(features)
         return total
 
-    @cached_property
-    def _grid(self) -> tuple[list[np.ndarray], np.ndarray] | None:
-        """The trees' sum for every cell between their thresholds, unless there are too many cells.
 
-        Trees grown on 32 bins share at most 31 thresholds per feature. Each task tabulates them once;
-        a prediction is then three binary searches, however many trees there are.
-        """
-        nodes = [node for tree in self.trees for node in tree.nodes]
-        thresholds = [np.unique([n.threshold for n in nodes if n.feature == f]) for f in range(len(FEATURES))]
-        if math.prod(len(values) + 1 for values in thresholds) > MAX_GRID_CELLS:
-            return None
-        return thresholds, self._sum_of_trees(np.ix_(*(np.append(values, np.inf) for values in thresholds)))
+def joint_thresholds(models: Iterable[VoltageModel]) -> list[np.ndarray]:
+    """Per feature, the distinct values at which any of at least one model splits, rising."""
+    return [np.unique(np.concatenate(lists)) for lists in zip(*(model.thresholds for model in models))]

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterloom.functions.draws import SEED
-from meterloom.models.binning import BIN_COLUMNS, with_bins
+from meterloom.models.binning import BIN_COLUMNS, with_own_bins
 from meterloom.models.cell_trees import Cells, grow_boosted, grow_forest
 from meterloom.models.linear import MODEL_COLUMNS, solved
 from meterloom.models.model import BINS, MODEL_KINDS, PARAMETER_SCHEMA, VoltageModel
@@ -53,7 +53,7 @@ def fit_meters(split: DataFrame, meters: DataFrame) -> DataFrame:
     held_out, voltage, terms = F.col("held_out"), F.col(VOLTAGE), F.col("terms")
     linear = terms[0] + sum(terms[place] * F.col(feature) for place, feature in enumerate(FEATURES, start=1))
     cells = (
-        with_bins(readings, [F.col(name) for name in _EDGE_COLUMNS])
+        with_own_bins(readings, [F.col(name) for name in _EDGE_COLUMNS], BINS - 1)
         .groupBy("meter_id", *BIN_COLUMNS)
         .agg(
             F.count_if(~held_out).alias("train_count"),

@@ -1,22 +1,18 @@
-"""Predictions and their errors, for any number of models in one pass, on tables and streams alike.
+"""Predictions and their errors, for any number of models in one pass, on tables and streams alike."""
 
-Models are applied to Arrow batches of the three features. As nested CASE expressions a tree model
-overruns the JVM's method size limit, which turns whole-stage code generation off and is slower.
-"""
-
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions import errors
+from meterloom.functions.clock import moment_literal
 from meterloom.models.model import MODEL_KINDS, VoltageModel
+from meterloom.models.predictor import prepare
 from meterloom.models.store import SavedModel
-from meterloom.schema import FEATURES, VOLTAGE
+from meterloom.schema import VOLTAGE
 
 
 class Errors(NamedTuple):
@@ -34,26 +30,23 @@ def prediction_name(kind: str) -> str:
     return f"predicted_voltage_{kind}"
 
 
-def predictions(models: Iterable[VoltageModel], inputs: Sequence[str] = FEATURES) -> Column:
-    """An array with each model's prediction for the three features in the ``inputs`` columns."""
-    models = list(models)
+def side_by_side(complete: DataFrame, models: Mapping[str, VoltageModel], *keep: str) -> DataFrame:
+    """One row per reading: the ``keep`` columns, ``actual_voltage`` and a prediction column per kind."""
+    ready, predict = prepare(complete, list(models.values()))
+    predicted = (predict(F.lit(place)).alias(prediction_name(kind)) for place, kind in enumerate(models))
+    return ready.select(*keep, F.col(VOLTAGE).alias("actual_voltage"), *predicted)
 
-    @F.arrow_udf("array<double>")
-    def apply_models(active: pa.Array, reactive: pa.Array, intensity: pa.Array) -> pa.Array:
-        features = [values.to_numpy(zero_copy_only=False) for values in (active, reactive, intensity)]
-        table = np.column_stack([model.predict(features) for model in models])
-        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(models), dtype=np.int32), table.ravel())
 
-    return apply_models(*inputs) if models else F.array().cast("array<double>")
+def stacked_predictions(complete: DataFrame, models: Sequence[VoltageModel]) -> DataFrame:
+    """Every row of ``complete`` once per model, with that model's ``place`` in the list and its ``prediction``."""
+    ready, predict = prepare(complete, models)
+    per_model = ready.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
+    return per_model.select(*complete.columns, "place", predict(F.col("place")).alias("prediction"))
 
 
-def side_by_side(complete: DataFrame, models: Mapping[str, VoltageModel], *keep: str) -> DataFrame:
-    """One row per reading: the ``keep`` columns, ``actual_voltage`` and a prediction column per kind."""
-    return complete.withColumn("predictions", predictions(models.values())).select(
-        *keep,
-        F.col(VOLTAGE).alias("actual_voltage"),
-        *(F.col("predictions")[place].alias(prediction_name(kind)) for place, kind in enumerate(models)),
-    )
+def kind_of_place(kinds: Sequence[str]) -> Column:
+    """The ``model_kind`` that the column ``place`` stands for. Grouping by the number first is cheaper."""
+    return F.lit(list(kinds))[F.col("place")].alias("model_kind")
 
 
 def match_on_voltage(scored: DataFrame) -> DataFrame:
@@ -83,41 +76,31 @@ def score_as_of_arrival(complete: DataFrame, versions: Sequence[SavedModel]) ->
 
     The few versions travel to the readings, so this as-of match needs neither a join nor a shuffle.
     """
-    in_force = (
-        _prediction_in_force([version for version in versions if version.kind == kind]).withField(
-            "model_kind", F.lit(kind)
+    newest_first = sorted(versions, key=lambda version: (version.saved_at, version.model_id), reverse=True)
+
+    def in_force(kind: str) -> Column:
+        candidates = (
+            F.when(F.col("received_at") >= moment_literal(version.saved_at), place)
+            for place, version in enumerate(newest_first)
+            if version.kind == kind
         )
-        for kind in MODEL_KINDS
-    )
-    return complete.select("reading_id", VOLTAGE, F.inline(F.array(*in_force))).select(
-        "reading_id", "model_kind", "model_id", F.col(VOLTAGE).alias("actual_voltage"), "predicted_voltage"
+        return F.coalesce(*candidates, F.lit(None).cast("int"))
+
+    ready, predict = prepare(complete, [version.model for version in newest_first])
+    ids = F.lit([version.model_id for version in newest_first]).cast("array<bigint>")
+    return ready.select("*", F.posexplode(F.array(*map(in_force, MODEL_KINDS))).alias("kind", "place")).select(
+        "reading_id",
+        F.lit(list(MODEL_KINDS))[F.col("kind")].alias("model_kind"),
+        F.get(ids, "place").alias("model_id"),
+        F.col(VOLTAGE).alias("actual_voltage"),
+        predict(F.col("place")).alias("predicted_voltage"),
     )
 
 
-def _prediction_in_force(versions: Sequence[SavedModel]) -> Column:
-    history = sorted(versions, key=lambda version: (version.saved_at, version.model_id))
-    saved_at = np.array([version.saved_at for version in history], dtype="datetime64[us]")
-
-    @F.arrow_udf("model_id bigint, predicted_voltage double")
-    def predict_as_of(arrival: pa.Array, active: pa.Array, reactive: pa.Array, intensity: pa.Array) -> pa.Array:
-        features = [values.to_numpy(zero_copy_only=False) for values in (active, reactive, intensity)]
-        places = np.searchsorted(saved_at, arrival.to_numpy(zero_copy_only=False), side="right") - 1
-        too_early = places < 0
-        ids, predicted = np.zeros(len(places), dtype=np.int64), np.zeros(len(places))
-        for place in np.unique(places[~too_early]):
-            rows = places == place
-            ids[rows] = history[place].model_id
-            predicted[rows] = history[place].model.predict([values[rows] for values in features])
-        fields = [pa.array(ids, mask=too_early), pa.array(predicted, mask=too_early)]
-        return pa.StructArray.from_arrays(fields, ["model_id", "predicted_voltage"])
-
-    return predict_as_of("received_at", *FEATURES)
-
-
-def _errors_by_place(complete: DataFrame, models: Iterable[VoltageModel], by: Sequence[str]) -> DataFrame:
+def _errors_by_place(complete: DataFrame, models: Sequence[VoltageModel], by: Sequence[str]) -> DataFrame:
     error = F.col("prediction") - F.col(VOLTAGE)
     return (
-        complete.select(*by, VOLTAGE, F.posexplode(predictions(models)).alias("place", "prediction"))
+        stacked_predictions(complete, models)
         .groupBy("place", *by)
         .agg(
             F.count("*").alias("reading_count"),
@@ -131,11 +114,12 @@ def _errors_by_place(complete: DataFrame, models: Iterable[VoltageModel], by: Se
 
 def errors_by(complete: DataFrame, models: Mapping[str, VoltageModel], *by: str) -> DataFrame:
     """Count, bias, MAE and RMSE per ``model_kind`` and ``by`` columns."""
-    kind = F.lit(list(models))[F.col("place")].alias("model_kind")
-    return _errors_by_place(complete, models.values(), by).select(kind, *by, "reading_count", "bias", "mae", "rmse")
+    by_place = _errors_by_place(complete, list(models.values()), by)
+    return by_place.select(kind_of_place(models), *by, "reading_count", "bias", "mae", "rmse")
 
 
 def evaluate[K: Hashable](complete: DataFrame, models: Mapping[K, VoltageModel]) -> dict[K, Errors]:
     """Every model's errors over all of ``complete``, under the model's own key."""
-    found = {place: Errors(*rest) for place, *rest in _errors_by_place(complete, models.values(), ()).collect()}
+    rows = _errors_by_place(complete, list(models.values()), ()).collect() if models else []
+    found = {place: Errors(*figures) for place, *figures in rows}
     return {key: found.get(place, Errors()) for place, key in enumerate(models)}

@@ -32,12 +32,12 @@ def parse(
     ``required`` and ``optional`` name measures, ``reading_day``, ``reading_ts`` or ``hour_of_day``.
     A value that does not parse is null, and a reading with a null among the required ones is dropped.
     """
-    typed = [_typed(name) for name in (*required, *optional)]
     if not required:
-        return readings.select(*keep, *typed)
+        return readings.select(*keep, *map(_typed, optional))
     # Catalyst copies a plain projection's expressions into the filter, which parses every value twice.
     # It does not push filters through a generator.
-    return readings.select(*keep, F.inline(F.array(F.struct(*typed)))).dropna(subset=list(required))
+    parsed_once = F.inline(F.array(F.struct(*map(_typed, required))))
+    return readings.select(*keep, parsed_once, *map(_typed, optional)).dropna(subset=list(required))
 
 
 def complete_readings(readings: DataFrame, *keep: str | Column, required: Sequence[str] = ()) -> DataFrame:

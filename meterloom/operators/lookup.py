@@ -5,13 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.draws import random_bucket
-from meterloom.session import materialize
-
-BROADCAST_BYTES = 32 * 1024**2
-ROWS_PER_SHARE = 500_000
-# Any key beyond the largest ten thousand holds less than a ten-thousandth of the rows.
-MAX_SPLIT_KEYS = 10_000
+from meterloom.operators.skew import hot_keys, replicated, salted
+from meterloom.session import fits_broadcast, materialize
 
 
 def lookup(
@@ -27,28 +22,13 @@ def lookup(
     """Left or inner join of ``rows`` to a ``table`` that has one row of at most ``row_bytes`` per key.
 
     The table is counted. If it is small it is broadcast, and ``rows`` are not shuffled at all. Otherwise
-    both are shuffled, with the rows of large keys dealt into shares by their ``spread_by`` column.
+    both are shuffled, with the rows of hot keys salted by their ``spread_by`` column.
     ``key_rows`` names a column of the table that holds each key's number of rows, and saves counting them.
     """
-    table = materialize(table)
-    if table.count() * row_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), how)
-    sizes = table.select(*on, F.col(key_rows).alias("count")) if key_rows else rows.groupBy(*on).count()
-    dealt, copies = split_large_keys(rows, table, sizes, on, spread_by)
-    return dealt.join(copies, [*on, "share"], how).drop("share")
-
-
-def split_large_keys(
-    rows: DataFrame, table: DataFrame, sizes: DataFrame, on: Sequence[str], spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``share`` to both sides: each row gets one share of its key, the table a copy for every share.
-
-    ``sizes`` has a ``count`` of rows per key. Adaptive execution cannot stand in for this: it leaves a
-    skewed join alone when an aggregate on the same key feeds or follows it.
-    """
-    large = sizes.where(F.col("count") > ROWS_PER_SHARE).orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS)
-    split = F.broadcast(materialize(large.select(*on, F.ceil(F.col("count") / ROWS_PER_SHARE).alias("shares"))))
-    shares = F.coalesce("shares", F.lit(1))
-    dealt = rows.join(split, list(on), "left").withColumn("share", random_bucket(spread_by, shares))
-    copies = table.join(split, list(on), "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop("shares"), copies.drop("shares")
+    table, on = materialize(table), list(on)
+    if fits_broadcast(table.count(), row_bytes):
+        return rows.join(F.broadcast(table), on, how)
+    hot = hot_keys(table.select(*on, F.col(key_rows).alias("count")) if key_rows else rows.groupBy(*on).count())
+    if hot is None:
+        return rows.join(table, on, how)
+    return salted(rows, hot, spread_by).join(replicated(table, hot), [*on, "salt"], how).drop("salt")

@@ -1,27 +1,22 @@
-"""The first few readings of every meter, without sorting any meter's history in one task."""
-
-from collections.abc import Sequence
+"""The first few readings of every meter, without sorting a very large meter's history in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.draws import random_bucket
-
-HEATS = 256
-# Readings with neighbouring ids usually lie in the same file. Sending them to the same heat lets each
-# scanning task cut a meter down to its own first few before anything is shuffled.
-_NEIGHBOUR_BITS = 18
+from meterloom.operators.skew import hot_keys, salted
 
 
-def first_per_meter(readings: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """Each meter's first ``count`` readings by ``order``, then by id, numbered from 1 in column ``rank``.
+def first_per_meter(rows: DataFrame, order: Column, count: int, rank: str, *, source: DataFrame) -> DataFrame:
+    """Each meter's first ``count`` rows by ``order``, then by reading id, numbered from 1 in column ``rank``.
 
-    A meter's readings compete in heats, and only the first ``count`` of each heat meet in the final.
+    A hot meter is first cut down within each of its salts. Meters are sized up in ``source``, the readings that
+    ``rows`` were derived from, which can be counted without parsing or scoring anything.
     """
 
-    def leaders(rows: DataFrame, *group: str | Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order, "reading_id"))
-        return rows.withColumn(rank, place).where(F.col(rank) <= count)
+    def leaders(candidates: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "reading_id"))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= count)
 
-    heat = random_bucket(F.shiftright("reading_id", _NEIGHBOUR_BITS), HEATS)
-    return leaders(leaders(readings, "meter_id", heat), "meter_id")
+    if (hot := hot_keys(source.groupBy("meter_id").count())) is not None:
+        rows = leaders(salted(rows, hot, "reading_id"), "meter_id", "salt").select(*rows.columns)
+    return leaders(rows, "meter_id")

@@ -49,26 +49,29 @@ def stacked_reports(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     One scan and one aggregation serve all three, so this also runs unchanged on a stream.
     """
-    contributions = (
-        F.struct(
-            F.lit(place).alias("place"),
-            (F.col(mean.per) if mean.per else F.lit(None).cast("string")).alias("group_key"),
-            to_number(F.col(mean.measure)).alias("value"),
-        )
-        for place, mean in enumerate(_MEANS)
+    keys = ["reading_time", "reading_date"]
+    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grouped_by")
+    groups = (
+        parse(readings, *by, *keys, optional=[mean.measure for mean in _MEANS])
+        .groupingSets([*([*by, key] for key in keys), list(by)], *by, *keys)
+        .agg(grouped_by, *(F.avg(mean.measure).alias(mean.metric) for mean in _MEANS))
     )
-    return (
-        readings.select(*by, F.inline(F.array(*contributions)))
-        .groupBy(*by, "place", "group_key")
-        .agg(F.avg("value").alias("mean_value"))
-        .select(
-            *by,
-            F.lit([mean.report for mean in _MEANS])[F.col("place")].alias("report"),
-            F.lit([mean.metric for mean in _MEANS])[F.col("place")].alias("metric"),
-            "group_key",
-            "mean_value",
+
+    def entries(key: str | None) -> Column:
+        """The lines that a group by ``key`` contributes; null for any other group."""
+        lines = (
+            F.struct(
+                F.lit(mean.report).alias("report"),
+                F.lit(mean.metric).alias("metric"),
+                F.coalesce(*keys).alias("group_key"),
+                F.col(mean.metric).alias("mean_value"),
+            )
+            for mean in _MEANS
+            if mean.per == key
         )
-    )
+        return F.when(F.col("grouped_by").eqNullSafe(key), F.array(*lines))
+
+    return groups.select(*by, F.inline(F.coalesce(*map(entries, [*keys, None]))))
 
 
 def unstack_reports(stacked: DataFrame) -> dict[str, DataFrame]:

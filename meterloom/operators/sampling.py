@@ -39,8 +39,17 @@ def sample_complete(readings: DataFrame, key: str, size: int = SAMPLE_SIZE) -> D
     return complete_readings(readings.where(draws.ticket(key) / draws.TICKET_RANGE < share))
 
 
+def _candidates(readings: DataFrame) -> DataFrame:
+    return complete_readings(readings, "reading_id", "meter_id", draws.digest("reading_id").alias("digest"))
+
+
+def sample_exactly(readings: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """Exactly ``size`` complete readings of the fleet, or all there are: those whose ids have the least digests."""
+    sample = _candidates(readings).orderBy("digest", "reading_id").limit(size)
+    return sample.select("reading_id", "meter_id", *FEATURES, VOLTAGE)
+
+
 def sample_per_meter(readings: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Exactly ``size`` complete readings of every meter, or all it has, ranked by the digest of their id."""
-    candidates = complete_readings(readings, "reading_id", "meter_id", draws.digest("reading_id").alias("digest"))
-    sample = first_per_meter(candidates, [F.col("digest")], size, rank="sample_rank")
+    sample = first_per_meter(_candidates(readings), F.col("digest"), size, rank="sample_rank", source=readings)
     return sample.select("reading_id", "meter_id", "sample_rank", *FEATURES, VOLTAGE)

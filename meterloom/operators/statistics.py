@@ -12,7 +12,7 @@ from meterloom.operators.load import HOURS_OF_DAY
 from meterloom.operators.moments import Moments, moments_by
 from meterloom.operators.quantiles import equal_shares, quantiles, value_counts
 from meterloom.schema import ACTIVE_POWER, MEASURES
-from meterloom.session import cached, small_table
+from meterloom.session import cached, setting, small_table
 
 # Sketches keep 2^14 hashes: they are exact up to that count and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -27,7 +27,9 @@ def measure_correlations(readings: DataFrame) -> DataFrame:
     names = sorted(MEASURES)
     present = sum(F.when(F.isnull(name), 0).otherwise(1 << place) for place, name in enumerate(names))
     patterns = parse(readings, optional=names).withColumn("present", present).fillna(0.0)
-    by_pattern = moments_by(patterns, "present", names)
+    # The 28 covariances need more buffer fields than Spark generates code for by default.
+    with setting(readings.sparkSession, "spark.sql.codegen.maxFields", "200"):
+        by_pattern = moments_by(patterns, "present", names)
     rows = []
     for a, b in combinations(range(len(names)), 2):
         both = 1 << a | 1 << b
@@ -65,8 +67,11 @@ def monthly_coverage(readings: DataFrame) -> DataFrame:
             F.theta_sketch_agg(F.xxhash64("meter_id", "reading_ts"), _SKETCH_BITS).alias("moments"),
         )
     )
+    labels = F.array(period_label(F.col("month"), "month"), F.lit("all"))
+    without_readings = small_table(readings.sparkSession, [("all", 0)], "period_label string, readings bigint")
     return (
-        months.withColumn("period_label", F.explode(F.array(period_label(F.col("month"), "month"), F.lit("all"))))
+        months.withColumn("period_label", F.explode(labels))
+        .unionByName(without_readings, allowMissingColumns=True)
         .groupBy("period_label")
         .agg(
             F.sum("readings").alias("reading_count"),

@@ -8,10 +8,11 @@ hour), and what reaches across midnight is settled on a row or two per day.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import SECONDS_PER_HOUR, floor_to_hours, hours, second_of_hour, seconds_between
+from meterloom.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_second, seconds_between
 from meterloom.functions.parsing import to_number
 from meterloom.operators.cleaning import parse
 from meterloom.operators.lookup import lookup
+from meterloom.operators.versions import by_key
 from meterloom.schema import ACTIVE_POWER, VOLTAGE
 from meterloom.session import materialize
 
@@ -34,34 +35,40 @@ def _with_day(moments: DataFrame) -> DataFrame:
 def rolling_power(readings: DataFrame) -> DataFrame:
     """The mean active power of the hour that ends at each of a meter's moments.
 
-    That hour is the start of the moment's own clock hour plus the end of the one before. Both are
-    running sums, whereas a sliding frame would add up to 3,600 rows again for every moment.
+    That span is the head of the moment's own clock hour plus the tail of the one before. Both are running sums.
+    A sliding frame would add up to 3,600 rows again for every moment, and a difference of running sums would
+    be spoilt by one wild value long after it has left the span.
     """
+    second, reach = F.col("second"), SECONDS_PER_HOUR - 1
+    own_day = F.floor(second / SECONDS_PER_DAY)
     moments = (
         parse(readings, "meter_id", required=["reading_ts"], optional=[ACTIVE_POWER])
         .groupBy(*_MOMENT)
         .agg(F.count(ACTIVE_POWER).alias("values"), F.coalesce(F.sum(ACTIVE_POWER), F.lit(0.0)).alias("total"))
+        .withColumn("second", epoch_second(F.col("reading_ts")))
+        # The last hour of a day is lent to the next day too.
+        .withColumn("day", F.explode(F.sequence(own_day, F.floor((second + reach) / SECONDS_PER_DAY))))
+        .repartition("day", "meter_id")
+        .withColumn("hour", F.floor(second / SECONDS_PER_HOUR))
     )
-    # A moment serves its own clock hour and, as a guest, the next one.
-    served = moments.withColumn("guest", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "hour": floor_to_hours(F.col("reading_ts")) + hours(F.col("guest")),
-            "place": second_of_hour(F.col("reading_ts")) * 2 - F.col("guest"),
-        }
+    hour = Window.partitionBy("hour", "day", "meter_id")
+    head, tail = _up_to(hour.orderBy(second)), _up_to(hour.orderBy(second.desc()))
+    back_to_span_start = (
+        Window.partitionBy("day", "meter_id").orderBy(second.desc()).rangeBetween(Window.unboundedPreceding, reach)
     )
-    hour = Window.partitionBy("meter_id", "hour")
-    is_guest = F.col("guest") == 1
+    halves = moments.withColumns({f"head_{name}": F.sum(name).over(head) for name in ("values", "total")})
+    halves = halves.withColumns({f"tail_{name}": F.sum(name).over(tail) for name in ("values", "total")})
 
     def over_span(name: str) -> Column:
-        own = F.sum(F.when(is_guest, 0).otherwise(F.col(name))).over(_up_to(hour.orderBy("place")))
-        guests = F.sum(F.when(is_guest, F.col(name)).otherwise(0)).over(_up_to(hour.orderBy(F.desc("place"))))
-        return own + guests
+        starts_an_hour_earlier = F.last("hour").over(back_to_span_start) < F.col("hour")
+        earlier = F.when(starts_an_hour_earlier, F.last(f"tail_{name}").over(back_to_span_start)).otherwise(0)
+        return F.col(f"head_{name}") + earlier
 
-    spans = served.select(
-        *_MOMENT, "guest", over_span("values").alias("power_count"), over_span("total").alias("power_total")
+    return (
+        halves.withColumns({"power_count": over_span("values"), "power_total": over_span("total")})
+        .where(F.col("day") == own_day)
+        .select(*_MOMENT, "power_count", F.try_divide("power_total", "power_count").alias("rolling_power"))
     )
-    mean = F.try_divide("power_total", "power_count")
-    return spans.where(~is_guest).select(*_MOMENT, "power_count", mean.alias("rolling_power"))
 
 
 def with_nearest_anchors(moments: DataFrame, wanted: Column) -> DataFrame:
@@ -126,21 +133,23 @@ def interpolate_voltage(readings: DataFrame, max_outage_seconds: int = SECONDS_P
     moments = (
         parse(readings, "meter_id", required=["reading_ts"], optional=[VOLTAGE])
         .groupBy(*_MOMENT)
-        .agg(known.alias("anchor"), F.bool_or(F.isnull(VOLTAGE)).alias("has_hole"))
+        .agg(known.alias("anchor"), F.count_if(F.isnull(VOLTAGE)).alias("holes"))
     )
     before, after = F.coalesce("anchor", "before"), F.coalesce("anchor", "after")
     outage = seconds_between(before["ts"], after["ts"])
     progress = F.try_divide(seconds_between(before["ts"], moment), outage)
     on_the_line = before["volts"] + (after["volts"] - before["volts"]) * progress
-    estimates = with_nearest_anchors(moments, F.col("has_hole")).select(
+    estimates = with_nearest_anchors(moments, F.col("holes") > 0).select(
         *_MOMENT,
+        "holes",
         before["ts"].alias("before_ts"),
         after["ts"].alias("after_ts"),
         F.coalesce("anchor.volts", F.when(outage <= max_outage_seconds, on_the_line)).alias("estimated_voltage"),
     )
     without_voltage = readings.where(to_number(F.col(VOLTAGE)).isNull())
     holes = parse(without_voltage, "reading_id", "meter_id", required=["reading_ts"])
-    return lookup(holes, estimates, _MOMENT, spread_by="reading_id").select("reading_id", *estimates.columns)
+    estimated = lookup(holes, estimates, _MOMENT, spread_by="reading_id", key_rows="holes", row_bytes=128)
+    return estimated.select("reading_id", *_MOMENT, "before_ts", "after_ts", "estimated_voltage")
 
 
 def voltage_excursions(readings: DataFrame, max_pause_seconds: int = 1800) -> DataFrame:
@@ -171,11 +180,8 @@ def voltage_excursions(readings: DataFrame, max_pause_seconds: int = 1800) -> Da
             )
         )
 
-    latest = (
-        parse(readings, "meter_id", "received_at", "reading_id", required=["reading_ts", VOLTAGE])
-        .groupBy(*_MOMENT)
-        .agg(F.max(F.struct("received_at", "reading_id", VOLTAGE))[VOLTAGE].alias("extreme_voltage"))
-    )
+    deliveries = by_key(parse(readings, "meter_id", "received_at", "reading_id", required=["reading_ts", VOLTAGE]))
+    latest = deliveries.agg(F.max(F.struct("received_at", "reading_id", VOLTAGE))[VOLTAGE].alias("extreme_voltage"))
     day = Window.partitionBy(*_DAY).orderBy("start_ts")
     side = F.when(volts < LOWEST_NORMAL_VOLTAGE, "low").when(volts > HIGHEST_NORMAL_VOLTAGE, "high")
     moments = (

@@ -7,7 +7,7 @@ so it does not matter in which order, or how often, versions are merged.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterloom.operators.cleaning import parse
@@ -23,6 +23,11 @@ def greatest_row(columns: Sequence[str]) -> list[Column]:
     return [winner[name].alias(name) for name in columns]
 
 
+def by_key(versions: DataFrame) -> GroupedData:
+    """Group by meter and moment. Spark sorts to find a greatest row, and does so faster with the moment first."""
+    return versions.groupBy(*reversed(KEY))
+
+
 def delivered_versions(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The readings that have a moment, as versions."""
     return parse(
@@ -58,7 +63,7 @@ def winner_aggregates(measures: Sequence[str] = MEASURES) -> list[Column]:
 
 def winning_versions(versions: DataFrame) -> DataFrame:
     """One version per meter and moment, deletions included."""
-    return versions.groupBy(*KEY).agg(*winner_aggregates([name for name in MEASURES if name in versions.columns]))
+    return by_key(versions).agg(*winner_aggregates([name for name in MEASURES if name in versions.columns]))
 
 
 def current_readings(winners: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def current_readings(winners: DataFrame) -> DataFrame:
 def daily_voltage_before_and_after(versions: DataFrame) -> DataFrame:
     """Per day, count and mean of the current voltages, without and with the corrections among ``versions``."""
     version = F.struct(*PRECEDENCE, F.when(~F.col("is_deleted"), F.col(VOLTAGE)).alias(VOLTAGE))
-    keys = versions.groupBy(*KEY).agg(
+    keys = by_key(versions).agg(
         F.max(F.when(~F.col("is_correction"), version)).alias("before"), F.max(version).alias("after")
     )
     return keys.groupBy(F.col("reading_ts").cast("date").alias("reading_day")).agg(

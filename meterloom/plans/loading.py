@@ -55,8 +55,6 @@ def restate_daily_voltage(spark: SparkSession, data_dir: str, output_dir: str |
     """Restate the fleet's daily voltage for the days that corrections touch, with figures before and after."""
     readings = meter_readings(spark, data_dir)
     table = corrections.daily_report_table(spark, output_folder(spark, output_dir))
-    if not table.exists():
-        corrections.build_daily_report(table, readings)
     return corrections.restate_daily_report(table, readings, read_table(spark, data_dir, "reading_corrections"))
 
 

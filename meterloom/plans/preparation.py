@@ -50,6 +50,11 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.random_split(meter_readings(spark, data_dir))
 
 
+def sample_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of exactly 500 complete readings from the whole fleet."""
+    return sampling.sample_exactly(meter_readings(spark, data_dir))
+
+
 def sample_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of 500 complete readings from every home."""
     return sampling.sample_per_meter(meter_readings(spark, data_dir))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_BYTES = 64 * 1024**2
+
 
 def build_session(app_name: str = "meterloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line; master, memory and shuffle width come from the cluster."""
@@ -61,6 +63,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting for the actions inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def fits_broadcast(rows: int, row_bytes: int) -> bool:
+    """Whether so many counted rows of at most this width may be sent to every executor."""
+    return rows * row_bytes <= BROADCAST_BYTES
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few computed rows as a DataFrame, handed over as Arrow so that no Python worker has to start."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

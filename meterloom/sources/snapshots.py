@@ -14,13 +14,14 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.session import cached, small_table
+from meterloom.session import cached, fits_broadcast, small_table
 from meterloom.sources.files import Files, OwnFolder
 
 # A superseded folder stays for this many further commits, so that running readers can finish.
 RETAINED_COMMITS = 10
 
 _PART = "part"
+_KEY_BYTES = 64
 
 type Batch = int | str
 
@@ -32,6 +33,10 @@ class _Commit:
     folders: dict[str, str] = field(default_factory=dict)
 
 
+def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
+
+
 class SnapshotTable:
     """A table with one row per key and one writer at a time.
 
@@ -48,7 +53,8 @@ class SnapshotTable:
         self._path = path
         self._schema = schema
         self._keys = list(keys)
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._is_partitioned = partition is not None
+        self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
         self._written: dict[str, OwnFolder] = {}
         self._superseded: deque[set[str]] = deque()
 
@@ -68,7 +74,7 @@ class SnapshotTable:
         """Make ``rows`` the whole table."""
         base = self._latest()
         if self._is_new(batch, base):
-            self._commit(rows.withColumn(_PART, self._partition), base, kept={}, batch=batch)
+            self._commit(self._with_part(rows), base, kept={}, batch=batch)
 
     def merge(self, changes: DataFrame, combine: Sequence[Column], batch: Batch | None = None) -> None:
         """Merge ``changes``, one row per key, into the table.
@@ -80,15 +86,15 @@ class SnapshotTable:
         if not self._is_new(batch, base):
             return
         if not base.folders:
-            self._commit(self._clustered(changes), base, kept={}, batch=batch)
+            self._commit(self._gathered(changes), base, kept={}, batch=batch)
             return
         with cached(changes):
-            touched = {f"{_PART}={part}" for (part,) in changes.select(self._partition).distinct().collect()}
-            stored = self._read([folder for part, folder in base.folders.items() if part in touched])
-            both = stored.withColumn("is_change", F.lit(False)).unionByName(
-                changes.withColumn("is_change", F.lit(True))
-            )
-            merged = self._clustered(both).groupBy(_PART, *self._keys).agg(*combine)
+            sizes = {f"{_PART}={part}": size for part, size in changes.groupBy(self._partition).count().collect()}
+            stored = self._read([folder for part, folder in base.folders.items() if part in sizes])
+            if fits_broadcast(sum(sizes.values()), _KEY_BYTES):
+                merged = self._merge_few(stored, changes, combine)
+            else:
+                merged = self._merge_many(stored, changes, combine)
             self._commit(merged, base, kept=base.folders, batch=batch)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
@@ -100,9 +106,24 @@ class SnapshotTable:
     def _is_new(batch: Batch | None, base: _Commit) -> bool:
         return batch is None or base.batch is None or batch > base.batch
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Ranges split a busy partition over many tasks, and a merge's grouping reuses their shuffle."""
-        return rows.withColumn(_PART, self._partition).repartitionByRange(_PART, *self._keys)
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, self._partition)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so as to write few files. Spark splits a large partition again."""
+        return self._with_part(rows).hint("rebalance", _PART) if self._is_partitioned else self._with_part(rows)
+
+    def _merge_few(self, stored: DataFrame, changes: DataFrame, combine: Sequence[Column]) -> DataFrame:
+        """The changed keys are broadcast, and all other stored rows go from file to file without a shuffle."""
+        changed = F.broadcast(changes.select(*(F.col(key).alias(f"changed_{key}") for key in self._keys)))
+        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._keys]
+        combined = _both(stored.join(changed, same_key, "semi"), changes).groupBy(*self._keys).agg(*combine)
+        return self._with_part(stored.join(changed, same_key, "anti")).unionByName(self._gathered(combined))
+
+    def _merge_many(self, stored: DataFrame, changes: DataFrame, combine: Sequence[Column]) -> DataFrame:
+        """One shuffle serves both the grouping and the files. Ranges split a busy partition over many tasks."""
+        ranges = self._with_part(_both(stored, changes)).repartitionByRange(_PART, *self._keys)
+        return ranges.groupBy(_PART, *self._keys).agg(*combine)
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:

@@ -37,9 +37,9 @@ def writer(stream: DataFrame, output_dir: str, name: str, every: str | None) ->
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger)
 
 
-def start_mirroring(aggregate: DataStreamWriter, table: SnapshotTable) -> StreamingQuery:
-    """Replace ``table`` by the whole aggregate after each batch; a replayed batch writes the same again."""
-    return aggregate.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)).start()
+def start_upserting(aggregate: DataStreamWriter, table: SnapshotTable) -> StreamingQuery:
+    """Upsert the groups that each batch changes into ``table``; a replayed batch writes the same rows again."""
+    return aggregate.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)).start()
 
 
 def append_batch(rows: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:

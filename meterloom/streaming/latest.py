@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions.clock import period_label
 from meterloom.operators.cleaning import parse
-from meterloom.operators.versions import KEY, greatest_row
+from meterloom.operators.versions import KEY, by_key, greatest_row
 from meterloom.schema import MEASURES, MEASURES_SCHEMA
 from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import writer
@@ -32,7 +32,7 @@ def start(readings: DataFrame, output_dir: str, every: str | None = None) -> Str
     deliveries = parse(readings, "meter_id", "received_at", "reading_id", required=["reading_ts"], optional=MEASURES)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        table.merge(rows.withColumn("delivery_count", F.lit(1)).groupBy(*KEY).agg(*combine), combine, batch)
+        table.merge(by_key(rows.withColumn("delivery_count", F.lit(1))).agg(*combine), combine, batch)
 
     return writer(deliveries, output_dir, NAME, every).foreachBatch(upsert).start()
 

@@ -9,7 +9,7 @@ from meterloom.models.per_meter import MIN_TRAIN_ROWS
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.moments import moments
 from meterloom.sources.snapshots import SnapshotTable
-from meterloom.streaming.batches import start_mirroring, writer
+from meterloom.streaming.batches import start_upserting, writer
 
 NAME = "meter_linear_models"
 
@@ -31,7 +31,7 @@ def start(readings: DataFrame, output_dir: str, every: str | None = None) -> Str
         .withColumn("fit", solved(F.col("moments")))
         .select("meter_id", count.alias("reading_count"), *terms)
     )
-    return start_mirroring(writer(models, output_dir, NAME, every), _table(readings.sparkSession, output_dir))
+    return start_upserting(writer(models, output_dir, NAME, every), _table(readings.sparkSession, output_dir))
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.functions.clock import floor_to_hours, hours, period_label
 from meterloom.operators.cleaning import parse
 from meterloom.schema import ACTIVE_POWER, VOLTAGE
-from meterloom.session import cached
 from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import append_batch, read_appended, writer
 
@@ -30,6 +29,15 @@ def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, _KEY, period_label(F.col("window_start"), "month"))
 
 
+def _in_windows(readings: DataFrame) -> DataFrame:
+    keep = ("reading_id", "meter_id", "received_at")
+    return (
+        parse(readings, *keep, required=["reading_ts"], optional=[ACTIVE_POWER, VOLTAGE])
+        .withColumn("window_start", floor_to_hours(F.col("reading_ts"), WINDOW_HOURS))
+        .withColumn("is_late", F.col("received_at") > F.col("window_start") + hours(WINDOW_HOURS + GRACE_HOURS))
+    )
+
+
 def _window_totals(rows: DataFrame) -> DataFrame:
     def on_time(measure: str) -> Column:
         return F.when(~F.col("is_late"), F.col(measure))
@@ -49,19 +57,12 @@ def start(readings: DataFrame, output_dir: str, every: str | None = None) -> Str
     """Merge each batch into the stored windows and append its late readings to the side output."""
     table = _table(readings.sparkSession, output_dir)
     combine = [*(F.sum(name).alias(name) for name in (*_COUNTS, *_SUMS)), F.min("min_voltage").alias("min_voltage")]
-    keep = ("reading_id", "meter_id", "received_at")
-    placed = (
-        parse(readings, *keep, required=["reading_ts"], optional=[ACTIVE_POWER, VOLTAGE])
-        .withColumn("window_start", floor_to_hours(F.col("reading_ts"), WINDOW_HOURS))
-        .withColumn("is_late", F.col("received_at") > F.col("window_start") + hours(WINDOW_HOURS + GRACE_HOURS))
-    )
 
     def store(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            append_batch(rows.where("is_late").drop("is_late"), f"{output_dir}/late_readings", batch)
-            table.merge(_window_totals(rows), combine, batch)
+        append_batch(_in_windows(rows).where("is_late").drop("is_late"), f"{output_dir}/late_readings", batch)
+        table.merge(_window_totals(_in_windows(rows)), combine, batch)
 
-    return writer(placed, output_dir, NAME, every).foreachBatch(store).start()
+    return writer(readings, output_dir, NAME, every).foreachBatch(store).start()
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
