@@ -8,8 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.jobs import analytics, prediction, refresh, training
-from meterloom.models.model import MODEL_KINDS
-from meterloom.models.spark_ml import load_spark_ml
 from meterloom.models.store import ModelStore
 from meterloom.operators.sampling import SAMPLE_SIZE
 from meterloom.plans.catalog import QUERIES, stores_output
@@ -32,6 +30,8 @@ _STREAMS = {
 _STREAMS_WITH_MODELS = ("scoring", "model-error", "retraining")
 
 _EXPORT_SOURCE = "export files, or a line archive whose path ends in .parquet"
+_SPARK_ML_FOLDER = "folder with Spark ML's lr_model, rf_model and gbt_model"
+_SAVED_MODELS = f"model store, or {_SPARK_ML_FOLDER}"
 
 
 def _analytics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,7 +41,7 @@ def _analytics(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and save the three voltage models on export text."""
-    return training.run(spark, args.source, args.output)
+    return training.run(spark, args.source, args.output, as_spark_ml=args.spark_ml)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,10 +57,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _import_models(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add models that Spark ML saved to a model store."""
-    folders = {kind: folder for kind in MODEL_KINDS if (folder := getattr(args, kind))}
-    origins = {kind: {"importedFrom": folder} for kind, folder in folders.items()}
-    ModelStore(spark, args.models).save(load_spark_ml(folders), origins)
+    """Add three models that Spark ML saved to a model store."""
+    models = prediction.load_models(spark, args.source)
+    ModelStore(spark, args.models).save(models, dict.fromkeys(models, {"importedFrom": args.source}))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -69,7 +68,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if job is retraining:
         options["first_models"] = ModelStore(spark, args.models)
     elif args.name in _STREAMS_WITH_MODELS:
-        options["models"] = ModelStore(spark, args.models).newest()
+        options["models"] = prediction.load_models(spark, args.models)
     arrivals = read_arrivals(spark, args.source, "export_lines" if job is ingest else "meter_readings")
     started = job.start(arrivals, args.output, args.every, **options)
     running = list(started) if job is retraining else [started]
@@ -100,9 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("analytics", _analytics, source=_EXPORT_SOURCE, output="folder for the reports")
     sub.add_argument("--publish", help="folder for the single CSV files (default: OUTPUT/published)")
 
-    command("train", _train, source=_EXPORT_SOURCE, output="folder for the model store and metric report")
+    sub = command("train", _train, source=_EXPORT_SOURCE, output="folder for the models and the metric report")
+    sub.add_argument("--spark-ml", action="store_true", help="save in Spark ML's format instead of a model store")
 
-    sub = command("predict", _predict, source=_EXPORT_SOURCE, models="model store", output="folder for the CSV")
+    sub = command("predict", _predict, source=_EXPORT_SOURCE, models=_SAVED_MODELS, output="folder for the CSV")
     sub.add_argument("--size", type=int, default=SAMPLE_SIZE, help="expected number of sampled lines")
     sub.add_argument("--match-on-voltage", action="store_true", help="combine predictions of equal voltages")
 
@@ -110,9 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--cycle", help="name of the cycle to run or resume (default: the one due now)")
     sub.add_argument("--retry-delay", type=float, default=refresh.RETRY_DELAY_SECONDS, help="in seconds")
 
-    sub = command("import-models", _import_models, models="model store")
-    for kind in MODEL_KINDS:
-        sub.add_argument(f"--{kind}", help=f"folder of a saved {kind} model")
+    command("import-models", _import_models, source=_SPARK_ML_FOLDER, models="model store")
 
     sub = command("stream", _stream, source="folder of arriving files", output="folder for results and checkpoints")
     sub.add_argument("name", choices=_STREAMS)

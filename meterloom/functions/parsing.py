@@ -6,27 +6,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-# Nearly all values are a few digits and a point. The cast alone is strict about those, and they cannot overflow.
+# Nearly all values are a few digits and a point, about which the cast alone is strict.
 # One range, which also spans the slash that the cast rejects, matches twice as fast as a union of two.
 _PLAIN_DIGITS = r"^[.-9]+\z"
-_MAX_PLAIN_LENGTH = 300
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _TIME = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def is_finite(value: Column) -> Column:
     """False for both infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(value) < math.inf
+    return (value > -math.inf) & (value < math.inf)
+
+
+def _decimal_value(text: Column) -> Column:
+    """A bare cast would also let ``NaN``, ``1.5f``, tabs and hexadecimal floats through."""
+    return F.when(text.rlike(_PLAIN_DIGITS) | text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal number, outer spaces allowed, as a double.
 
-    A bare cast would also let ``NaN``, ``Infinity``, ``1.5f`` and hexadecimal floats through.
+    Projections and aggregates compute the repeated value once, in a small method that the JVM soon compiles.
+    Filters do not, so they should use ``is_number``.
     """
-    value = text.try_cast("double")
-    is_plain = (F.octet_length(text) <= _MAX_PLAIN_LENGTH) & text.rlike(_PLAIN_DIGITS)
-    return F.when(is_plain, value).when(text.rlike(_DECIMAL_NUMBER) & is_finite(value), value)
+    value = _decimal_value(text)
+    return F.when(is_finite(value), value)
+
+
+def is_number(text: Column) -> Column:
+    """Whether ``to_number`` finds a number; never null."""
+    return (F.abs(_decimal_value(text)) < math.inf).eqNullSafe(True)
 
 
 def _iso_date(text: Column) -> Column:

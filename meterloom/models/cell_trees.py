@@ -4,12 +4,12 @@ Spark ML fits one model per job, which is no way to fit a million meters. Spark
 at most 32,768 cells, and this helper does the rest.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from meterloom.models.model import BINS, BOOSTING_STEP, MAX_DEPTH, TREE_COUNT, Node, Tree, VoltageModel
+from meterloom.models.model import BINS, BOOSTING_STEP, MAX_DEPTH, TREE_COUNT, Node, Tree
 
 # Splitting after the last bin sends everything left, which stands for not splitting.
 _NO_SPLIT = BINS - 1
@@ -17,72 +17,84 @@ _LEAST_GAIN = 1e-12
 
 
 class Cells(NamedTuple):
-    """A meter's training readings: per cell its ``bins`` (a row per feature), count and mean voltage."""
+    """Per feature its ``edges`` and each cell's bin; per cell the count and mean voltage of training readings."""
 
-    edges: Sequence[Sequence[float]]
+    edges: np.ndarray
     bins: np.ndarray
     counts: np.ndarray
     voltages: np.ndarray
 
 
-def grow_forest(cells: Cells, random: np.random.Generator) -> VoltageModel:
+class Grown(NamedTuple):
+    """A tree model in its stored form, and what it predicts in each cell."""
+
+    intercept: float
+    trees: pa.StructArray
+    predictions: np.ndarray
+
+
+def grow_forest(cells: Cells, random: np.random.Generator) -> Grown:
     """A random forest. Each tree redraws the cells' counts and tries one random feature per split."""
-    trees = []
-    for _ in range(TREE_COUNT):
-        redrawn = random.multinomial(cells.counts.sum(), cells.counts / cells.counts.sum())
-        nodes, _ = _grow_tree(cells, redrawn, cells.voltages, random)
-        trees.append(Tree(1 / TREE_COUNT, nodes))
-    return VoltageModel(trees=tuple(trees))
+    redrawn = random.multinomial(cells.counts.sum(), cells.counts / cells.counts.sum(), size=TREE_COUNT)
+    *nodes, fitted = _grow(cells.bins, redrawn, cells.voltages, random)
+    return Grown(0.0, _stored_form(cells.edges, 1 / TREE_COUNT, *nodes), fitted.mean(axis=0))
 
 
-def grow_boosted(cells: Cells) -> VoltageModel:
+def grow_boosted(cells: Cells) -> Grown:
     """Boosted trees. Starting from the mean voltage, each takes a step towards what is still unexplained."""
     mean = float(np.average(cells.voltages, weights=cells.counts))
-    unexplained, trees = cells.voltages - mean, []
+    predictions, trees = np.full(len(cells.counts), mean), []
     for _ in range(TREE_COUNT):
-        nodes, fitted = _grow_tree(cells, cells.counts, unexplained)
-        unexplained = unexplained - BOOSTING_STEP * fitted
-        trees.append(Tree(BOOSTING_STEP, nodes))
-    return VoltageModel(mean, trees=tuple(trees))
-
-
-def _grow_tree(
-    cells: Cells, weights: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
-) -> tuple[tuple[Node, ...], np.ndarray]:
-    """A least-squares tree, grown a level at a time: its nodes, and its value for each cell."""
-    features, size = cells.bins.shape
-    amounts = [np.tile(values, features) for values in (weights.astype(float), weights * targets)]
-    offsets = cells.bins + BINS * np.arange(features)[:, None]
-    node, levels = np.zeros(size, dtype=np.intp), []
-    for depth in range(MAX_DEPTH):
-        shape = (2**depth, features, BINS)
-        slots = (node * (features * BINS) + offsets).ravel()
-        weight, total = (np.bincount(slots, a, 2**depth * features * BINS).reshape(shape).cumsum(2) for a in amounts)
-        other_weight, other_total = weight[..., -1:] - weight, total[..., -1:] - total
+        *nodes, (fitted,) = _grow(cells.bins, cells.counts[None], cells.voltages - predictions)
+        predictions += BOOSTING_STEP * fitted
+        trees.append(nodes)
+    return Grown(mean, _stored_form(cells.edges, BOOSTING_STEP, *map(np.vstack, zip(*trees))), predictions)
+
+
+def _grow(
+    bins: np.ndarray, weights: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
+) -> list[np.ndarray]:
+    """A least-squares tree for each row of ``weights``, all grown together a level at a time.
+
+    Returns each node's feature, last bin on the left and mean, a row per tree in which node n has the children
+    2n + 1 and 2n + 2, and then each tree's value in each cell.
+    """
+    (features, size), trees = bins.shape, len(weights)
+    amounts = [np.tile(values, features).ravel() for values in (weights.astype(float), weights * targets)]
+    offsets, every_cell = bins + BINS * np.arange(features)[:, None], np.arange(size)
+    node, levels = np.repeat(np.arange(trees), size).reshape(trees, size), []
+    for width in trees * 2 ** np.arange(MAX_DEPTH):
+        slots = (node[:, None] * (features * BINS) + offsets).ravel()
+        histograms = (np.bincount(slots, amount, width * features * BINS) for amount in amounts)
+        left_weight, left_total = (sums.reshape(width, features, BINS).cumsum(axis=2) for sums in histograms)
+        weight, total = left_weight[..., -1:], left_total[..., -1:]
         # Weights are counts, so the divisor is at least 1 unless a side is empty, and then nothing is gained.
-        divisor = weight * other_weight * weight[..., -1:]
-        gain = np.where(divisor > 0, (total * other_weight - other_total * weight) ** 2 / np.maximum(divisor, 1), 0)
+        divisor = left_weight * (weight - left_weight) * weight
+        gain = (left_total * weight - total * left_weight) ** 2 / np.where(divisor > 0, divisor, np.inf)
         if random is not None:
-            gain *= (np.arange(features) == random.integers(features, size=(2**depth, 1)))[..., None]
-        gain = gain.reshape(2**depth, -1)
-        feature, last_bin = np.divmod(gain.argmax(1), BINS)
-        last_bin[~(gain.max(1) > _LEAST_GAIN)] = _NO_SPLIT
-        levels.append(list(zip(feature.tolist(), last_bin.tolist())))
-        node = 2 * node + (cells.bins[feature[node], np.arange(size)] > last_bin[node])
-    weight, total = (np.bincount(node, values[:size], 2**MAX_DEPTH) for values in amounts)
-    leaves = total / np.maximum(weight, 1)
-    return tuple(_list_nodes(cells.edges, levels, leaves.tolist())), leaves[node]
-
-
-def _list_nodes(
-    edges: Sequence[Sequence[float]], levels: list, leaves: list[float], node: int = 0, place: int = 0
-) -> list[Node]:
-    """The subtree below ``node`` of the first of ``levels``, parent first, numbered from ``place``."""
-    if not levels:
-        return [Node(leaf_value=leaves[node])]
-    feature, last_bin = levels[0][node]
-    if last_bin == _NO_SPLIT:
-        return _list_nodes(edges, levels[1:], leaves, 2 * node, place)
-    left = _list_nodes(edges, levels[1:], leaves, 2 * node, place + 1)
-    right = _list_nodes(edges, levels[1:], leaves, 2 * node + 1, place + 1 + len(left))
-    return [Node(feature, edges[feature][last_bin], place + 1, place + 1 + len(left)), *left, *right]
+            lots = random.random((width, features, 1)) * (gain.max(axis=2, keepdims=True) > _LEAST_GAIN)
+            gain *= lots == lots.max(axis=1, keepdims=True)
+        gain = gain.reshape(width, -1)
+        feature, last_bin = np.divmod(gain.argmax(axis=1), BINS)
+        last_bin[~(gain.max(axis=1) > _LEAST_GAIN)] = _NO_SPLIT
+        levels.append((feature, last_bin, total[:, 0] / np.maximum(weight[:, 0], 1)))
+        node = 2 * node + (bins[feature[node], every_cell] > last_bin[node])
+    leaves = trees * 2**MAX_DEPTH
+    weight, total = (np.bincount(node.ravel(), amount.ravel(), leaves) for amount in (weights, weights * targets))
+    means = total / np.maximum(weight, 1)
+    levels.append((np.zeros(leaves, dtype=int), np.full(leaves, _NO_SPLIT), means))
+    return [*(np.hstack([level.reshape(trees, -1) for level in field]) for field in zip(*levels)), means[node]]
+
+
+def _stored_form(
+    edges: np.ndarray, weight: float, feature: np.ndarray, last_bin: np.ndarray, mean: np.ndarray
+) -> pa.StructArray:
+    """The trees from ``_grow`` as weights and node lists, without the nodes that no reading can reach."""
+    splits = last_bin != _NO_SPLIT
+    reached = np.insert(np.repeat(splits[:, : 2**MAX_DEPTH - 1], 2, axis=1), 0, True, axis=1)
+    right_child = 2 * splits.cumsum(axis=1)
+    fields = (feature, edges[feature, last_bin * splits], right_child - 1, right_child)
+    columns = [pa.array(field[reached], mask=~splits[reached]) for field in fields]
+    nodes = pa.StructArray.from_arrays([*columns, pa.array(mean[reached], mask=splits[reached])], Node._fields)
+    node_lists = pa.ListArray.from_arrays(np.append(0, reached.sum(axis=1).cumsum()), nodes)
+    return pa.StructArray.from_arrays([np.full(len(mean), weight), node_lists], Tree._fields)

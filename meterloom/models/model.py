@@ -82,9 +82,12 @@ class VoltageModel:
 
     @cached_property
     def thresholds(self) -> list[np.ndarray]:
-        """Per feature, the distinct values at which any tree splits, rising."""
+        """Per feature, the distinct finite values at which any tree splits, rising."""
         nodes = [node for tree in self.trees for node in tree.nodes]
-        return [np.unique([n.threshold for n in nodes if n.feature == feature]) for feature in range(len(FEATURES))]
+        return [
+            np.unique([node.threshold for node in nodes if node.feature == feature and math.isfinite(node.threshold)])
+            for feature in range(len(FEATURES))
+        ]
 
     @property
     def grid_size(self) -> int:

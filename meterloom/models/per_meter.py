@@ -6,7 +6,7 @@ edges, a second condenses its training and test readings into cells, and only th
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,42 +69,40 @@ def fit_meters(split: DataFrame, meters: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def fit_meter(meter: pa.Table, meter_cells: pa.Table) -> pa.Table:
-        rows = _meter_models(meter.to_pylist()[0], meter_cells)
-        return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+        return _meter_models(meter.to_pylist()[0], meter_cells).cast(arrow_schema)
 
     return _by_meter(large_enough).cogroup(_by_meter(cells)).applyInArrow(fit_meter, schema)
 
 
-def _by_meter(frame: DataFrame):
+def _by_meter(frame: DataFrame) -> GroupedData:
     """Group by meter at full width: left alone, Spark would merge these small but slow partitions."""
     width = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Renaming the columns to themselves lets two frames with a common ancestor be cogrouped.
     return frame.toDF(*frame.columns).repartition(width, "meter_id").groupBy("meter_id")
 
 
-def _meter_models(meter: dict, table: pa.Table) -> list[tuple]:
+def _meter_models(meter: dict, table: pa.Table) -> pa.Table:
+    """One meter's rows of ``METER_MODELS_SCHEMA``, from its description and its cells."""
     table = table.sort_by([(name, "ascending") for name in BIN_COLUMNS])
     cell = {name: table[name].to_numpy() for name in table.column_names}
-    edges, bins = [meter[name] for name in _EDGE_COLUMNS], np.array([cell[name] for name in BIN_COLUMNS])
-    trains = cell["train_count"] > 0
-    training = Cells(edges, bins[:, trains], cell["train_count"][trains], cell["train_mean"][trains])
+    edges, bins = np.array([meter[name] for name in _EDGE_COLUMNS]), np.array([cell[name] for name in BIN_COLUMNS])
+    cells = Cells(edges, bins, cell["train_count"], cell["train_mean"])
+    forest, boosted = grow_forest(cells, np.random.default_rng(SEED)), grow_boosted(cells)
+    # Trees predict alike throughout a cell, so the cell's test moments give exact errors.
+    tree_errors = ((grown.predictions - cell["test_mean"]) ** 2 + cell["test_variance"] for grown in (forest, boosted))
+    mse = np.average([cell["linear_mse"], *tree_errors], axis=1, weights=cell["test_count"])
     intercept, *coefficients = meter["terms"]
-    models = {
-        "lr": VoltageModel(intercept, tuple(coefficients)),
-        "rf": grow_forest(training, np.random.default_rng(SEED)),
-        "gbt": grow_boosted(training),
-    }
-    # Trees predict alike throughout a cell, so its upper corner and its test moments give exact errors.
-    corners = [np.append(feature_edges, np.inf)[places] for feature_edges, places in zip(edges, bins)]
-    rows = []
-    for kind, model in models.items():
-        if model.trees:
-            mse = (model.predict(corners) - cell["test_mean"]) ** 2 + cell["test_variance"]
-        else:
-            mse = cell["linear_mse"]
-        rmse = float(np.sqrt(np.average(mse, weights=cell["test_count"])))
-        rows.append((meter["meter_id"], kind, rmse, *model.parameters()))
-    return rows
+    trees = [forest.trees[:0], forest.trees, boosted.trees]
+    return pa.table(
+        {
+            "meter_id": [meter["meter_id"]] * len(MODEL_KINDS),
+            "model_kind": MODEL_KINDS,
+            "test_rmse": np.sqrt(mse),
+            "intercept": [intercept, forest.intercept, boosted.intercept],
+            "coefficients": [coefficients, [], []],
+            "trees": pa.ListArray.from_arrays(np.cumsum([0, *map(len, trees)]), pa.concat_arrays(trees)),
+        }
+    )
 
 
 def meter_errors(meters: DataFrame, models: DataFrame) -> DataFrame:

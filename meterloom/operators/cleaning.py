@@ -32,12 +32,13 @@ def parse(
     ``required`` and ``optional`` name measures, ``reading_day``, ``reading_ts`` or ``hour_of_day``.
     A value that does not parse is null, and a reading with a null among the required ones is dropped.
     """
+    typed = readings.select(*keep, *map(_typed, [*required, *optional]))
     if not required:
-        return readings.select(*keep, *map(_typed, optional))
-    # Catalyst copies a plain projection's expressions into the filter, which parses every value twice.
-    # It does not push filters through a generator.
-    parsed_once = F.inline(F.array(F.struct(*map(_typed, required))))
-    return readings.select(*keep, parsed_once, *map(_typed, optional)).dropna(subset=list(required))
+        return typed
+    # Catalyst would copy the parsing into the filter and do it all twice, but it pushes nothing through a generator.
+    others = [name for name in typed.columns if name not in required]
+    parsed_once = typed.select(*others, F.inline(F.array(F.struct(*required))))
+    return parsed_once.dropna(subset=list(required)).select(*typed.columns)
 
 
 def complete_readings(readings: DataFrame, *keep: str | Column, required: Sequence[str] = ()) -> DataFrame:

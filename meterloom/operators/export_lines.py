@@ -7,7 +7,7 @@ many short ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.parsing import to_day, to_moment, to_number
+from meterloom.functions.parsing import is_number, to_day, to_moment
 from meterloom.operators.cleaning import parse
 from meterloom.operators.lookup import lookup
 from meterloom.schema import HEADER, MEASURES, MISSING_MARKER, SEPARATOR, SOURCE_FIELDS
@@ -60,7 +60,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
     counts = columns.agg(
         F.count_if(is_value).alias("value_count"),
-        F.count_if(is_value & to_number(text).isNull()).alias("text_count"),
+        F.count_if(is_value & ~is_number(text)).alias("text_count"),
         F.bool_or(is_value & (text.contains(".") | text.contains("e") | text.contains("E"))).alias("fractional"),
     )
     # Names are joined in afterwards: a string among the aggregates would force a sort of all fields.
@@ -108,7 +108,7 @@ def export_fields(readings: DataFrame) -> DataFrame:
 
     def spelled(measure: str) -> Column:
         missing = "" if measure == SOURCE_FIELDS[-1] else MISSING_MARKER
-        return F.when(to_number(F.col(measure)).isNull(), missing).otherwise(F.trim(measure)).alias(measure)
+        return F.when(is_number(F.col(measure)), F.trim(measure)).otherwise(missing).alias(measure)
 
     without_leading_zeros = F.regexp_replace("reading_date", r"\b0(?=[0-9]/)", "")
     return readings.where(to_moment(F.col("reading_date"), F.col("reading_time")).isNotNull()).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.parsing import to_hour
+from meterloom.functions.parsing import is_number
 from meterloom.operators.cleaning import parse
 from meterloom.operators.lookup import lookup
 from meterloom.schema import ACTIVE_POWER, CIRCUITS, VOLTAGE
@@ -92,8 +92,7 @@ def fill_from_hourly_profile(readings: DataFrame) -> DataFrame:
     """
     power, ids = F.col(ACTIVE_POWER), ["reading_id", "meter_id"]
     profiles = hourly_profiles(parse(readings, "meter_id", required=[ACTIVE_POWER], optional=["hour_of_day"]))
-    holes = parse(readings, *ids, "reading_time", optional=[ACTIVE_POWER]).where(power.isNull())
-    holes = holes.select(*ids, to_hour(F.col("reading_time")).alias("hour_of_day"))
+    holes = parse(readings.where(~is_number(power)), *ids, optional=["hour_of_day"])
     hour_mean, meter_mean = F.get("hourly_power", "hour_of_day"), F.col("mean_power")
     source = F.when(hour_mean.isNotNull(), "meter_hour").when(meter_mean.isNotNull(), "meter").otherwise("none")
     filled = lookup(holes, profiles, ["meter_id"], spread_by="reading_id", row_bytes=256).select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_second, seconds_between
-from meterloom.functions.parsing import to_number
+from meterloom.functions.parsing import is_number
 from meterloom.operators.cleaning import parse
 from meterloom.operators.lookup import lookup
 from meterloom.operators.versions import by_key
@@ -146,7 +146,7 @@ def interpolate_voltage(readings: DataFrame, max_outage_seconds: int = SECONDS_P
         after["ts"].alias("after_ts"),
         F.coalesce("anchor.volts", F.when(outage <= max_outage_seconds, on_the_line)).alias("estimated_voltage"),
     )
-    without_voltage = readings.where(to_number(F.col(VOLTAGE)).isNull())
+    without_voltage = readings.where(~is_number(F.col(VOLTAGE)))
     holes = parse(without_voltage, "reading_id", "meter_id", required=["reading_ts"])
     estimated = lookup(holes, estimates, _MOMENT, spread_by="reading_id", key_rows="holes", row_bytes=128)
     return estimated.select("reading_id", *_MOMENT, "before_ts", "after_ts", "estimated_voltage")

@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from meterloom import session
+from meterloom.operators import skew
 from tests import awkward_fleet, support
 
 
@@ -33,3 +35,10 @@ def odd_fleet(tmp_path_factory) -> str:
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch) -> None:
+    """Take the paths meant for large input: nothing is small enough to broadcast, and a few rows make a key hot."""
+    monkeypatch.setattr(session, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 5)

@@ -1,5 +1,6 @@
 """Scoring, importing, storing and fitting voltage models."""
 
+import math
 import random
 from pathlib import Path
 
@@ -10,18 +11,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from meterloom.models import model as model_module
+from meterloom.jobs.prediction import load_models
+from meterloom.models import predictor
 from meterloom.models import store as store_module
-from meterloom.models.binning import BIN_COLUMNS, with_bins
-from meterloom.models.fitting import STANDARD_SETTINGS, TreeInput, fit_models
+from meterloom.models.fitting import STANDARD_SETTINGS, TreeInput, fit_models, round_to_levels
 from meterloom.models.model import VoltageModel
 from meterloom.models.scoring import evaluate, side_by_side
-from meterloom.models.spark_ml import load_spark_ml
+from meterloom.models.spark_ml import assemble
 from meterloom.models.store import MissingModelError, ModelStore
 from meterloom.operators.cleaning import complete_readings
 from meterloom.schema import FEATURES, VOLTAGE
+from meterloom.session import small_table
 from tests.awkward_fleet import random_tree
-from tests.support import SIMPLE_MODELS, arrays, frame, household, linear_rmse, model_rmse, reading, walk
+from tests.support import SIMPLE_MODELS, arrays, frame, household, linear_rmse, model_rmse, reading, stump, walk
 
 ROWS = household(1200)
 
@@ -41,14 +43,24 @@ def depth(nodes, place=0):
     return 0 if node.feature is None else 1 + max(depth(nodes, node.left_child), depth(nodes, node.right_child))
 
 
-@pytest.mark.parametrize("grid_cells", [0, model_module.MAX_GRID_CELLS])
-def test_predictions_equal_walking_the_trees(monkeypatch, grid_cells):
-    monkeypatch.setattr(model_module, "MAX_GRID_CELLS", grid_cells)
+@pytest.mark.parametrize("table_entries", [0, predictor.MAX_TABLE_ENTRIES])
+def test_predictions_equal_walking_the_trees(spark, monkeypatch, table_entries):
+    monkeypatch.setattr(predictor, "MAX_TABLE_ENTRIES", table_entries)
     draw = random.Random(2)
-    model = VoltageModel(1.5, (0.5, -1.0, 2.0), tuple(random_tree(draw, levels, 100, 0.3) for levels in (0, 3, 7)))
-    on_thresholds = [(power, reactive / 16, 5.0) for power in (1.0, 3.0) for reactive in range(8)]
-    points = np.vstack([arrays(ROWS)[0], on_thresholds, [(-1e9, 1e9, 0.0)]])
-    assert model.predict(list(points.T)) == pytest.approx([walk(model, point) for point in points], rel=1e-12)
+    ragged = (random_tree(draw, levels, 100, 0.3) for levels in (0, 3, 7))
+    extreme = (stump(0, threshold, 1.0, 2.0) for threshold in (0.0, -0.0, math.inf, -math.inf))
+    model = VoltageModel(1.5, (0.5, -1.0, 2.0), (*ragged, *extreme))
+    on_thresholds = [(power, reactive / 16, 5.0) for power in (-0.0, 0.0, 1.0, 3.0) for reactive in range(8)]
+    points = np.vstack([arrays(ROWS)[0], on_thresholds, [(-1e9, 1e9, 0.0)]]).tolist()
+    schema = ", ".join(f"{name} double" for name in (*FEATURES, VOLTAGE))
+    readings = small_table(spark, [(*point, 230.0) for point in points], schema)
+
+    found = side_by_side(readings, {"mixed": model, **SIMPLE_MODELS}, *FEATURES).collect()
+
+    assert len(found) == len(points)
+    for row in found:
+        expected = [walk(one, row[:3]) for one in (model, *SIMPLE_MODELS.values())]
+        assert row[4:] == pytest.approx(expected, rel=1e-12)
 
 
 def test_errors_equal_those_of_the_spark_ml_evaluator(complete):
@@ -64,10 +76,10 @@ def test_models_saved_by_spark_ml_are_imported_unchanged(complete, fitted, tmp_p
     learners = {"lr": LinearRegression(), "rf": RandomForestRegressor(numTrees=4), "gbt": GBTRegressor(maxIter=3)}
     for kind, learner in learners.items():
         original = learner.setLabelCol(VOLTAGE).setPredictionCol(kind).fit(examples)
-        original.save(str(tmp_path / kind))
+        original.save(str(tmp_path / f"{kind}_model"))
         examples = original.transform(examples)
 
-    imported = load_spark_ml({kind: str(tmp_path / kind) for kind in learners})
+    imported = load_models(complete.sparkSession, str(tmp_path))
 
     for row in side_by_side(examples, imported, *learners).collect():
         assert row[4:] == pytest.approx(row[:3], rel=1e-12)
@@ -84,14 +96,12 @@ def test_tree_models_have_the_standard_shape_and_find_what_a_line_misses(fitted)
 
 
 def test_boosting_on_cells_equals_boosting_on_the_readings(complete):
-    condensed = TreeInput.of(complete)
-    binned = with_bins(complete, [F.lit(edges) for edges in condensed.edges])
-    examples = VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features").transform(binned)
+    examples = assemble(round_to_levels(complete.withColumn("unrounded", F.array(*FEATURES))))
     on_readings = GBTRegressor(labelCol=VOLTAGE, maxDepth=2).fit(examples).transform(examples)
 
-    on_cells = condensed.fit("gbt", max_depth=2)
+    on_cells = TreeInput.of(complete).fit("gbt", max_depth=2)
 
-    for *features, expected in on_readings.select(*FEATURES, "prediction").collect():
+    for features, expected in on_readings.select("unrounded", "prediction").collect():
         assert walk(on_cells, features) == pytest.approx(expected)
 
 

@@ -5,7 +5,6 @@ from meterloom.jobs import meter_models
 from meterloom.models import cell_trees
 from meterloom.models.model import VoltageModel
 from meterloom.models.store import MissingModelError
-from meterloom.operators import lookup
 from tests.support import (
     arrays,
     assert_same_rows,
@@ -65,9 +64,7 @@ def test_odd_meters_do_not_stop_the_others(trained):
     assert TOO_SMALL not in {meter for meter, _ in models}
 
 
-def test_other_meters_and_the_join_strategy_do_not_matter(spark, trained, monkeypatch, out):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "ROWS_PER_SHARE", 50)
+def test_other_meters_and_the_join_strategy_do_not_matter(spark, trained, as_if_huge, out):
     alone = meter_models.train(frame(spark, [row for row in ROWS if row["meter_id"] == 2]), out)
     assert_same_rows(alone, [trained[1][2]])
 
@@ -97,5 +94,7 @@ def test_a_tree_takes_the_split_with_the_least_squared_error():
         means = [np.average(voltages[side], weights=counts[side]) for side in (left, ~left)]
         return counts @ (voltages - np.where(left, *means)) ** 2
 
-    root = cell_trees.grow_boosted(cell_trees.Cells([range(31)] * 3, bins, counts, voltages)).trees[0].nodes[0]
-    assert root[:2] == min(((feature, edge) for feature in range(3) for edge in range(31)), key=squared_error)
+    cells = cell_trees.Cells(np.tile(np.arange(31.0), (3, 1)), bins, counts, voltages)
+    root = cell_trees.grow_boosted(cells).trees.to_pylist()[0]["nodes"][0]
+    best = min(((feature, edge) for feature in range(3) for edge in range(31)), key=squared_error)
+    assert (root["feature"], root["threshold"]) == best

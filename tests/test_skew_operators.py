@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.operators import lookup, quantiles
+from meterloom.operators import lookup, quantiles, skew
 from meterloom.operators.ranking import first_per_meter
 from meterloom.plans import sql
 from meterloom.plans.catalog import QUERIES
@@ -15,12 +15,6 @@ from meterloom.session import small_table
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def too_large_to_broadcast(monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "ROWS_PER_SHARE", 5)
-
-
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows have key 0."""
@@ -28,26 +22,35 @@ def hot_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_split_lookup_equals_a_plain_join(spark, hot_rows, too_large_to_broadcast, how):
+def test_split_lookup_equals_a_plain_join(spark, hot_rows, as_if_huge, how):
     table = spark.range(0, 300, 2).select(F.col("id").alias("key"), (F.col("id") * 10).alias("payload"))
     assert_same_rows(lookup.lookup(hot_rows, table, ["key"], spread_by="id", how=how), hot_rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_and_other_keys_are_not_copied(hot_rows, too_large_to_broadcast):
+def test_a_hot_key_is_spread_and_other_keys_are_not_copied(hot_rows, as_if_huge):
     sizes = hot_rows.groupBy("key").count()
-    dealt, copies = lookup.split_large_keys(hot_rows, sizes, sizes, ["key"], "id")
-    assert dealt.groupBy("key", "share").count().agg(F.max("count")).first()[0] <= 15
-    assert copies.where("key <> 0").count() == sizes.count() - 1
+    hot = skew.hot_keys(sizes)
+    assert skew.salted(hot_rows, hot, "id").groupBy("key", "salt").count().agg(F.max("count")).first()[0] <= 15
+    assert skew.replicated(sizes, hot).where("key <> 0").count() == sizes.count() - 1
 
 
 @pytest.mark.parametrize(
-    "name", ["fill_from_hourly_profile", "unusual_load_readings", "interpolate_missing_voltage", "ingest_export_files"]
+    "name",
+    [
+        "fill_from_hourly_profile",
+        "unusual_load_readings",
+        "interpolate_missing_voltage",
+        "ingest_export_files",
+        "merge_corrections",
+        "sample_per_meter",
+        "worst_predictions",
+    ],
 )
-def test_queries_are_right_without_broadcasts(spark, odd_fleet, too_large_to_broadcast, name):
+def test_queries_are_right_without_broadcasts(spark, odd_fleet, as_if_huge, name):
     assert_same_rows(QUERIES[name](spark, odd_fleet), run_sql(odd_fleet, sql.statements()[name])[1])
 
 
-def test_first_per_meter_finds_the_leaders_of_all_heats(spark):
+def test_first_per_meter_finds_the_leaders_of_all_salts(spark, as_if_huge):
     draw = random.Random(3)
     rows = [(draw.getrandbits(40), draw.choice([1, 1, 1, 2]), draw.randrange(50)) for _ in range(3000)] + [(0, 3, 1)]
     readings = small_table(spark, rows, "reading_id bigint, meter_id bigint, score int")
@@ -56,7 +59,7 @@ def test_first_per_meter_finds_the_leaders_of_all_heats(spark):
         for meter in (1, 2, 3)
         for place, row in enumerate(sorted((r for r in rows if r[1] == meter), key=lambda r: (-r[2], r[0]))[:7], 1)
     ]
-    assert_same_rows(first_per_meter(readings, [F.desc("score")], 7, rank="place"), expected)
+    assert_same_rows(first_per_meter(readings, F.desc("score"), 7, rank="place", source=readings), expected)
 
 
 @pytest.fixture

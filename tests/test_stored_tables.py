@@ -97,7 +97,8 @@ def test_corrections_merge_in_any_order_and_any_number_of_times(spark, odd_fleet
 
 def test_restating_replaces_only_the_touched_days(spark, out):
     table = corrections.daily_report_table(spark, out)
-    corrections.build_daily_report(table, frame(spark, [reading(voltage="1e300"), reading(NEXT_MONTH, voltage=220)]))
+    at_first = frame(spark, [reading(voltage="1e300"), reading(NEXT_MONTH, voltage=220)])
+    corrections.restate_daily_report(table, at_first, frame(spark, [], "reading_corrections"))
     since = [reading(voltage="1e300"), reading(START + timedelta(minutes=1), voltage=231), reading(NEXT_MONTH)]
 
     corrections.restate_daily_report(
