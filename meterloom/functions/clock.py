@@ -29,6 +29,11 @@ def floor_to_hours(moment: Column, span: int = 1) -> Column:
     return F.window(moment, f"{span} hours").start
 
 
+def next_refresh(moment: Column) -> Column:
+    """The first two-hourly refresh strictly after ``moment``, which must not be null."""
+    return F.window(moment, f"{REFRESH_HOURS} hours").end
+
+
 def second_of_hour(moment: Column) -> Column:
     """Whole seconds since the last full hour."""
     return F.minute(moment) * 60 + F.second(moment)

@@ -6,9 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-# Nearly all values are a few digits and a point, about which the cast alone is strict.
-# One range, which also spans the slash that the cast rejects, matches twice as fast as a union of two.
-_PLAIN_DIGITS = r"^[.-9]+\z"
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _TIME = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -19,8 +16,15 @@ def is_finite(value: Column) -> Column:
 
 
 def _decimal_value(text: Column) -> Column:
-    """A bare cast would also let ``NaN``, ``1.5f``, tabs and hexadecimal floats through."""
-    return F.when(text.rlike(_PLAIN_DIGITS) | text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
+    """A bare cast would also let ``NaN``, ``1.5f``, tabs and hexadecimal floats through.
+
+    Nearly all values are digits and a point, and skip the pattern, which costs more than the cast: no other text
+    that starts with a digit is still a number once an exponent is appended. A cast that fails is slow, so the
+    usual other spellings are not even tried that way.
+    """
+    seems_plain = (text >= "0") & (text < ":") & ~text.contains(",") & ~text.contains(" ") & ~text.contains("e")
+    plain = F.when(seems_plain, F.concat(text, F.lit("e0"))).try_cast("double")
+    return F.coalesce(plain, F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double"))
 
 
 def to_number(text: Column) -> Column:

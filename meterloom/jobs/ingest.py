@@ -34,16 +34,21 @@ def load_lines(lines: DataFrame, files: DataFrame, output_dir: str) -> DataFrame
     that was cut off, or a load that was stopped halfway, is completed by the next one.
     """
     spark, path = lines.sparkSession, f"{output_dir}/lines"
-    pending, held_before = lines.where(is_data_line()), 0
-    if Files(spark).exists(path):
-        loaded = spark.read.schema("file_id bigint, line_no bigint").parquet(path)
-        pending, held_before = pending.join(loaded, ["file_id", "line_no"], "left_anti"), loaded.count()
+    first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
+
+    def loaded() -> DataFrame:
+        """Bounding the ids lets the scan skip the rest of the history."""
+        keys = spark.read.schema("file_id bigint, line_no bigint").parquet(path)
+        return keys.where(F.col("file_id").between(first, last))
+
+    pending, held_before, is_first_load = lines.where(is_data_line()), 0, not Files(spark).exists(path)
+    if not is_first_load:
+        pending, held_before = pending.join(loaded(), ["file_id", "line_no"], "left_anti"), loaded().count()
     expected = pending.count()
     outcomes = with_outcome(classify_lines(pending, files))
-    if expected or not held_before:
+    if expected or is_first_load:
         outcomes.write.mode("append").partitionBy("outcome").parquet(path)
-    stored = spark.read.schema(outcomes.schema).parquet(path)
-    if (added := stored.count() - held_before) != expected:
+    if (added := loaded().count() - held_before) != expected:
         raise RuntimeError(f"{expected} data lines were due, but {added} were accepted or quarantined in {path}.")
     log.info("Loaded %d new lines into %s.", added, path)
-    return stored
+    return spark.read.schema(outcomes.schema).parquet(path)

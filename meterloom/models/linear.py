@@ -24,6 +24,9 @@ MODEL_COLUMNS = (*FEATURES, VOLTAGE)
 TERM_NAMES = ("intercept", "coef_active", "coef_reactive", "coef_intensity")
 TERMS_SCHEMA = ", ".join(f"{name} double" for name in TERM_NAMES)
 
+# A model is not fitted to a home or a period with fewer readings than this.
+MIN_TRAIN_ROWS = 100
+
 LASSO_PENALTIES = (0.001, 0.01, 0.1, 1.0)
 HUBER_LIMIT = 1.35
 _MAX_HUBER_PASSES = 200
@@ -85,6 +88,15 @@ def rmse_from_moments(model: VoltageModel, moments: Moments) -> float:
     return math.sqrt(max(weights @ moments.covariance @ weights, 0) + bias * bias)
 
 
+def rmse_column(terms: Column, moments: Column) -> Column:
+    """``rmse_from_moments`` for a column of terms (intercept first) and a column of moments."""
+    weights = [*(terms[place] for place in range(1, len(TERM_NAMES))), F.lit(-1.0)]
+    bias = terms[0] + sum(weight * moments["means"][place] for place, weight in enumerate(weights))
+    pairs = enumerate(combinations_with_replacement(range(len(weights)), 2))
+    variance = sum((1 if a == b else 2) * weights[a] * weights[b] * moments["triangle"][at] for at, (a, b) in pairs)
+    return F.sqrt(F.greatest(variance, F.lit(0.0)) + bias * bias)
+
+
 def lasso(moments: Moments, penalty: float) -> tuple[VoltageModel, float]:
     """The lasso model and its objective: half the MSE plus ``penalty`` times the standardised coefficients.
 

@@ -14,14 +14,13 @@ from pyspark.sql.types import StructType
 from meterloom.functions.draws import SEED
 from meterloom.models.binning import BIN_COLUMNS, with_own_bins
 from meterloom.models.cell_trees import Cells, grow_boosted, grow_forest
-from meterloom.models.linear import MODEL_COLUMNS, solved
+from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, solved
 from meterloom.models.model import BINS, MODEL_KINDS, PARAMETER_SCHEMA, VoltageModel
 from meterloom.models.scoring import prediction_name
 from meterloom.operators.lookup import lookup
 from meterloom.operators.moments import moments
 from meterloom.schema import FEATURES, VOLTAGE
 
-MIN_TRAIN_ROWS = 100
 MIN_TEST_ROWS = 10
 
 METER_MODELS_SCHEMA = f"meter_id bigint, model_kind string, test_rmse double, {PARAMETER_SCHEMA}"

@@ -52,8 +52,12 @@ def typed_readings(readings: DataFrame) -> DataFrame:
 
 
 def preview(readings: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first readings by id with typed measures, each beside the table's row count."""
-    first = readings.orderBy("reading_id").limit(rows)
+    """The first readings by id with typed measures, each beside the table's row count.
+
+    Only the ids are scanned in full. The other columns are read just where the files' statistics allow those ids.
+    """
+    first_ids = readings.select("reading_id").orderBy("reading_id").take(rows)
+    first = readings.where(F.col("reading_id").isin([reading_id for (reading_id,) in first_ids]))
     typed = parse(first, "reading_id", "reading_date", "reading_time", optional=MEASURES)
     return typed.withColumn("total_rows", readings.select(F.count("*")).scalar())
 

@@ -7,10 +7,11 @@ many short ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.parsing import is_number, to_day, to_moment
+from meterloom.functions.parsing import is_number, to_day, to_moment, to_number
 from meterloom.operators.cleaning import parse
 from meterloom.operators.lookup import lookup
 from meterloom.schema import HEADER, MEASURES, MISSING_MARKER, SEPARATOR, SOURCE_FIELDS
+from meterloom.session import materialize
 from meterloom.sources.exports import is_data_line, split_data_lines
 
 TYPED_COLUMNS = ("reading_ts", *MEASURES)
@@ -48,6 +49,23 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files whose data lines are those of an ``original_file_id``, the smallest id with that content.
+
+    Files are compared by a 128-bit fingerprint, which adds up line by line without bringing a file together.
+    """
+    content = ["data_lines", "hash_1", "hash_2"]
+    hashes = (F.bit_xor(F.xxhash64(F.lit(name), "line_no", "line_text")).alias(name) for name in content[1:])
+    files = materialize(lines.where(is_data_line()).groupBy("file_id").agg(F.count("*").alias("data_lines"), *hashes))
+    originals = files.groupBy(*content).agg(F.min("file_id").alias("original_file_id"), F.count("*").alias("files"))
+    repeated = originals.where(F.col("files") > 1)
+    return (
+        lookup(files, repeated, content, spread_by="file_id", how="inner", key_rows="files")
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "original_file_id", "data_lines")
+    )
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Each file's column names, from its header, and the narrowest type that fits the values below them."""
     text, is_header = F.col("text"), F.col("line_no") == 1
@@ -108,7 +126,7 @@ def export_fields(readings: DataFrame) -> DataFrame:
 
     def spelled(measure: str) -> Column:
         missing = "" if measure == SOURCE_FIELDS[-1] else MISSING_MARKER
-        return F.when(is_number(F.col(measure)), F.trim(measure)).otherwise(missing).alias(measure)
+        return F.when(to_number(F.col(measure)).isNull(), missing).otherwise(F.trim(measure)).alias(measure)
 
     without_leading_zeros = F.regexp_replace("reading_date", r"\b0(?=[0-9]/)", "")
     return readings.where(to_moment(F.col("reading_date"), F.col("reading_time")).isNotNull()).select(

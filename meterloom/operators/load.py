@@ -71,6 +71,40 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
     )
 
 
+def fleet_daily_peaks(readings: DataFrame) -> DataFrame:
+    """Per day, the quarter of an hour in which all homes together drew most; the earliest on a tie.
+
+    A home counts with its mean load in that quarter, however often it logs. ``coincidence`` is the joint peak
+    over the sum of the homes' own peaks: 1 if they all peak together.
+    """
+    quarters = (
+        parse(readings, "meter_id", required=["reading_ts", ACTIVE_POWER])
+        .groupBy("meter_id", F.window("reading_ts", "15 minutes").start.alias("start"))
+        .agg(F.avg(ACTIVE_POWER).alias("load"))
+        .withColumn("reading_day", F.col("start").cast("date"))
+    )
+    is_quarter = F.isnotnull("start")
+    ranking = F.struct((-F.col("joint_load")).alias("negated_load"), "start", "meters")
+    per_quarter_and_per_home = [["reading_day", "start"], ["reading_day", "meter_id"]]
+    days = (
+        quarters.groupingSets(per_quarter_and_per_home, "reading_day", "start", "meter_id")
+        .agg(F.sum("load").alias("joint_load"), F.count("*").alias("meters"), F.max("load").alias("own_peak"))
+        .groupBy("reading_day")
+        .agg(
+            F.min(F.when(is_quarter, ranking)).alias("peak"),
+            F.sum(F.when(~is_quarter, F.col("own_peak"))).alias("own_peaks"),
+        )
+    )
+    peak_power = -F.col("peak.negated_load")
+    return days.select(
+        "reading_day",
+        F.col("peak.start").alias("peak_start"),
+        peak_power.alias("peak_power"),
+        F.col("peak.meters").alias("meter_count"),
+        F.when(F.col("own_peaks") > 0, peak_power / F.col("own_peaks")).alias("coincidence"),
+    )
+
+
 def hourly_profiles(powers: DataFrame) -> DataFrame:
     """Per meter, its ``mean_power`` and ``hourly_power``: 24 means, null for an hour without readings.
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import REFRESH_HOURS, floor_to_hours, hours, period_label
+from meterloom.functions.clock import next_refresh, period_label
 from meterloom.functions.parsing import to_number
 from meterloom.operators.cleaning import parse
 from meterloom.schema import ACTIVE_POWER, CIRCUITS, VOLTAGE
@@ -121,9 +121,8 @@ def calendar_rollup(readings: DataFrame) -> DataFrame:
 
 def circuit_means_by_refresh(readings: DataFrame) -> DataFrame:
     """The circuit report as each two-hourly run saw it, for the runs that saw something new."""
-    next_run = floor_to_hours(F.col("received_at"), REFRESH_HOURS) + hours(REFRESH_HOURS)
     runs = (
-        parse(readings, next_run.alias("run_at"), optional=CIRCUITS)
+        parse(readings, next_refresh(F.col("received_at")).alias("run_at"), optional=CIRCUITS)
         .groupBy("run_at")
         .agg(F.count("*").alias("new_readings"), *_totals(CIRCUITS))
     )

@@ -24,6 +24,11 @@ def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
+def repeated_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files that repeat another file's content, whose readings the jobs therefore count twice."""
+    return export_lines.repeated_files(read_table(spark, data_dir, "export_lines"))
+
+
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's column names and types, showing where markers turn numbers into text."""
     return export_lines.infer_schemas(read_table(spark, data_dir, "export_lines"))

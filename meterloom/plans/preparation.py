@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.jobs.zero_fill import write_zero_filled
-from meterloom.operators import cleaning, load, sampling, timeline
+from meterloom.operators import cleaning, load, quality, sampling, timeline
 from meterloom.session import output_folder
 from meterloom.sources.tables import meter_readings, replace_table
 
@@ -24,6 +24,16 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.missing_value_profile(meter_readings(spark, data_dir))
 
 
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that parse but cannot be true: their measures contradict each other, or their clock is off."""
+    return quality.implausible_readings(meter_readings(spark, data_dir))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each meter's readings missed the refresh that should have included them, and by how much."""
+    return quality.delivery_delays(meter_readings(spark, data_dir))
+
+
 def fill_missing_with_zero(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the readings with zero for every missing measure, and show how far that moves each mean."""
     return write_zero_filled(meter_readings(spark, data_dir), output_folder(spark, output_dir))

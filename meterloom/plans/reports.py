@@ -54,6 +54,11 @@ def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.daily_peaks(meter_readings(spark, data_dir))
 
 
+def fleet_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's joint peak of all homes, and how far the homes' own peaks coincide with it."""
+    return load.fleet_daily_peaks(meter_readings(spark, data_dir))
+
+
 def unusual_load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose load is over three standard deviations from their home's usual load at that hour."""
     return load.unusual_loads(meter_readings(spark, data_dir))

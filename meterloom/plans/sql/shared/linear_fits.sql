@@ -1,8 +1,10 @@
--- Least squares of voltage on the features by Cramer's rule: on the training side, per meter, and per
--- month on all earlier months.
+-- Least squares of voltage on the features by Cramer's rule: on the training side of the fleet and of each
+-- meter, on all readings of each meter, and per month on all earlier months.
 WITH fit_rows AS (
     SELECT 'train' AS scope, x0, x1, x2, voltage AS y FROM complete WHERE NOT held_out
     UNION ALL BY NAME
+    SELECT 'own' AS scope, meter_id, x0, x1, x2, voltage AS y FROM complete WHERE NOT held_out
+    UNION ALL BY NAME
     SELECT 'meter' AS scope, meter_id, x0, x1, x2, voltage AS y FROM complete
     UNION ALL BY NAME
     SELECT 'month' AS scope, reading_month, x0, x1, x2, voltage AS y

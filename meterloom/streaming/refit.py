@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterloom.models.linear import MODEL_COLUMNS, TERM_NAMES, TERMS_SCHEMA, solved
-from meterloom.models.per_meter import MIN_TRAIN_ROWS
+from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, TERM_NAMES, TERMS_SCHEMA, solved
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.moments import moments
 from meterloom.sources.snapshots import SnapshotTable

@@ -84,6 +84,8 @@ def _export_lines(draw: random.Random) -> list[dict]:
             texts.append(draw.choice(damaged) if draw.random() < 0.12 else text)
         numbered = list(enumerate(texts, start=1))[header == "absent" :]
         lines += [{"file_id": file_id, "line_no": number, "line_text": text} for number, text in numbered]
+    for copy, kept_lines in ((21, 91), (22, 91), (23, 60)):
+        lines += [line | {"file_id": copy} for line in lines if line["file_id"] == 3 and line["line_no"] <= kept_lines]
     lines.append({"file_id": 20, "line_no": 1, "line_text": "whole;exponent;unused"})
     lines.append({"file_id": 20, "line_no": 2, "line_text": " -3 ;1E2;"})
     draw.shuffle(lines)

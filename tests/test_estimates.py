@@ -30,7 +30,8 @@ def test_random_split_is_fair_to_every_meter_and_repeatable(readings):
     assert split.count() == complete_readings(readings).count()
     assert_same_rows(sampling.random_split(readings.repartition(5)), split)
     with_meters = split.join(readings.select("reading_id", "meter_id"), "reading_id")
-    for _, size, trains in with_meters.rollup("meter_id").agg(F.count("*"), F.count_if(split.split_name == "train")).collect():
+    sizes = with_meters.rollup("meter_id").agg(F.count("*"), F.count_if(split.split_name == "train"))
+    for _, size, trains in sizes.collect():
         assert abs(trains - 0.8 * size) <= 2.5 * math.sqrt(size)
 
 

@@ -93,7 +93,8 @@ def test_only_better_models_are_promoted(spark, tmp_path, out):
     found = training.retrain_and_promote(spark, data_dir, out).collect()
 
     store = model_store(spark, out)
-    assert [(r.model_kind, r.saved_model_id, r.promoted) for r in found] == [("lr", 7, True), ("rf", 8, False), ("gbt", 9, True)]
+    outcomes = [(row.model_kind, row.saved_model_id, row.promoted) for row in found]
+    assert outcomes == [("lr", 7, True), ("rf", 8, False), ("gbt", 9, True)]
     assert [version.model_id for version in store.all_versions()] == [7, 8, 9, 10, 11]
     for row, model in zip(found, store.newest().values()):
         assert row.saved_rmse == pytest.approx(support.model_rmse(saved[row.model_kind], test))
@@ -137,7 +138,8 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(readings):
 def test_the_forecast_beats_repeating_the_last_hour_and_never_looks_ahead(spark, medium_fleet):
     found = training.next_hour_power_forecast(spark, medium_fleet).collect()
     assert len(found) > 1000
-    assert rms(r.forecast_power - r.actual_power for r in found) < 0.9 * rms(r.previous_power - r.actual_power for r in found)
+    repeating_error = rms(row.previous_power - row.actual_power for row in found)
+    assert rms(row.forecast_power - row.actual_power for row in found) < 0.9 * repeating_error
 
     turn = sorted(row.hour_start for row in found)[len(found) // 2]
     is_future = to_moment(F.col("reading_date"), F.col("reading_time")) >= moment_literal(turn)
