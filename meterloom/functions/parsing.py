@@ -1,4 +1,8 @@
-"""Strict, never-failing conversion of a meter's text fields. Whatever does not parse becomes null."""
+"""Strict, never-failing conversion of a meter's text fields. Whatever does not parse becomes null.
+
+The functions take column names. Nearly every plan uses several of them, so they are written as SQL, which reaches
+the JVM in one call instead of one per operator.
+"""
 
 import math
 
@@ -12,53 +16,56 @@ _TIME = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 def is_finite(value: Column) -> Column:
     """False for both infinities and for NaN, which Spark orders above infinity."""
-    return (value > -math.inf) & (value < math.inf)
+    return F.abs(value) < math.inf
 
 
-def _decimal_value(text: Column) -> Column:
+def _decimal_value(text: str) -> str:
     """A bare cast would also let ``NaN``, ``1.5f``, tabs and hexadecimal floats through.
 
     Nearly all values are digits and a point, and skip the pattern, which costs more than the cast: no other text
     that starts with a digit is still a number once an exponent is appended. A cast that fails is slow, so the
     usual other spellings are not even tried that way.
     """
-    seems_plain = (text >= "0") & (text < ":") & ~text.contains(",") & ~text.contains(" ") & ~text.contains("e")
-    plain = F.when(seems_plain, F.concat(text, F.lit("e0"))).try_cast("double")
-    return F.coalesce(plain, F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double"))
+    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
+    spelled_otherwise = " OR ".join(f"contains({text}, '{sign}')" for sign in ", e")
+    plain = f"CASE WHEN {starts_with_digit} AND NOT ({spelled_otherwise}) THEN {text} || 'e0' END"
+    matched = f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN {text} END"
+    return f"coalesce(try_cast({plain} AS double), try_cast({matched} AS double))"
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """A finite decimal number, outer spaces allowed, as a double.
 
-    Projections and aggregates compute the repeated value once, in a small method that the JVM soon compiles.
-    Filters do not, so they should use ``is_number``.
+    Projections and aggregates compute the repeated value once, in a small method of its own, which keeps wide
+    rows within the size that the JVM compiles. Filters and the branches of a CASE compute it three times, so
+    filter with ``is_number``, and choose between texts rather than between their numbers.
     """
     value = _decimal_value(text)
-    return F.when(is_finite(value), value)
+    return F.expr(f"CASE WHEN {value} > double('-inf') AND {value} < double('inf') THEN {value} END")
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> Column:
     """Whether ``to_number`` finds a number; never null."""
-    return (F.abs(_decimal_value(text)) < math.inf).eqNullSafe(True)
+    return F.expr(f"(abs({_decimal_value(text)}) < double('inf')) IS TRUE")
 
 
-def _iso_date(text: Column) -> Column:
-    day = F.substring_index(text, "/", 1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    return F.concat_ws("-", F.substring(text, -4, 4), month, day)
+def _iso_date(date_text: str) -> str:
+    day = f"substring_index({date_text}, '/', 1)"
+    month = f"substring_index(substring_index({date_text}, '/', 2), '/', -1)"
+    return f"concat_ws('-', substring({date_text}, -4), {month}, {day})"
 
 
-def to_day(date_text: Column) -> Column:
+def to_day(date_text: str = "reading_date") -> Column:
     """A real calendar day written as ``d/M/yyyy``, with or without leading zeros."""
-    return F.when(date_text.rlike(_DATE), _iso_date(date_text).try_cast("date"))
+    return F.expr(f"CASE WHEN {date_text} RLIKE r'{_DATE}' THEN try_cast({_iso_date(date_text)} AS date) END")
 
 
-def to_hour(time_text: Column) -> Column:
+def to_hour(time_text: str = "reading_time") -> Column:
     """The hour, 0 to 23, of a valid ``HH:mm:ss`` time."""
-    return F.when(time_text.rlike(_TIME), F.substring(time_text, 1, 2).try_cast("int"))
+    return F.expr(f"CASE WHEN {time_text} RLIKE r'{_TIME}' THEN try_cast(substring({time_text}, 1, 2) AS int) END")
 
 
-def to_moment(date_text: Column, time_text: Column) -> Column:
+def to_moment(date_text: str = "reading_date", time_text: str = "reading_time") -> Column:
     """A valid date plus a valid time, as a timestamp without time zone."""
-    moment = F.concat_ws(" ", _iso_date(date_text), time_text).try_cast("timestamp_ntz")
-    return F.when(date_text.rlike(_DATE) & time_text.rlike(_TIME), moment)
+    moment = f"try_cast({_iso_date(date_text)} || ' ' || {time_text} AS timestamp_ntz)"
+    return F.expr(f"CASE WHEN {date_text} RLIKE r'{_DATE}' AND {time_text} RLIKE r'{_TIME}' THEN {moment} END")

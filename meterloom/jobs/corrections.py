@@ -58,7 +58,7 @@ def restate_daily_report(table: SnapshotTable, readings: DataFrame, corrections:
     if not is_first_run:
         # Four-digit years have fewer than four million days, which bounds this table.
         touched = F.broadcast(corrected.select(F.col("reading_ts").cast("date").alias("day")).distinct())
-        readings = readings.join(touched, to_day(F.col("reading_date")) == F.col("day"), "left_semi")
+        readings = readings.join(touched, to_day() == F.col("day"), "left_semi")
     delivered = versions.delivered_versions(readings, [VOLTAGE])
     days = materialize(versions.daily_voltage_before_and_after(delivered.unionByName(corrected)))
     if is_first_run:

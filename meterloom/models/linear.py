@@ -148,9 +148,9 @@ def robust_fit(complete: DataFrame) -> DataFrame:
             return small_table(complete.sparkSession, [(0, *terms(None), None, None)], schema)
         start = least_squares(plain)
         fit = _HuberFit(start, max(rmse_from_moments(start, plain), _SMALLEST_SCALE))
-        tried = []
+        aggregates, tried = _huber_aggregates(plain.means), []
         for _ in range(_MAX_HUBER_PASSES):
-            objective, better = _huber_pass(readings, fit, centre=plain.means)
+            objective, better = _huber_pass(readings, fit, aggregates, centre=plain.means)
             settled = bool(tried) and math.isclose(objective, tried[-1][0], rel_tol=1e-6)
             tried.append((objective, fit))
             if settled and math.isclose(better.scale, fit.scale, rel_tol=1e-3):
@@ -162,25 +162,32 @@ def robust_fit(complete: DataFrame) -> DataFrame:
     return small_table(complete.sparkSession, [(plain.count, *terms(fit.model), fit.scale, objective)], schema)
 
 
-def _huber_pass(readings: DataFrame, fit: _HuberFit, centre: np.ndarray) -> tuple[float, _HuberFit]:
-    """The objective at ``fit``, and the next fit to try."""
-    prediction = fit.model.intercept + sum(c * F.col(name) for c, name in zip(fit.model.coefficients, FEATURES))
+def _huber_aggregates(centre: np.ndarray) -> list[Column]:
+    """The loss and the weighted sums of readings whose error is ``z`` times the scale."""
     z, weight = F.col("z"), F.col("weight")
     near = z <= HUBER_LIMIT
     # Sums of products are taken around the means, or subtracting them afterwards would cancel all digits.
     centred = [F.col(name) - mean for name, mean in zip(MODEL_COLUMNS, centre.tolist())]
+    return [
+        F.count("*").alias("rows"),
+        F.avg(F.when(near, z * z).otherwise(2 * HUBER_LIMIT * z - HUBER_LIMIT**2)).alias("loss"),
+        F.avg(F.when(near, z * z).otherwise(0.0)).alias("near_loss"),
+        F.avg(F.when(near, 0.0).otherwise(1.0)).alias("far_share"),
+        F.sum(weight).alias("weight"),
+        F.array(*(F.sum(weight * a) for a in centred)).alias("singles"),
+        F.array(*(F.sum(weight * a * b) for a, b in combinations_with_replacement(centred, 2))).alias("pairs"),
+    ]
+
+
+def _huber_pass(
+    readings: DataFrame, fit: _HuberFit, aggregates: list[Column], centre: np.ndarray
+) -> tuple[float, _HuberFit]:
+    """The objective at ``fit``, and the next fit to try."""
+    prediction = fit.model.intercept + sum(c * F.col(name) for c, name in zip(fit.model.coefficients, FEATURES))
     sums = (
         readings.withColumn("z", F.abs(prediction - F.col(VOLTAGE)) / fit.scale)
-        .withColumn("weight", HUBER_LIMIT / F.greatest(z, F.lit(HUBER_LIMIT)))
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg(F.when(near, z * z).otherwise(2 * HUBER_LIMIT * z - HUBER_LIMIT**2)).alias("loss"),
-            F.avg(F.when(near, z * z).otherwise(0.0)).alias("near_loss"),
-            F.avg(F.when(near, 0.0).otherwise(1.0)).alias("far_share"),
-            F.sum(weight).alias("weight"),
-            F.array(*(F.sum(weight * a) for a in centred)).alias("singles"),
-            F.array(*(F.sum(weight * a * b) for a, b in combinations_with_replacement(centred, 2))).alias("pairs"),
-        )
+        .withColumn("weight", HUBER_LIMIT / F.greatest("z", F.lit(HUBER_LIMIT)))
+        .agg(*aggregates)
         .first()
     )
     shift = np.array(sums.singles) / sums.weight

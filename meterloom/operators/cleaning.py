@@ -10,18 +10,11 @@ from meterloom.schema import FEATURES, MEASURES, MISSING_MARKER, VOLTAGE
 
 PREVIEW_ROWS = 20
 
+_FROM_CLOCK = {"reading_day": to_day, "reading_ts": to_moment, "hour_of_day": to_hour}
+
 
 def _typed(name: str) -> Column:
-    match name:
-        case "reading_day":
-            value = to_day(F.col("reading_date"))
-        case "reading_ts":
-            value = to_moment(F.col("reading_date"), F.col("reading_time"))
-        case "hour_of_day":
-            value = to_hour(F.col("reading_time"))
-        case _:
-            value = to_number(F.col(name))
-    return value.alias(name)
+    return (_FROM_CLOCK[name]() if name in _FROM_CLOCK else to_number(name)).alias(name)
 
 
 def parse(
@@ -32,13 +25,14 @@ def parse(
     ``required`` and ``optional`` name measures, ``reading_day``, ``reading_ts`` or ``hour_of_day``.
     A value that does not parse is null, and a reading with a null among the required ones is dropped.
     """
-    typed = readings.select(*keep, *map(_typed, [*required, *optional]))
     if not required:
-        return typed
-    # Catalyst would copy the parsing into the filter and do it all twice, but it pushes nothing through a generator.
-    others = [name for name in typed.columns if name not in required]
-    parsed_once = typed.select(*others, F.inline(F.array(F.struct(*required))))
-    return parsed_once.dropna(subset=list(required)).select(*typed.columns)
+        return readings.select(*keep, *map(_typed, optional))
+    # Catalyst would copy the parsing into the filter and do it all again, but it pushes nothing through a generator.
+    return (
+        readings.withColumn("_required", F.struct(*map(_typed, required)))
+        .select(*keep, F.inline(F.array("_required")), *map(_typed, optional))
+        .dropna(subset=list(required))
+    )
 
 
 def complete_readings(readings: DataFrame, *keep: str | Column, required: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +76,7 @@ def missing_value_profile(readings: DataFrame) -> DataFrame:
     values = readings.select(
         "meter_id",
         *(F.trim(measure).alias(measure) for measure in MEASURES),
-        *(to_number(F.col(measure)).alias(f"{measure}_number") for measure in MEASURES),
+        *(to_number(measure).alias(f"{measure}_number") for measure in MEASURES),
     )
     per_meter = values.groupBy("meter_id").agg(F.array(*map(profile, MEASURES)).alias("profiles"))
     return per_meter.select("meter_id", F.inline("profiles"))

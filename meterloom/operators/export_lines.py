@@ -78,7 +78,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
     counts = columns.agg(
         F.count_if(is_value).alias("value_count"),
-        F.count_if(is_value & ~is_number(text)).alias("text_count"),
+        F.count_if(is_value & ~is_number("text")).alias("text_count"),
         F.bool_or(is_value & (text.contains(".") | text.contains("e") | text.contains("E"))).alias("fractional"),
     )
     # Names are joined in afterwards: a string among the aggregates would force a sort of all fields.
@@ -110,12 +110,12 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
     reason = (
         F.when(unannounced, "unannounced_file")
         .when(F.col("field_count") != len(SOURCE_FIELDS), "field_count")
-        .when(F.isnull("reading_ts") & to_day(F.col("reading_date")).isNull(), "bad_date")
+        .when(F.isnull("reading_ts") & to_day().isNull(), "bad_date")
         .when(F.isnull("reading_ts"), "bad_time")
     )
-    typed = parse(split_data_lines(lines), *lines.columns, "field_count", "reading_date", optional=TYPED_COLUMNS)
-    if_accepted = (F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in TYPED_COLUMNS)
-    return typed.withColumn("reject_reason", reason).select(*lines.columns, "reject_reason", *if_accepted)
+    judged = split_data_lines(lines).withColumn("reading_ts", to_moment()).withColumn("reject_reason", reason)
+    accepted = judged.withColumns({name: F.when(F.isnull("reject_reason"), F.col(name)) for name in TYPED_COLUMNS})
+    return parse(accepted, *lines.columns, "reject_reason", "reading_ts", optional=MEASURES)
 
 
 def export_fields(readings: DataFrame) -> DataFrame:
@@ -126,9 +126,9 @@ def export_fields(readings: DataFrame) -> DataFrame:
 
     def spelled(measure: str) -> Column:
         missing = "" if measure == SOURCE_FIELDS[-1] else MISSING_MARKER
-        return F.when(to_number(F.col(measure)).isNull(), missing).otherwise(F.trim(measure)).alias(measure)
+        return F.when(to_number(measure).isNull(), missing).otherwise(F.trim(measure)).alias(measure)
 
     without_leading_zeros = F.regexp_replace("reading_date", r"\b0(?=[0-9]/)", "")
-    return readings.where(to_moment(F.col("reading_date"), F.col("reading_time")).isNotNull()).select(
+    return readings.where(to_moment().isNotNull()).select(
         "reading_id", without_leading_zeros.alias("reading_date"), "reading_time", *map(spelled, MEASURES)
     )

@@ -126,7 +126,7 @@ def fill_from_hourly_profile(readings: DataFrame) -> DataFrame:
     """
     power, ids = F.col(ACTIVE_POWER), ["reading_id", "meter_id"]
     profiles = hourly_profiles(parse(readings, "meter_id", required=[ACTIVE_POWER], optional=["hour_of_day"]))
-    holes = parse(readings.where(~is_number(power)), *ids, optional=["hour_of_day"])
+    holes = parse(readings.where(~is_number(ACTIVE_POWER)), *ids, optional=["hour_of_day"])
     hour_mean, meter_mean = F.get("hourly_power", "hour_of_day"), F.col("mean_power")
     source = F.when(hour_mean.isNotNull(), "meter_hour").when(meter_mean.isNotNull(), "meter").otherwise("none")
     filled = lookup(holes, profiles, ["meter_id"], spread_by="reading_id", row_bytes=256).select(

@@ -41,7 +41,7 @@ def single_report(readings: DataFrame, report: str) -> DataFrame:
     """One standing report, reading only the columns that it needs."""
     means = [mean for mean in _MEANS if mean.report == report]
     keys = [means[0].per] if means[0].per else []
-    return readings.groupBy(*keys).agg(*(F.avg(to_number(F.col(m.measure))).alias(m.metric) for m in means))
+    return readings.groupBy(*keys).agg(*(F.avg(to_number(m.measure)).alias(m.metric) for m in means))
 
 
 def stacked_reports(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

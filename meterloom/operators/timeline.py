@@ -146,7 +146,7 @@ def interpolate_voltage(readings: DataFrame, max_outage_seconds: int = SECONDS_P
         after["ts"].alias("after_ts"),
         F.coalesce("anchor.volts", F.when(outage <= max_outage_seconds, on_the_line)).alias("estimated_voltage"),
     )
-    without_voltage = readings.where(~is_number(F.col(VOLTAGE)))
+    without_voltage = readings.where(~is_number(VOLTAGE))
     holes = parse(without_voltage, "reading_id", "meter_id", required=["reading_ts"])
     estimated = lookup(holes, estimates, _MOMENT, spread_by="reading_id", key_rows="holes", row_bytes=128)
     return estimated.select("reading_id", *_MOMENT, "before_ts", "after_ts", "estimated_voltage")

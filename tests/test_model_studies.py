@@ -142,7 +142,7 @@ def test_the_forecast_beats_repeating_the_last_hour_and_never_looks_ahead(spark,
     assert rms(row.forecast_power - row.actual_power for row in found) < 0.9 * repeating_error
 
     turn = sorted(row.hour_start for row in found)[len(found) // 2]
-    is_future = to_moment(F.col("reading_date"), F.col("reading_time")) >= moment_literal(turn)
+    is_future = to_moment() >= moment_literal(turn)
     other_future = F.when(is_future, F.translate(ACTIVE_POWER, "0123", "7654")).otherwise(F.col(ACTIVE_POWER))
     changed = meter_readings(spark, medium_fleet).withColumn(ACTIVE_POWER, other_future)
     again = forecast.forecast_next_hour(changed, training.FORECAST_START).collect()
