@@ -1,24 +1,19 @@
-"""Linear voltage models, solved from moments: least squares, the lasso and Huber's robust fit.
+"""Linear voltage models, solved from moments: least squares and the lasso.
 
 In all moments here the inputs come first and the voltage last.
 """
 
-import logging
 import math
-from itertools import combinations_with_replacement, product
-from typing import NamedTuple
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.models.model import VoltageModel
-from meterloom.operators.moments import Moments, moments_of, spreads, symmetric
+from meterloom.operators.moments import SPREAD_NOISE, Moments, covariance_in, moments_of
 from meterloom.schema import FEATURES, VOLTAGE
-from meterloom.session import cached, small_table
-
-log = logging.getLogger(__name__)
+from meterloom.session import small_table
 
 MODEL_COLUMNS = (*FEATURES, VOLTAGE)
 TERM_NAMES = ("intercept", "coef_active", "coef_reactive", "coef_intensity")
@@ -28,52 +23,61 @@ TERMS_SCHEMA = ", ".join(f"{name} double" for name in TERM_NAMES)
 MIN_TRAIN_ROWS = 100
 
 LASSO_PENALTIES = (0.001, 0.01, 0.1, 1.0)
-HUBER_LIMIT = 1.35
-_MAX_HUBER_PASSES = 200
-_SMALLEST_SCALE = 1e-10
 
 # A direction in which the standardised inputs vary less than this is rounding noise, not information.
 _REDUNDANT = 1e-12
 
 
-def solve(means: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least squares for one set of moments or a stack of them: intercept and coefficients, and uniqueness.
+def solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The smallest solution of a symmetric system over standardised inputs, some of which may be redundant."""
+    return np.linalg.pinv(np.nan_to_num(matrix), rtol=_REDUNDANT, hermitian=True) @ vector
+
+
+def _standardised(moments: Moments, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The covariances of the inputs, each times its ``scale``, with each other and with the voltage."""
+    covariance = np.nan_to_num(moments.covariance, posinf=0, neginf=0)
+    return covariance[:-1, :-1] * np.outer(scale, scale), covariance[:-1, -1] * scale
 
-    Where inputs are constant or repeat each other, this is the best fit with the smallest standardised
-    coefficients.
-    """
-    finite = np.isfinite(covariance).all(axis=(-2, -1), keepdims=True)
-    covariance = np.where(finite, covariance, 0.0)
-    spread = spreads(means, covariance)[..., :-1]
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    correlation = covariance[..., :-1, :-1] * scale[..., :, None] * scale[..., None, :]
-    inverse = np.linalg.pinv(correlation, rtol=_REDUNDANT, hermitian=True)
-    coefficients = scale * np.einsum("...ij,...j->...i", inverse, scale * covariance[..., :-1, -1])
-    intercept = means[..., -1:] - (coefficients * means[..., :-1]).sum(axis=-1, keepdims=True)
-    unique = np.linalg.matrix_rank(correlation, rtol=_REDUNDANT, hermitian=True) == spread.shape[-1]
-    return np.concatenate([intercept, coefficients], axis=-1), unique
+
+def _through_the_means(moments: Moments, coefficients: np.ndarray) -> VoltageModel:
+    return VoltageModel(float(moments.means[-1] - coefficients @ moments.means[:-1]), tuple(coefficients.tolist()))
 
 
 def least_squares(moments: Moments) -> VoltageModel | None:
-    """The least-squares model with intercept; None without rows."""
+    """The least-squares model with intercept; None without rows.
+
+    Where inputs are constant or repeat each other, it is the best fit with the smallest standardised coefficients.
+    """
     if not moments.count:
         return None
-    intercept, *coefficients = solve(moments.means, moments.covariance)[0].tolist()
-    return VoltageModel(intercept, tuple(coefficients))
-
+    scale = moments.inverse_spreads()[:-1]
+    return _through_the_means(moments, scale * solve(*_standardised(moments, scale)))
 
-def solved(moments: Column) -> Column:
-    """Least squares for a column of moments: a struct of ``terms`` (intercept first) and ``is_unique``."""
-    width = len(MODEL_COLUMNS)
 
-    @F.arrow_udf("terms array<double>, is_unique boolean")
-    def solve_moments(means: pa.Array, triangles: pa.Array) -> pa.Array:
-        means, triangles = (a.flatten().to_numpy(zero_copy_only=False).reshape(len(a), -1) for a in (means, triangles))
-        terms, unique = solve(means, symmetric(triangles, width))
-        lists = pa.ListArray.from_arrays(np.arange(0, terms.size + 1, width, dtype=np.int32), terms.ravel())
-        return pa.StructArray.from_arrays([lists, pa.array(unique)], ["terms", "is_unique"])
+def with_least_squares(groups: DataFrame) -> DataFrame:
+    """Solve every row's ``moments``, adding its ``terms`` (intercept first) and whether the fit ``is_unique``.
 
-    return solve_moments(moments["means"], moments["triangle"])
+    Each step of a Gauss-Jordan elimination is one projection. A feature that is constant, or follows from the
+    earlier ones, gets the coefficient 0.
+    """
+    width, moments = len(MODEL_COLUMNS), F.col("moments")
+    inputs, means = range(width - 1), [moments["means"][place] for place in range(width)]
+    names = {(row, column): f"_entry_{row}_{column}" for row in inputs for column in range(width)}
+    entry = {place: F.col(name) for place, name in names.items()}
+    start = {name: covariance_in(moments, *place, width) for place, name in names.items()}
+    system = groups.withColumns({**start, "is_unique": F.lit(True)})
+    for step in inputs:
+        noise = F.greatest(_REDUNDANT * start[names[step, step]], (SPREAD_NOISE * means[step]) ** 2)
+        informs = entry[step, step] > noise
+        changes = {"is_unique": F.col("is_unique") & informs}
+        for column in range(step + 1, width):
+            scaled = F.when(informs, entry[step, column] / entry[step, step]).otherwise(0.0)
+            for row in inputs:
+                changes[names[row, column]] = scaled if row == step else entry[row, column] - entry[row, step] * scaled
+        system = system.withColumns(changes)
+    coefficients = [entry[row, width - 1] for row in inputs]
+    intercept = means[-1] - sum(coefficient * mean for coefficient, mean in zip(coefficients, means))
+    return system.select(*groups.columns, F.array(intercept, *coefficients).alias("terms"), "is_unique")
 
 
 def terms(model: VoltageModel | None) -> tuple:
@@ -92,8 +96,8 @@ def rmse_column(terms: Column, moments: Column) -> Column:
     """``rmse_from_moments`` for a column of terms (intercept first) and a column of moments."""
     weights = [*(terms[place] for place in range(1, len(TERM_NAMES))), F.lit(-1.0)]
     bias = terms[0] + sum(weight * moments["means"][place] for place, weight in enumerate(weights))
-    pairs = enumerate(combinations_with_replacement(range(len(weights)), 2))
-    variance = sum((1 if a == b else 2) * weights[a] * weights[b] * moments["triangle"][at] for at, (a, b) in pairs)
+    pairs = product(enumerate(weights), repeat=2)
+    variance = sum(one * other * covariance_in(moments, a, b, len(weights)) for (a, one), (b, other) in pairs)
     return F.sqrt(F.greatest(variance, F.lit(0.0)) + bias * bias)
 
 
@@ -103,17 +107,14 @@ def lasso(moments: Moments, penalty: float) -> tuple[VoltageModel, float]:
     Once the signs of the coefficients are fixed, the optimum solves a linear system. Three features have
     27 sign patterns, so trying all is exact, however closely intensity follows power.
     """
-    spread = spreads(moments.means, moments.covariance)[:-1] * math.sqrt(moments.count / max(moments.count - 1, 1))
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    gram = moments.covariance[:-1, :-1] * np.outer(scale, scale)
-    pull = moments.covariance[:-1, -1] * scale
+    as_sample = math.sqrt(moments.count / max(moments.count - 1, 1))
+    spread, scale = moments.spreads()[:-1] * as_sample, moments.inverse_spreads()[:-1] / as_sample
+    gram, pull = _standardised(moments, scale)
 
     def candidate(signs: np.ndarray) -> tuple[VoltageModel, float]:
         active = signs != 0
-        inverse = np.linalg.pinv(gram * np.outer(active, active), rtol=_REDUNDANT, hermitian=True)
-        coefficients = np.where(active, scale * (inverse @ (pull - penalty * signs)), 0.0)
-        intercept = float(moments.means[-1] - coefficients @ moments.means[:-1])
-        model = VoltageModel(intercept, tuple(coefficients.tolist()))
+        coefficients = np.where(active, scale * solve(gram * np.outer(active, active), pull - penalty * signs), 0.0)
+        model = _through_the_means(moments, coefficients)
         return model, rmse_from_moments(model, moments) ** 2 / 2 + penalty * float(np.abs(coefficients) @ spread)
 
     patterns = product(*((0, 1, -1) if varies else (0,) for varies in spread > 0))
@@ -129,71 +130,3 @@ def lasso_path(complete: DataFrame, penalties: tuple[float, ...] = LASSO_PENALTI
         rows.append((step, penalty, moments.count, *terms(model), objective))
     schema = f"step_no int, penalty double, reading_count bigint, {TERMS_SCHEMA}, objective double"
     return small_table(complete.sparkSession, rows, schema)
-
-
-class _HuberFit(NamedTuple):
-    model: VoltageModel
-    scale: float
-
-
-def robust_fit(complete: DataFrame) -> DataFrame:
-    """The linear model and error scale that together minimise Huber's loss, as a one-row table.
-
-    Starting from least squares, each pass weighs down the readings that lie far out and solves again.
-    """
-    schema = f"reading_count bigint, {TERMS_SCHEMA}, error_scale double, objective double"
-    with cached(complete.select(*MODEL_COLUMNS)) as readings:
-        plain = moments_of(readings, MODEL_COLUMNS)
-        if not plain.count:
-            return small_table(complete.sparkSession, [(0, *terms(None), None, None)], schema)
-        start = least_squares(plain)
-        fit = _HuberFit(start, max(rmse_from_moments(start, plain), _SMALLEST_SCALE))
-        aggregates, tried = _huber_aggregates(plain.means), []
-        for _ in range(_MAX_HUBER_PASSES):
-            objective, better = _huber_pass(readings, fit, aggregates, centre=plain.means)
-            settled = bool(tried) and math.isclose(objective, tried[-1][0], rel_tol=1e-6)
-            tried.append((objective, fit))
-            if settled and math.isclose(better.scale, fit.scale, rel_tol=1e-3):
-                break
-            fit = better
-        else:
-            log.warning("The robust fit has not settled after %d passes.", _MAX_HUBER_PASSES)
-    objective, fit = min(tried, key=lambda attempt: attempt[0])
-    return small_table(complete.sparkSession, [(plain.count, *terms(fit.model), fit.scale, objective)], schema)
-
-
-def _huber_aggregates(centre: np.ndarray) -> list[Column]:
-    """The loss and the weighted sums of readings whose error is ``z`` times the scale."""
-    z, weight = F.col("z"), F.col("weight")
-    near = z <= HUBER_LIMIT
-    # Sums of products are taken around the means, or subtracting them afterwards would cancel all digits.
-    centred = [F.col(name) - mean for name, mean in zip(MODEL_COLUMNS, centre.tolist())]
-    return [
-        F.count("*").alias("rows"),
-        F.avg(F.when(near, z * z).otherwise(2 * HUBER_LIMIT * z - HUBER_LIMIT**2)).alias("loss"),
-        F.avg(F.when(near, z * z).otherwise(0.0)).alias("near_loss"),
-        F.avg(F.when(near, 0.0).otherwise(1.0)).alias("far_share"),
-        F.sum(weight).alias("weight"),
-        F.array(*(F.sum(weight * a) for a in centred)).alias("singles"),
-        F.array(*(F.sum(weight * a * b) for a, b in combinations_with_replacement(centred, 2))).alias("pairs"),
-    ]
-
-
-def _huber_pass(
-    readings: DataFrame, fit: _HuberFit, aggregates: list[Column], centre: np.ndarray
-) -> tuple[float, _HuberFit]:
-    """The objective at ``fit``, and the next fit to try."""
-    prediction = fit.model.intercept + sum(c * F.col(name) for c, name in zip(fit.model.coefficients, FEATURES))
-    sums = (
-        readings.withColumn("z", F.abs(prediction - F.col(VOLTAGE)) / fit.scale)
-        .withColumn("weight", HUBER_LIMIT / F.greatest("z", F.lit(HUBER_LIMIT)))
-        .agg(*aggregates)
-        .first()
-    )
-    shift = np.array(sums.singles) / sums.weight
-    covariance = symmetric(np.array(sums.pairs), len(centre)) / sums.weight - np.outer(shift, shift)
-    # The best scale makes the mean of min(z, limit) squared equal 1; solve that for the present near set.
-    room = 1 - HUBER_LIMIT**2 * sums.far_share
-    growth = min(math.sqrt(sums.near_loss / room), 2.0) if room > 0 else 2.0
-    model = least_squares(Moments(sums.rows, centre + shift, covariance))
-    return fit.scale * (1 + sums.loss), _HuberFit(model, max(fit.scale * growth, _SMALLEST_SCALE))

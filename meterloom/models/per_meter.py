@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from meterloom.functions.draws import SEED
 from meterloom.models.binning import BIN_COLUMNS, with_own_bins
 from meterloom.models.cell_trees import Cells, grow_boosted, grow_forest
-from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, solved
+from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, with_least_squares
 from meterloom.models.model import BINS, MODEL_KINDS, PARAMETER_SCHEMA, VoltageModel
 from meterloom.models.scoring import prediction_name
 from meterloom.operators.lookup import lookup
@@ -35,12 +35,13 @@ def describe_meters(split: DataFrame) -> DataFrame:
     training_values = split.select("meter_id", held_out, *(F.when(~held_out, F.col(c)).alias(c) for c in MODEL_COLUMNS))
     shares = [step / BINS for step in range(1, BINS)]
     edges = (F.percentile_approx(f, shares, _EDGE_ACCURACY).alias(name) for f, name in zip(FEATURES, _EDGE_COLUMNS))
-    return (
-        training_values.groupBy("meter_id")
-        .agg(F.count_if(held_out).alias("test_rows"), moments(MODEL_COLUMNS).alias("moments"), *edges)
-        .withColumns({"train_rows": F.col("moments.rows"), "terms": solved(F.col("moments"))["terms"]})
-        .drop("moments")
+    meters = training_values.groupBy("meter_id").agg(
+        F.count_if(~held_out).alias("train_rows"),
+        F.count_if(held_out).alias("test_rows"),
+        moments(MODEL_COLUMNS).alias("moments"),
+        *edges,
     )
+    return with_least_squares(meters).drop("moments", "is_unique")
 
 
 def fit_meters(split: DataFrame, meters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.models.model import MODEL_KINDS, VoltageModel
@@ -53,9 +53,9 @@ class ModelStore:
 
     def newest_versions(self, kinds: Sequence[str] = MODEL_KINDS) -> dict[str, SavedModel]:
         """The newest version of each of ``kinds``; they need not come from one training run."""
-        newest_first = Window.partitionBy("model_kind").orderBy(F.desc("model_id"))
-        newest = self.table().withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
-        found = {version.kind: version for version in self._load(newest)}
+        table = self.table()
+        newest_ids = [model_id for _, model_id in table.groupBy("model_kind").max("model_id").collect()]
+        found = {version.kind: version for version in self._load(table.where(F.col("model_id").isin(newest_ids)))}
         if absent := [kind for kind in kinds if kind not in found]:
             raise MissingModelError(f"No saved model of kind {', '.join(absent)} in {self.path}; train first.")
         return {kind: found[kind] for kind in kinds}

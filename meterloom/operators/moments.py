@@ -13,8 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+MOMENTS_SCHEMA = "rows bigint, means array<double>, triangle array<double>"
+
 # Merging partial means leaves a constant column with a spread of a few units in the last place.
-_NOISE = 1e-13
+SPREAD_NOISE = 1e-13
 
 
 def moments(columns: Sequence[str]) -> Column:
@@ -30,18 +32,18 @@ def moments(columns: Sequence[str]) -> Column:
     )
 
 
-def symmetric(triangle: np.ndarray, width: int) -> np.ndarray:
-    """Unfold upper triangles, given along the last axis, into whole matrices."""
-    matrix = np.empty((*triangle.shape[:-1], width, width))
-    rows, columns = np.triu_indices(width)
-    matrix[..., rows, columns] = matrix[..., columns, rows] = triangle
-    return matrix
+def covariance_in(moments: Column, a: int, b: int, width: int) -> Column:
+    """The covariance of the columns numbered ``a`` and ``b`` in the moments of ``width`` columns."""
+    pairs = list(combinations_with_replacement(range(width), 2))
+    return moments["triangle"][pairs.index((min(a, b), max(a, b)))]
 
 
-def spreads(means: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-    """Population standard deviations, exactly 0 for a constant column."""
-    spread = np.sqrt(np.maximum(np.diagonal(covariance, axis1=-2, axis2=-1), 0))
-    return np.where(spread > _NOISE * np.abs(means), spread, 0.0)
+def symmetric(triangle: Sequence[float], width: int) -> np.ndarray:
+    """Unfold an upper triangle into the whole matrix."""
+    matrix = np.empty((width, width))
+    rows, columns = np.triu_indices(width)
+    matrix[rows, columns] = matrix[columns, rows] = triangle
+    return matrix
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class Moments:
     def from_row(cls, row: Row) -> Self:
         """From a value of the ``moments`` aggregate."""
         means = np.array(row.means, dtype=float)
-        return cls(row.rows, means, symmetric(np.array(row.triangle, dtype=float), len(means)))
+        return cls(row.rows, means, symmetric(row.triangle, len(means)))
 
     @classmethod
     def merge(cls, parts: Iterable[Self], width: int) -> Self:
@@ -70,9 +72,19 @@ class Moments:
                 count += part.count
         return cls(count, means, scatter / max(count, 1))
 
+    def spreads(self) -> np.ndarray:
+        """Population standard deviations; exactly 0 for a column that is constant or whose squares overflow."""
+        spread = np.sqrt(np.maximum(self.covariance.diagonal(), 0))
+        return np.where(np.isfinite(spread) & (spread > SPREAD_NOISE * np.abs(self.means)), spread, 0.0)
+
+    def inverse_spreads(self) -> np.ndarray:
+        """The factors that standardise the columns; 0 where the spread is."""
+        spread = self.spreads()
+        return np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+
     def correlation(self, a: int, b: int) -> float | None:
         """Pearson correlation of two columns; None if either is constant."""
-        spread = spreads(self.means, self.covariance)
+        spread = self.spreads()
         if not (spread[a] and spread[b]):
             return None
         return float(np.clip(self.covariance[a, b] / spread[a] / spread[b], -1, 1))

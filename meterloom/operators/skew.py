@@ -27,7 +27,8 @@ def hot_keys(sizes: DataFrame) -> DataFrame | None:
 
 def salted(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
     """Add ``salt``: 0 for an ordinary key, and for a hot one a draw by the row's ``spread_by`` column."""
-    return _with_salt(rows, hot, random_bucket(spread_by, F.col("salts")))
+    # The label keeps this draw independent of a sample or split that chose the rows by the same column.
+    return _with_salt(rows, hot, random_bucket(F.struct(F.lit("salt"), spread_by), F.col("salts")))
 
 
 def replicated(table: DataFrame, hot: DataFrame) -> DataFrame:

@@ -88,14 +88,11 @@ class SnapshotTable:
         if not base.folders:
             self._commit(self._gathered(changes), base, kept={}, batch=batch)
             return
-        with cached(changes):
-            sizes = {f"{_PART}={part}": size for part, size in changes.groupBy(self._partition).count().collect()}
+        with cached(self._with_part(changes)) as placed:
+            sizes = {f"{_PART}={part}": size for part, size in placed.groupBy(_PART).count().collect()}
             stored = self._read([folder for part, folder in base.folders.items() if part in sizes])
-            if fits_broadcast(sum(sizes.values()), _KEY_BYTES):
-                merged = self._merge_few(stored, changes, combine)
-            else:
-                merged = self._merge_many(stored, changes, combine)
-            self._commit(merged, base, kept=base.folders, batch=batch)
+            merge = self._merge_few if fits_broadcast(sum(sizes.values()), _KEY_BYTES) else self._merge_many
+            self._commit(merge(stored, placed.drop(_PART), combine), base, kept=base.folders, batch=batch)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``changes``, each replacing the stored row of its key."""

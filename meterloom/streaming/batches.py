@@ -12,8 +12,9 @@ from meterloom.session import small_table
 from meterloom.sources.files import Files
 from meterloom.sources.snapshots import SnapshotTable
 
-# A backlog is worked off in batches of this much input, each of them committed on its own.
-BATCH_BYTES = 64 * 1024**3
+# A backlog is worked off in batches that are each committed on their own and keep all cores busy for minutes.
+BATCH_BYTES_PER_CORE = 1024**3
+MIN_BATCH_BYTES = 64 * 1024**3
 
 
 def read_arrivals(
@@ -24,7 +25,8 @@ def read_arrivals(
         # The file source takes a folder or a pattern, so a single file becomes a pattern with one match.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    batch_bytes = max(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE, MIN_BATCH_BYTES)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(TABLE_SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(path)
 
 

@@ -1,0 +1,51 @@
+"""A growing set of training readings that can be refitted without being read again.
+
+The linear model needs only moments and the trees only weighted cells, and both add up from batch to batch. The
+cells' levels go stale as readings accumulate, so they are chosen anew whenever the count passes a power of two.
+All of these passes together cost no more than twice the last one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterloom.models.fitting import LOT_KEY, LOTS_SCHEMA, TREE_KINDS, TreeInput
+from meterloom.models.linear import MODEL_COLUMNS, least_squares
+from meterloom.models.model import VoltageModel
+from meterloom.operators.moments import MOMENTS_SCHEMA, Moments, moments
+from meterloom.sources.snapshots import SnapshotTable
+from meterloom.streaming.batches import append_batch, read_appended
+
+_READINGS_SCHEMA = ", ".join(f"{name} double" for name in MODEL_COLUMNS)
+
+
+class TrainingHistory:
+    """The complete readings of all batches so far, with their moments and cells, stored at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._readings_path = f"{path}/readings"
+        self._moments_path = f"{path}/moments"
+        self._lots = SnapshotTable(spark, f"{path}/lots", LOTS_SCHEMA, LOT_KEY)
+
+    def add(self, complete: DataFrame, batch: int) -> int:
+        """Take in a batch, unless that was done before, and return the number of readings held."""
+        arrived = append_batch(complete, self._readings_path, batch)
+        summary = arrived.agg(moments(MODEL_COLUMNS).alias("moments")).select("moments.*")
+        added = append_batch(summary, self._moments_path, batch).first().rows
+        count = self._moments().count
+        if count.bit_length() > (count - added).bit_length():
+            everything = read_appended(self._spark, self._readings_path, _READINGS_SCHEMA)
+            self._lots.replace(TreeInput.of(everything).lots, batch)
+        elif added:
+            self._lots.replace(TreeInput(self._lots.read()).plus(arrived).lots, batch)
+        return count
+
+    def fit(self, kinds: Sequence[str]) -> dict[str, VoltageModel]:
+        """A model of each of ``kinds`` on all readings held, of which there must be at least one."""
+        trees = TreeInput(self._lots.read()).fit_all([kind for kind in kinds if kind in TREE_KINDS])
+        return {kind: trees.get(kind) or least_squares(self._moments()) for kind in kinds}
+
+    def _moments(self) -> Moments:
+        per_batch = read_appended(self._spark, self._moments_path, MOMENTS_SCHEMA).collect()
+        return Moments.merge(map(Moments.from_row, per_batch), len(MODEL_COLUMNS))

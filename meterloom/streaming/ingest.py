@@ -1,4 +1,7 @@
-"""Loading export lines as they arrive: typed readings, a quarantine, and a tally per file."""
+"""Loading export lines as they arrive: typed readings, a quarantine, and a tally per file.
+
+Every batch appends its own tallies and rewrites nothing. The few files that span batches are added up on reading.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,18 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.jobs.ingest import with_outcome
 from meterloom.operators.export_lines import classify_lines
 from meterloom.schema import MEASURES, MEASURES_SCHEMA, TABLE_SCHEMAS
-from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import append_batch, read_appended, writer
 
 NAME = "file_tallies"
 
 _COUNTS = ("accepted_lines", "rejected_lines", "complete_lines")
-
-
-def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-    schema = f"file_id bigint, {counts}, first_ts timestamp_ntz, last_ts timestamp_ntz"
-    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, ["file_id"])
+_SCHEMA = (
+    "file_id bigint, accepted_lines bigint, rejected_lines bigint, complete_lines bigint, "
+    "first_ts timestamp_ntz, last_ts timestamp_ntz"
+)
 
 
 def _tallies(classified: DataFrame) -> DataFrame:
@@ -34,20 +34,19 @@ def _tallies(classified: DataFrame) -> DataFrame:
 
 def start(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each batch's lines to the typed table or the quarantine, then add them to the tallies."""
-    table = _table(lines.sparkSession, output_dir)
-    combine = [F.sum(name).alias(name) for name in _COUNTS]
-    combine += [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
 
     def load(rows: DataFrame, batch: int) -> None:
         stored = append_batch(rows, f"{output_dir}/arrived_lines", batch, partition_by=["outcome"])
-        table.merge(_tallies(stored), combine, batch)
+        append_batch(_tallies(stored), f"{output_dir}/{NAME}", batch)
 
     return writer(with_outcome(classify_lines(lines)), output_dir, NAME, every).foreachBatch(load).start()
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """The tally of every file that has data lines."""
-    return _table(spark, output_dir).read()
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    by_file = read_appended(spark, f"{output_dir}/{NAME}", _SCHEMA).groupBy("file_id")
+    return by_file.agg(*counts, F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
 
 def read_lines(spark: SparkSession, output_dir: str) -> DataFrame:

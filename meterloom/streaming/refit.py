@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, TERM_NAMES, TERMS_SCHEMA, solved
+from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, TERM_NAMES, TERMS_SCHEMA, with_least_squares
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.moments import moments
 from meterloom.sources.snapshots import SnapshotTable
@@ -21,15 +21,10 @@ def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the stored models current. A meter's terms are null until enough readings determine them."""
     count = F.col("moments.rows")
-    determined = (count >= MIN_TRAIN_ROWS) & F.col("fit.is_unique")
-    terms = (F.when(determined, F.col("fit.terms")[place]).alias(name) for place, name in enumerate(TERM_NAMES))
-    models = (
-        complete_readings(readings, "meter_id")
-        .groupBy("meter_id")
-        .agg(moments(MODEL_COLUMNS).alias("moments"))
-        .withColumn("fit", solved(F.col("moments")))
-        .select("meter_id", count.alias("reading_count"), *terms)
-    )
+    determined = (count >= MIN_TRAIN_ROWS) & F.col("is_unique")
+    terms = (F.when(determined, F.col("terms")[place]).alias(name) for place, name in enumerate(TERM_NAMES))
+    meters = complete_readings(readings, "meter_id").groupBy("meter_id").agg(moments(MODEL_COLUMNS).alias("moments"))
+    models = with_least_squares(meters).select("meter_id", count.alias("reading_count"), *terms)
     return start_upserting(writer(models, output_dir, NAME, every), _table(readings.sparkSession, output_dir))
 
 

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from meterloom.models import linear
+from meterloom.models import linear, robust
+from meterloom.models.model import VoltageModel
 from meterloom.operators.cleaning import complete_readings
-from meterloom.operators.moments import Moments, moments_by, moments_of
+from meterloom.operators.moments import Moments, moments, moments_by, moments_of
 from tests.support import arrays, frame, household, linear_rmse, model_rmse, numpy_fit
 
 ORDINARY = household(400)
@@ -14,6 +15,7 @@ FLEETS = {
     "constant feature": [row | {"global_reactive_power": "0.1"} for row in ORDINARY],
     "repeated feature": [r | {"global_intensity": f"{4 * float(r['global_active_power']):.3f}"} for r in ORDINARY],
     "faulty voltages": [row | {"voltage": "9999"} if i % 25 == 0 else row for i, row in enumerate(ORDINARY)],
+    "a third copies": ORDINARY + ORDINARY[:1] * 200,
     "few readings": ORDINARY[:7],
 }
 
@@ -29,12 +31,18 @@ def complete(spark, rows):
 
 
 def test_least_squares_is_a_best_fit(complete, rows):
-    moments = moments_of(complete, linear.MODEL_COLUMNS)
-    model = linear.least_squares(moments)
+    collected = moments_of(complete, linear.MODEL_COLUMNS)
+    model = linear.least_squares(collected)
     assert model_rmse(model, rows) == pytest.approx(linear_rmse(rows, rows))
-    assert linear.rmse_from_moments(model, moments) == pytest.approx(model_rmse(model, rows))
-    has_full_rank = np.linalg.matrix_rank(np.column_stack([np.ones(len(rows)), arrays(rows)[0]])) == 4
-    assert linear.solve(moments.means, moments.covariance)[1] == has_full_rank
+    assert linear.rmse_from_moments(model, collected) == pytest.approx(model_rmse(model, rows))
+
+
+def test_least_squares_in_columns_is_a_best_fit_and_knows_when_it_is_the_only_one(complete, rows):
+    solved = linear.with_least_squares(complete.agg(moments(linear.MODEL_COLUMNS).alias("moments")))
+    found = solved.withColumn("rmse", linear.rmse_column(solved.terms, solved.moments)).first()
+    assert model_rmse(VoltageModel(found.terms[0], found.terms[1:]), rows) == pytest.approx(linear_rmse(rows, rows))
+    assert found.rmse == pytest.approx(linear_rmse(rows, rows))
+    assert found.is_unique == (np.linalg.matrix_rank(np.column_stack([np.ones(len(rows)), arrays(rows)[0]])) == 4)
 
 
 def test_merged_moments_equal_those_of_the_union(spark):
@@ -79,7 +87,7 @@ def least_huber_objective(inputs, voltages):
 
 def test_the_robust_fit_reaches_the_least_huber_loss(complete, rows):
     inputs, voltages = arrays(rows)
-    count, intercept, *coefficients, scale, objective = linear.robust_fit(complete).first()
+    count, intercept, *coefficients, scale, objective = robust.robust_fit(complete).first()
     assert count == len(rows)
     assert objective == pytest.approx(huber_objective(voltages - intercept - inputs @ coefficients, scale))
     assert objective <= 1.0001 * least_huber_objective(inputs, voltages)

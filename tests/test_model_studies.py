@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import moment_literal
 from meterloom.functions.parsing import to_moment
+from meterloom.jobs.prediction import load_models
 from meterloom.jobs.training import model_store
 from meterloom.models import clusters, diagnostics, features, forecast, validation
 from meterloom.models.model import VoltageModel
@@ -42,6 +43,18 @@ def test_held_out_predictions_are_accurate_and_come_from_the_saved_model(spark,
     assert rms(row.predicted_voltage - row.actual_voltage for row in found) < support.linear_rmse(TRAIN, TEST)
 
 
+def test_models_reloaded_by_spark_ml_predict_the_held_out_readings(spark, data_dir, out):
+    found = sorted(training.spark_ml_round_trip(spark, data_dir, out).collect())
+    saved = load_models(spark, out).values()
+    expected = [
+        (row["reading_id"], float(y), *(float(support.walk(model, x)) for model in saved))
+        for row, x, y in zip(TEST, *arrays(TEST))
+    ]
+    assert_same_rows(found, expected)
+    linear_error, *tree_errors = (support.model_rmse(model, TEST) for model in saved)
+    assert max(tree_errors) < linear_error == pytest.approx(support.linear_rmse(TRAIN, TEST))
+
+
 def test_held_out_readings_do_not_reach_the_fit(spark, data_dir, tmp_path):
     spoiled = TRAIN + [row | {"voltage": "0", ACTIVE_POWER: "77"} for row in TEST]
     spoiled_dir = support.write_tables(tmp_path / "spoiled", meter_readings=spoiled)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterloom.jobs.prediction import load_models
 from meterloom.models import predictor
 from meterloom.models import store as store_module
-from meterloom.models.fitting import STANDARD_SETTINGS, TreeInput, fit_models, round_to_levels
+from meterloom.models.fitting import STANDARD_SETTINGS, TreeInput, choose_levels, fit_models, round_to_levels
 from meterloom.models.model import VoltageModel
 from meterloom.models.scoring import evaluate, side_by_side
 from meterloom.models.spark_ml import assemble
@@ -96,7 +96,7 @@ def test_tree_models_have_the_standard_shape_and_find_what_a_line_misses(fitted)
 
 
 def test_boosting_on_cells_equals_boosting_on_the_readings(complete):
-    examples = assemble(round_to_levels(complete.withColumn("unrounded", F.array(*FEATURES))))
+    examples = assemble(round_to_levels(complete.withColumn("unrounded", F.array(*FEATURES)), choose_levels(complete)))
     on_readings = GBTRegressor(labelCol=VOLTAGE, maxDepth=2).fit(examples).transform(examples)
 
     on_cells = TreeInput.of(complete).fit("gbt", max_depth=2)

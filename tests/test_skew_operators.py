@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom.functions.draws import random_bucket
 from meterloom.operators import lookup, quantiles, skew
 from meterloom.operators.ranking import first_per_meter
 from meterloom.plans import sql
@@ -34,6 +35,13 @@ def test_a_hot_key_is_spread_and_other_keys_are_not_copied(hot_rows, as_if_huge)
     assert skew.replicated(sizes, hot).where("key <> 0").count() == sizes.count() - 1
 
 
+def test_rows_that_a_draw_has_selected_are_still_spread_evenly(spark):
+    selected = spark.range(80_000).where(random_bucket("id", 8) == 0).withColumn("key", F.lit(0))
+    hot = small_table(spark, [(0, 8)], "key int, salts bigint")
+    sizes = [size for _, size in skew.salted(selected, hot, "id").groupBy("salt").count().collect()]
+    assert sizes == pytest.approx([1250] * 8, rel=0.15)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,9 +9,11 @@ import pytest
 
 from meterloom.jobs.training import model_store
 from meterloom.models.store import saved_models
+from meterloom.operators.cleaning import complete_readings
 from meterloom.plans import sql, streams
 from meterloom.streaming import ingest, latest, model_error, refit, reports, retraining, scoring, status, windows
 from meterloom.streaming.batches import read_arrivals
+from meterloom.streaming.history import TrainingHistory
 from tests import support
 from tests.support import assert_same_rows, household, numbered, write_file
 
@@ -83,6 +85,24 @@ def test_a_replay_scores_each_period_with_models_of_the_earlier_ones(spark, tmp_
     assert_same_rows(streams.stream_retrain_and_score(spark, data_dir, out), found)
 
 
+def test_the_history_is_refitted_without_rereading_it_and_counts_no_batch_twice(spark, out):
+    early, late = household(600), household(400, meter=11, seed=2)
+    history = TrainingHistory(spark, out)
+    assert history.add(complete_readings(support.frame(spark, [])), batch=0) == 0
+    assert history.add(complete_readings(support.frame(spark, early)), batch=1) == 600
+    for stored in Path(out, "readings").rglob("*.parquet"):
+        stored.write_text("unreadable")
+
+    counts = [history.add(complete_readings(support.frame(spark, late)), batch=2) for _ in range(2)]
+    models = history.fit(["lr", "gbt"])
+
+    inputs, voltages = support.arrays(early + late)
+    assert counts == [1000, 1000]
+    assert models["lr"].terms() == pytest.approx(support.numpy_fit(inputs, voltages))
+    assert models["gbt"].predict(inputs.T).mean() == pytest.approx(voltages.mean())
+    assert support.model_rmse(models["gbt"], early + late) < support.model_rmse(models["lr"], early + late)
+
+
 def test_scoring_goes_on_while_a_fit_is_running(spark, tmp_path, out, monkeypatch):
     fit_started, fit_may_end = threading.Event(), threading.Event()
 
@@ -98,7 +118,7 @@ def test_scoring_goes_on_while_a_fit_is_running(spark, tmp_path, out, monkeypatc
         while retraining.read(spark, out).count() <= 100 * batch and time.monotonic() < deadline:
             time.sleep(0.2)
 
-    monkeypatch.setattr(retraining, "fit_models", slow_fit)
+    monkeypatch.setattr(TrainingHistory, "fit", slow_fit)
     (inbox := tmp_path / "inbox").mkdir()
     first_models = saved_models(spark, support.write_tables(tmp_path))
     scorer, trainer = retraining.start(
