@@ -1,9 +1,9 @@
 """Where saved models err, by how much, and how sure those figures are."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, batched
 from math import exp, factorial
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterloom.functions import draws
 from meterloom.models.model import VoltageModel
 from meterloom.models.scoring import errors_by, evaluate, prediction_name, side_by_side
-from meterloom.models.store import SavedModel
+from meterloom.models.store import VERSIONS_AT_ONCE, SavedModel
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.quantiles import quantiles
 from meterloom.operators.ranking import first_per_meter
@@ -31,9 +31,11 @@ def _absolute_error(kind: str) -> Column:
     return F.abs(F.col(prediction_name(kind)) - F.col("actual_voltage"))
 
 
-def rank_versions(readings: DataFrame, versions: Sequence[SavedModel]) -> DataFrame:
+def rank_versions(readings: DataFrame, versions: Iterable[SavedModel], at_once: int = VERSIONS_AT_ONCE) -> DataFrame:
     """Every version's errors on the same readings, ranked by RMSE; the newer wins a tie."""
-    found = evaluate(complete_readings(readings), {(v.model_id, v.kind): v.model for v in versions})
+    complete, found = complete_readings(readings), {}
+    for some in batched(versions, at_once):
+        found |= evaluate(complete, {(version.model_id, version.kind): version.model for version in some})
     judged = [(model_id, kind, errors) for (model_id, kind), errors in found.items() if errors.reading_count]
     judged.sort(key=lambda entry: (entry[2].rmse, -entry[0]))
     rows = [

@@ -1,7 +1,8 @@
 """Predictions and their errors, for any number of models in one pass, on tables and streams alike."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from meterloom.functions import errors
 from meterloom.functions.clock import moment_literal
 from meterloom.models.model import MODEL_KINDS, VoltageModel
 from meterloom.models.predictor import prepare
-from meterloom.models.store import SavedModel
+from meterloom.models.store import VERSIONS_AT_ONCE, SavedModel
 from meterloom.schema import VOLTAGE
+from meterloom.session import materialize
 
 
 class Errors(NamedTuple):
@@ -71,12 +73,28 @@ def voltage_match_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_as_of_arrival(complete: DataFrame, versions: Sequence[SavedModel]) -> DataFrame:
+def score_as_of_arrival(
+    complete: DataFrame, versions: Iterable[SavedModel], at_once: int = VERSIONS_AT_ONCE
+) -> DataFrame:
     """Per reading and kind, the id and prediction of the last model saved by its ``received_at``, or nulls.
 
-    The few versions travel to the readings, so this as-of match needs neither a join nor a shuffle.
+    The ``versions``, at least one and in the order of saving, travel to the readings, so this as-of match needs
+    neither a join nor a shuffle. More than ``at_once`` of them are applied one period of arrivals after another.
     """
-    newest_first = sorted(versions, key=lambda version: (version.saved_at, version.model_id), reverse=True)
+    periods, still_in_force = [], {}
+    for some, later in pairwise(chain(batched(versions, at_once), [()])):
+        candidates = [*still_in_force.values(), *some]
+        if later:
+            is_earlier = F.col("received_at") < moment_literal(later[0].saved_at)
+            periods.append(materialize(_score_period(complete.where(is_earlier), candidates)))
+            complete, still_in_force = complete.where(~is_earlier), {version.kind: version for version in candidates}
+        else:
+            periods.append(_score_period(complete, candidates))
+    return reduce(DataFrame.unionByName, periods)
+
+
+def _score_period(complete: DataFrame, versions: Sequence[SavedModel]) -> DataFrame:
+    newest_first = versions[::-1]
 
     def in_force(kind: str) -> Column:
         candidates = (

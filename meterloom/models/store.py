@@ -5,8 +5,9 @@ is therefore replaced only once its successor is complete, and scoring never fin
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from meterloom.session import small_table
 from meterloom.sources.files import Files
 from meterloom.sources.tables import table_path
 
-# Loaded versions are shipped to every task; a standard tree model takes about 25 kB.
-MAX_LOADED_VERSIONS = 1000
+# Models are shipped to every task, so a long history is loaded and applied this many versions at a time.
+VERSIONS_AT_ONCE = 60
 
 _SCHEMA = TABLE_SCHEMAS["saved_models"]
 
@@ -55,7 +56,7 @@ class ModelStore:
         """The newest version of each of ``kinds``; they need not come from one training run."""
         table = self.table()
         newest_ids = [model_id for _, model_id in table.groupBy("model_kind").max("model_id").collect()]
-        found = {version.kind: version for version in self._load(table.where(F.col("model_id").isin(newest_ids)))}
+        found = {version.kind: version for version in self._load(table, newest_ids)}
         if absent := [kind for kind in kinds if kind not in found]:
             raise MissingModelError(f"No saved model of kind {', '.join(absent)} in {self.path}; train first.")
         return {kind: found[kind] for kind in kinds}
@@ -64,12 +65,12 @@ class ModelStore:
         """The models of ``newest_versions``."""
         return {kind: version.model for kind, version in self.newest_versions(kinds).items()}
 
-    def all_versions(self) -> list[SavedModel]:
-        """Every version, by rising id."""
+    def all_versions(self) -> Iterator[SavedModel]:
+        """Every version in the order of saving, loaded a few at a time."""
         table = self.table()
-        if (count := table.count()) > MAX_LOADED_VERSIONS:
-            raise ValueError(f"{self.path} holds {count} versions; at most {MAX_LOADED_VERSIONS} can be loaded.")
-        return sorted(self._load(table), key=lambda version: version.model_id)
+        ids = [model_id for _, model_id in sorted(table.select("saved_at", "model_id").collect())]
+        for some in batched(ids, VERSIONS_AT_ONCE):
+            yield from self._load(table, some)
 
     def save(self, models: Mapping[str, VoltageModel], settings: Mapping[str, Mapping]) -> dict[str, VoltageModel]:
         """Make each model its kind's newest and return them reloaded, having checked that they are the same."""
@@ -103,11 +104,12 @@ class ModelStore:
             self._files.rename(f"{folder}/store", self.path, replace=False)
 
     @staticmethod
-    def _load(versions: DataFrame) -> list[SavedModel]:
-        return [
-            SavedModel(row["model_id"], row["model_kind"], row["saved_at"], VoltageModel.from_record(row))
-            for row in versions.toArrow().to_pylist()
-        ]
+    def _load(table: DataFrame, ids: Sequence[int]) -> list[SavedModel]:
+        loaded = {
+            row["model_id"]: (row["model_kind"], row["saved_at"], VoltageModel.from_record(row))
+            for row in table.where(F.col("model_id").isin(list(ids))).toArrow().to_pylist()
+        }
+        return [SavedModel(model_id, *loaded[model_id]) for model_id in ids]
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> ModelStore:

@@ -1,10 +1,13 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from meterloom import session
 from meterloom.operators import skew
+from meterloom.plans.catalog import QUERIES
 from tests import awkward_fleet, support
 
 
@@ -31,6 +34,26 @@ def odd_fleet(tmp_path_factory) -> str:
     return awkward_fleet.write(tmp_path_factory.mktemp("odd_fleet"))
 
 
+@pytest.fixture(scope="module")
+def running_queries(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The queries that a module's tests will ask for, run a few at a time because each leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list[Row]]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(c["name"], c["fleet"]): pool.submit(run, c["name"], request.getfixturevalue(c["fleet"])) for c in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(running_queries, name, fleet) -> tuple[list[str], list[Row]]:
+    """Columns and rows of the query ``name`` on the data folder of the fixture named ``fleet``."""
+    return running_queries.pop((name, fleet)).result()
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -38,6 +39,9 @@ def local_session(folder: Path) -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -172,7 +176,7 @@ def rms(errors: Iterable[float]) -> float:
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-8)
-    if isinstance(a, list | tuple) and isinstance(b, list | tuple):
+    if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(map(_same, a, b))
     return a == b
 
@@ -180,14 +184,16 @@ def _same(a: object, b: object) -> bool:
 def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows in any order, with doubles equal up to rounding."""
 
-    def in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
-        def place(row: tuple) -> tuple:
-            exact = [str(value) for value in row if not isinstance(value, float | list | None)]
-            return exact, [round(value, 6) for value in row if isinstance(value, float)]
+    def place(row: tuple) -> tuple:
+        exact = [str(value) for value in row if not isinstance(value, float | tuple | None)]
+        return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
-        return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=place)
+    def counted(rows: DataFrame | Iterable[Sequence]) -> Counter:
+        rows = rows.collect() if isinstance(rows, DataFrame) else rows
+        return Counter(tuple([tuple(value) if isinstance(value, list) else value for value in row]) for row in rows)
 
-    found, expected = in_order(found), in_order(expected)
+    found, expected = counted(found), counted(expected)
+    found, expected = (sorted(unmatched.elements(), key=place) for unmatched in (found - expected, expected - found))
     different = [(a, b) for a, b in zip(found, expected) if not _same(a, b)]
     assert not different, f"{len(different)} rows differ; the first is {different[0][0]}, not {different[0][1]}"
     assert len(found) == len(expected)

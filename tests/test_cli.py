@@ -21,6 +21,18 @@ def test_jobs_take_their_paths_as_arguments(spark, small_fleet, tmp_path, out):
     assert Path(out, "voltage_predictions.csv").read_text().splitlines()[1].startswith("230.0,")
 
 
+def test_models_in_spark_ml_folders_can_be_trained_used_and_imported(spark, small_fleet, tmp_path, out):
+    source, store = f"{small_fleet}/export_lines.parquet", str(tmp_path / "store")
+    main(["train", "--source", source, "--output", out, "--spark-ml"])
+    main(["import-models", "--source", out, "--models", store])
+    published = []
+    for models in (out, store):
+        main(["predict", "--source", source, "--models", models, "--output", out])
+        published.append(Path(out, "voltage_predictions.csv").read_text())
+    assert {folder.name for folder in Path(out).glob("*_model")} == {"lr_model", "rf_model", "gbt_model"}
+    assert published[0] == published[1]
+
+
 def test_a_query_stores_its_result(spark, small_fleet, out):
     main(["query", "power_by_clock_hour", "--data", small_fleet, "--output", out])
     assert spark.read.parquet(f"{out}/results/power_by_clock_hour").count() == 48

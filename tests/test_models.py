@@ -14,16 +14,31 @@ from pyspark.sql import functions as F
 from meterloom.jobs.prediction import load_models
 from meterloom.models import predictor
 from meterloom.models import store as store_module
+from meterloom.models.diagnostics import rank_versions
 from meterloom.models.fitting import STANDARD_SETTINGS, TreeInput, choose_levels, fit_models, round_to_levels
 from meterloom.models.model import VoltageModel
-from meterloom.models.scoring import evaluate, side_by_side
+from meterloom.models.scoring import evaluate, score_as_of_arrival, side_by_side
 from meterloom.models.spark_ml import assemble
-from meterloom.models.store import MissingModelError, ModelStore
+from meterloom.models.store import MissingModelError, ModelStore, saved_models
 from meterloom.operators.cleaning import complete_readings
+from meterloom.plans import sql
 from meterloom.schema import FEATURES, VOLTAGE
 from meterloom.session import small_table
+from meterloom.sources.tables import meter_readings
 from tests.awkward_fleet import random_tree
-from tests.support import SIMPLE_MODELS, arrays, frame, household, linear_rmse, model_rmse, reading, stump, walk
+from tests.support import (
+    SIMPLE_MODELS,
+    arrays,
+    assert_same_rows,
+    frame,
+    household,
+    linear_rmse,
+    model_rmse,
+    reading,
+    run_sql,
+    stump,
+    walk,
+)
 
 ROWS = household(1200)
 
@@ -135,9 +150,13 @@ def test_an_absent_kind_is_named(spark, out):
         store.newest()
 
 
-def test_a_store_too_large_to_ship_is_refused(spark, monkeypatch, out):
-    monkeypatch.setattr(store_module, "MAX_LOADED_VERSIONS", 2)
-    store = ModelStore(spark, out)
-    store.save(SIMPLE_MODELS, STANDARD_SETTINGS)
-    with pytest.raises(ValueError, match="holds 3 versions"):
-        store.all_versions()
+def test_a_store_too_large_to_ship_is_applied_in_parts(spark, odd_fleet, monkeypatch):
+    monkeypatch.setattr(store_module, "VERSIONS_AT_ONCE", 5)
+    store, readings = saved_models(spark, odd_fleet), meter_readings(spark, odd_fleet)
+    arrivals = complete_readings(readings, "reading_id", "received_at")
+    results = {
+        "compare_saved_models": rank_versions(readings, store.all_versions(), at_once=4),
+        "score_with_model_in_force": score_as_of_arrival(arrivals, store.all_versions(), at_once=4),
+    }
+    for name, found in results.items():
+        assert_same_rows(found, run_sql(odd_fleet, sql.statements()[name])[1])

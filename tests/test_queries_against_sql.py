@@ -3,7 +3,6 @@
 import pytest
 
 from meterloom.plans import sql
-from meterloom.plans.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = sql.statements()
@@ -11,12 +10,9 @@ STATEMENTS = sql.statements()
 
 @pytest.mark.parametrize("fleet", ["small_fleet", "odd_fleet"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, fleet):
-    data_dir = request.getfixturevalue(fleet)
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-
-    result = QUERIES[name](spark, data_dir)
-
+def test_query_equals_its_sql(query_result, request, name, fleet):
+    expected_columns, expected = run_sql(request.getfixturevalue(fleet), STATEMENTS[name])
+    columns, rows = query_result
     assert expected
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)

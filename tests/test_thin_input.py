@@ -12,6 +12,7 @@ from tests.support import is_held_out, reading, write_tables
 ROWS_WITHOUT_READINGS = {
     "submetering_report": 1,
     "measure_correlations": 21,
+    "approx_monthly_coverage": 1,
     "approx_power_by_hour": 24,
     "fill_missing_with_zero": 7,
     "prediction_intervals": 3,
@@ -42,14 +43,16 @@ def untrainable_fleet(tmp_path_factory):
     )
 
 
+@pytest.mark.parametrize("fleet", ["empty_fleet"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_fleet, name):
-    rows = QUERIES[name](spark, empty_fleet).drop("penalty").collect()
+def test_empty_tables(query_result, name):
+    columns, rows = query_result
     assert len(rows) == ROWS_WITHOUT_READINGS.get(name, 0)
-    assert not any(isinstance(value, float) for row in rows for value in row)
+    assert not any(isinstance(row[column], float) for row in rows for column in columns if column != "penalty")
 
 
+@pytest.mark.parametrize("fleet", ["untrainable_fleet"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_tables_with_nothing_to_train_on(spark, untrainable_fleet, name):
-    rows = QUERIES[name](spark, untrainable_fleet).collect()
+def test_tables_with_nothing_to_train_on(query_result):
+    _, rows = query_result
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
