@@ -30,6 +30,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files below ``folder``."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in ``folder``, without the hidden ones that Spark's readers skip too."""
         system, location = self._locate(folder)

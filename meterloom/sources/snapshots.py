@@ -70,6 +70,17 @@ class SnapshotTable:
         """The table as of its last commit; empty before the first."""
         return self._read(self._latest().folders.values())
 
+    def read_split(self, changes: DataFrame) -> tuple[DataFrame, DataFrame, Batch | None]:
+        """The partitions that ``changes`` would touch, all others, and the last batch, as of one commit."""
+        commit, touched = self._latest(), self._rows_per_part(self._with_part(changes))
+        inside = [folder for part, folder in commit.folders.items() if part in touched]
+        outside = [folder for part, folder in commit.folders.items() if part not in touched]
+        return self._read(inside), self._read(outside), commit.batch
+
+    def size(self) -> int:
+        """The bytes in the table's files."""
+        return sum(self._files.size(f"{self._path}/data/{folder}") for folder in self._latest().folders.values())
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._latest()
@@ -89,10 +100,15 @@ class SnapshotTable:
             self._commit(self._gathered(changes), base, kept={}, batch=batch)
             return
         with cached(self._with_part(changes)) as placed:
-            sizes = {f"{_PART}={part}": size for part, size in placed.groupBy(_PART).count().collect()}
-            stored = self._read([folder for part, folder in base.folders.items() if part in sizes])
-            merge = self._merge_few if fits_broadcast(sum(sizes.values()), _KEY_BYTES) else self._merge_many
-            self._commit(merge(stored, placed.drop(_PART), combine), base, kept=base.folders, batch=batch)
+            sizes, changes = self._rows_per_part(placed), placed.drop(_PART)
+            touched = [folder for part, folder in base.folders.items() if part in sizes]
+            if not touched:
+                merged = self._gathered(changes)
+            elif fits_broadcast(sum(sizes.values()), _KEY_BYTES):
+                merged = self._merge_few(self._read(touched), changes, combine)
+            else:
+                merged = self._merge_many(self._read(touched), changes, combine)
+            self._commit(merged, base, kept=base.folders, batch=batch)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``changes``, each replacing the stored row of its key."""
@@ -103,6 +119,10 @@ class SnapshotTable:
     def _is_new(batch: Batch | None, base: _Commit) -> bool:
         return batch is None or base.batch is None or batch > base.batch
 
+    @staticmethod
+    def _rows_per_part(placed: DataFrame) -> dict[str, int]:
+        return {f"{_PART}={part}": rows for part, rows in placed.groupBy(_PART).count().collect()}
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, self._partition)
 

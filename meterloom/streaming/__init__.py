@@ -3,5 +3,5 @@
 No job uses a watermark, because readings arrive up to weeks late and none may be dropped. Results whose
 keys do not grow with time (reports, meters, days) are Spark streaming aggregations. Results that do
 (moments, windows) would swell a state store for ever, so their stored table is their state and
-each batch is merged into the partitions that it touches.
+batches are merged into the partitions that they touch.
 """

@@ -1,6 +1,6 @@
 """Removing re-sent readings: the latest delivery of each meter and moment, however late it comes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,31 +8,32 @@ from meterloom.functions.clock import period_label
 from meterloom.operators.cleaning import parse
 from meterloom.operators.versions import KEY, by_key, greatest_row
 from meterloom.schema import MEASURES, MEASURES_SCHEMA
-from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import writer
+from meterloom.streaming.growing import GrowingTable
 
 NAME = "latest_readings"
 
 
-def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
+def _latest_and_count() -> list[Column]:
+    return [*greatest_row(["received_at", "reading_id", *MEASURES]), F.sum("delivery_count").alias("delivery_count")]
+
+
+def _table(spark: SparkSession, output_dir: str) -> GrowingTable:
     schema = (
         "meter_id bigint, reading_ts timestamp_ntz, received_at timestamp_ntz, reading_id bigint, "
         f"{MEASURES_SCHEMA}, delivery_count bigint"
     )
-    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, KEY, period_label(F.col("reading_ts"), "month"))
+    month = period_label(F.col("reading_ts"), "month")
+    return GrowingTable(spark, f"{output_dir}/{NAME}", schema, KEY, month, _latest_and_count())
 
 
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Upsert each batch into the stored table."""
     table = _table(readings.sparkSession, output_dir)
-    combine = [
-        *greatest_row(["received_at", "reading_id", *MEASURES]),
-        F.sum("delivery_count").alias("delivery_count"),
-    ]
     deliveries = parse(readings, "meter_id", "received_at", "reading_id", required=["reading_ts"], optional=MEASURES)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        table.merge(by_key(rows.withColumn("delivery_count", F.lit(1))).agg(*combine), combine, batch)
+        table.add(by_key(rows.withColumn("delivery_count", F.lit(1))).agg(*_latest_and_count()), batch)
 
     return writer(deliveries, output_dir, NAME, every).foreachBatch(upsert).start()
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.functions.clock import floor_to_hours, hours, period_label
 from meterloom.operators.cleaning import parse
 from meterloom.schema import ACTIVE_POWER, VOLTAGE
-from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import append_batch, read_appended, writer
+from meterloom.streaming.growing import GrowingTable
 
 NAME = "windows"
 WINDOW_HOURS = 2
@@ -23,10 +23,12 @@ _COUNTS = ("on_time_count", "late_count", "power_count", "voltage_count")
 _SUMS = ("power_sum", "voltage_sum")
 
 
-def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
+def _table(spark: SparkSession, output_dir: str) -> GrowingTable:
     totals = [f"{name} bigint" for name in _COUNTS] + [f"{name} double" for name in (*_SUMS, "min_voltage")]
     schema = f"meter_id bigint, window_start timestamp_ntz, {', '.join(totals)}"
-    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, _KEY, period_label(F.col("window_start"), "month"))
+    combine = [*(F.sum(name).alias(name) for name in (*_COUNTS, *_SUMS)), F.min("min_voltage").alias("min_voltage")]
+    month = period_label(F.col("window_start"), "month")
+    return GrowingTable(spark, f"{output_dir}/{NAME}", schema, _KEY, month, combine)
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:
@@ -56,11 +58,10 @@ def _window_totals(rows: DataFrame) -> DataFrame:
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the stored windows and append its late readings to the side output."""
     table = _table(readings.sparkSession, output_dir)
-    combine = [*(F.sum(name).alias(name) for name in (*_COUNTS, *_SUMS)), F.min("min_voltage").alias("min_voltage")]
 
     def store(rows: DataFrame, batch: int) -> None:
         append_batch(_in_windows(rows).where("is_late").drop("is_late"), f"{output_dir}/late_readings", batch)
-        table.merge(_window_totals(_in_windows(rows)), combine, batch)
+        table.add(_window_totals(_in_windows(rows)), batch)
 
     return writer(readings, output_dir, NAME, every).foreachBatch(store).start()
 

@@ -11,7 +11,18 @@ from meterloom.jobs.training import model_store
 from meterloom.models.store import saved_models
 from meterloom.operators.cleaning import complete_readings
 from meterloom.plans import sql, streams
-from meterloom.streaming import ingest, latest, model_error, refit, reports, retraining, scoring, status, windows
+from meterloom.streaming import (
+    growing,
+    ingest,
+    latest,
+    model_error,
+    refit,
+    reports,
+    retraining,
+    scoring,
+    status,
+    windows,
+)
 from meterloom.streaming.batches import read_arrivals
 from meterloom.streaming.history import TrainingHistory
 from tests import support
@@ -64,6 +75,25 @@ def test_a_resumed_stream_ends_like_one_pass_over_everything(spark, odd_fleet, t
         assert stored["quarantined"] == sum(row.rejected_lines for row in found)
 
 
+@pytest.mark.parametrize("name", ["stream_latest_readings", "stream_two_hour_windows"])
+def test_a_large_table_takes_batches_in_together_and_reads_whole_meanwhile(
+    spark, odd_fleet, tmp_path, out, monkeypatch, name
+):
+    for setting, value in (("SMALL_TABLE_BYTES", 0), ("STAGED_SHARE", 100), ("MAX_STAGED_BATCHES", 2)):
+        monkeypatch.setattr(growing, setting, value)
+    job, inbox = JOBS[name], tmp_path / "inbox"
+    rows = pq.read_table(f"{odd_fleet}/meter_readings.parquet").to_pylist()
+
+    for parts in ((0, 1, 2), (3,), ()):
+        for part in parts:
+            write_file(inbox / f"{part}.parquet", rows[part::4])
+        job.start(read_arrivals(spark, str(inbox), files_per_batch=1), out).awaitTermination()
+        forget_last_batch(out)
+
+    assert len(list(Path(out, job.NAME, "merged", "commits").glob("*.json"))) == 2
+    assert_same_rows(job.read(spark, out), support.run_sql(odd_fleet, sql.statements()[name])[1])
+
+
 def test_a_meter_with_a_constant_feature_has_no_unique_model(spark, tmp_path):
     rows = [row | {"global_reactive_power": "0.1"} for row in household(150)]
     found = streams.stream_linear_refit(spark, support.write_tables(tmp_path, parts=4, meter_readings=rows))
