@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.jobs import analytics, prediction, refresh, training
-from meterloom.models.store import ModelStore
+from meterloom.models.store import MissingModelError, ModelStore
 from meterloom.operators.sampling import SAMPLE_SIZE
 from meterloom.plans.catalog import QUERIES, stores_output
 from meterloom.session import build_session
@@ -135,6 +135,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"the stream {args.name} needs --models")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterloom").setLevel(logging.INFO)
-    result = args.action(SparkSession.getActiveSession() or build_session(f"meterloom {args.command}"), args)
+    try:
+        result = args.action(SparkSession.getActiveSession() or build_session(f"meterloom {args.command}"), args)
+    except MissingModelError as error:
+        parser.exit(1, f"{error}\n")
     if result is not None:
         result.show()

@@ -20,6 +20,7 @@ from meterloom.models.scoring import prediction_name
 from meterloom.operators.lookup import lookup
 from meterloom.operators.moments import moments
 from meterloom.schema import FEATURES, VOLTAGE
+from meterloom.session import SHUFFLE_WIDTH
 
 MIN_TEST_ROWS = 10
 
@@ -76,7 +77,7 @@ def fit_meters(split: DataFrame, meters: DataFrame) -> DataFrame:
 
 def _by_meter(frame: DataFrame) -> GroupedData:
     """Group by meter at full width: left alone, Spark would merge these small but slow partitions."""
-    width = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = int(frame.sparkSession.conf.get(SHUFFLE_WIDTH))
     # Renaming the columns to themselves lets two frames with a common ancestor be cogrouped.
     return frame.toDF(*frame.columns).repartition(width, "meter_id").groupBy("meter_id")
 

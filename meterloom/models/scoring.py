@@ -2,7 +2,7 @@
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import batched, chain, pairwise
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -78,19 +78,18 @@ def score_as_of_arrival(
 ) -> DataFrame:
     """Per reading and kind, the id and prediction of the last model saved by its ``received_at``, or nulls.
 
-    The ``versions``, at least one and in the order of saving, travel to the readings, so this as-of match needs
-    neither a join nor a shuffle. More than ``at_once`` of them are applied one period of arrivals after another.
+    The ``versions``, in the order of saving, travel to the readings, so this as-of match needs neither a join nor a
+    shuffle. More than ``at_once`` of them are applied one period of arrivals after another.
     """
-    periods, still_in_force = [], {}
-    for some, later in pairwise(chain(batched(versions, at_once), [()])):
-        candidates = [*still_in_force.values(), *some]
-        if later:
+    periods, candidates = [], []
+    for later in batched(versions, at_once):
+        if candidates:
             is_earlier = F.col("received_at") < moment_literal(later[0].saved_at)
             periods.append(materialize(_score_period(complete.where(is_earlier), candidates)))
-            complete, still_in_force = complete.where(~is_earlier), {version.kind: version for version in candidates}
-        else:
-            periods.append(_score_period(complete, candidates))
-    return reduce(DataFrame.unionByName, periods)
+            complete = complete.where(~is_earlier)
+        still_in_force = {version.kind: version for version in candidates}
+        candidates = [*still_in_force.values(), *later]
+    return reduce(DataFrame.unionByName, [*periods, _score_period(complete, candidates)])
 
 
 def _score_period(complete: DataFrame, versions: Sequence[SavedModel]) -> DataFrame:
@@ -104,7 +103,7 @@ def _score_period(complete: DataFrame, versions: Sequence[SavedModel]) -> DataFr
         )
         return F.coalesce(*candidates, F.lit(None).cast("int"))
 
-    ready, predict = prepare(complete, [version.model for version in newest_first])
+    ready, predict = prepare(complete, [version.model for version in newest_first] or [VoltageModel()])
     ids = F.lit([version.model_id for version in newest_first]).cast("array<bigint>")
     return ready.select("*", F.posexplode(F.array(*map(in_force, MODEL_KINDS))).alias("kind", "place")).select(
         "reading_id",

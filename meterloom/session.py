@@ -1,6 +1,7 @@
 """Session set-up, the shared working folder, and ways of holding on to intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 64 * 1024**2
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
+_CHANGING_SETTINGS = threading.RLock()
 
 
 def build_session(app_name: str = "meterloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,13 +69,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the actions inside the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    """Change one session setting for the actions inside the block. Threads take turns, so it is always restored."""
+    with _CHANGING_SETTINGS:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def fits_broadcast(rows: int, row_bytes: int) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.schema import HEADER_NAMES, SEPARATOR, SOURCE_FIELDS, SOURCE_SCHEMA, TABLE_SCHEMAS
+from meterloom.schema import HEADER_NAMES, SEPARATOR, SOURCE_FIELDS, TABLE_SCHEMAS
 
 # The layout knows no quoting or escaping, and spaces belong to the field.
 _LAYOUT = {
@@ -45,9 +45,9 @@ def split_data_lines(lines: DataFrame) -> DataFrame:
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of export files: the nine fields and ``line_text``, the line as it was written."""
-    rows = spark.read.csv(
-        path, schema=f"{SOURCE_SCHEMA}, _uneven string", columnNameOfCorruptRecord="_uneven", **_LAYOUT
-    )
+    # Fields go by position. Declaring the header's own names makes Spark warn of just the files that differ.
+    schema = ", ".join(f"{name} string" for name in (*HEADER_NAMES, "_uneven"))
+    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord="_uneven", **_LAYOUT).toDF(*SOURCE_FIELDS, "_uneven")
     # Spark keeps the raw text of a line with too few or too many fields; any other line is its fields.
     line_text = F.coalesce("_uneven", joined_fields())
     return rows.select(*SOURCE_FIELDS, line_text.alias("line_text")).where(_holds_data(F.col("line_text")))

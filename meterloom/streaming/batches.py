@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterloom.schema import TABLE_SCHEMAS
-from meterloom.session import small_table
+from meterloom.session import SHUFFLE_WIDTH, setting, small_table
 from meterloom.sources.files import Files
 from meterloom.sources.snapshots import SnapshotTable
 
@@ -16,6 +16,8 @@ from meterloom.sources.snapshots import SnapshotTable
 BATCH_BYTES_PER_CORE = 1024**3
 MIN_BATCH_BYTES = 64 * 1024**3
 
+MIN_STATE_PARTITIONS = 16
+
 
 def read_arrivals(
     spark: SparkSession, path: str, table: str = "meter_readings", files_per_batch: int | None = None
@@ -39,9 +41,18 @@ def writer(stream: DataFrame, output_dir: str, name: str, every: str | None) ->
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger)
 
 
-def start_upserting(aggregate: DataStreamWriter, table: SnapshotTable) -> StreamingQuery:
-    """Upsert the groups that each batch changes into ``table``; a replayed batch writes the same rows again."""
-    return aggregate.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)).start()
+def start_upserting(
+    aggregate: DataFrame, table: SnapshotTable, output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Upsert the groups that each batch changes into ``table``; a replayed batch writes the same rows again.
+
+    A stream keeps the shuffle width of its first start and commits that many state files with every batch, so it
+    does not take over a width that was chosen for the whole history.
+    """
+    spark, updates = aggregate.sparkSession, writer(aggregate, output_dir, name, every).outputMode("update")
+    enough = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    with setting(spark, SHUFFLE_WIDTH, str(min(int(spark.conf.get(SHUFFLE_WIDTH)), enough))):
+        return updates.foreachBatch(lambda rows, _: table.upsert(rows)).start()
 
 
 def append_batch(rows: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:

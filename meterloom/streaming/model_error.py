@@ -10,7 +10,7 @@ from meterloom.models.model import VoltageModel
 from meterloom.models.scoring import errors_by
 from meterloom.operators.cleaning import complete_readings
 from meterloom.sources.snapshots import SnapshotTable
-from meterloom.streaming.batches import start_upserting, writer
+from meterloom.streaming.batches import start_upserting
 
 NAME = "model_errors"
 
@@ -26,7 +26,7 @@ def start(
     """Keep the stored errors of ``models`` current."""
     complete = complete_readings(readings, F.col("received_at").cast("date").alias("arrival_day"))
     errors = errors_by(complete, models, "arrival_day")
-    return start_upserting(writer(errors, output_dir, NAME, every), _table(readings.sparkSession, output_dir))
+    return start_upserting(errors, _table(readings.sparkSession, output_dir), output_dir, NAME, every)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

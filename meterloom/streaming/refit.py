@@ -8,7 +8,7 @@ from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, TERM_NAMES, T
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.moments import moments
 from meterloom.sources.snapshots import SnapshotTable
-from meterloom.streaming.batches import start_upserting, writer
+from meterloom.streaming.batches import start_upserting
 
 NAME = "meter_linear_models"
 
@@ -25,7 +25,7 @@ def start(readings: DataFrame, output_dir: str, every: str | None = None) -> Str
     terms = (F.when(determined, F.col("terms")[place]).alias(name) for place, name in enumerate(TERM_NAMES))
     meters = complete_readings(readings, "meter_id").groupBy("meter_id").agg(moments(MODEL_COLUMNS).alias("moments"))
     models = with_least_squares(meters).select("meter_id", count.alias("reading_count"), *terms)
-    return start_upserting(writer(models, output_dir, NAME, every), _table(readings.sparkSession, output_dir))
+    return start_upserting(models, _table(readings.sparkSession, output_dir), output_dir, NAME, every)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.operators.reports import STACKED_SCHEMA, stacked_reports
 from meterloom.sources.snapshots import SnapshotTable
-from meterloom.streaming.batches import start_upserting, writer
+from meterloom.streaming.batches import start_upserting
 
 NAME = "reports"
 
@@ -19,7 +19,7 @@ def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the stored reports current; all three switch to a new batch together."""
     table = _table(readings.sparkSession, output_dir)
-    return start_upserting(writer(stacked_reports(readings), output_dir, NAME, every), table)
+    return start_upserting(stacked_reports(readings), table, output_dir, NAME, every)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

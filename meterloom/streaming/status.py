@@ -8,7 +8,7 @@ from meterloom.functions.clock import REFRESH_HOURS, hours
 from meterloom.operators.cleaning import parse
 from meterloom.schema import VOLTAGE
 from meterloom.sources.snapshots import SnapshotTable
-from meterloom.streaming.batches import start_upserting, writer
+from meterloom.streaming.batches import start_upserting
 
 NAME = "meter_status"
 
@@ -35,7 +35,7 @@ def start(readings: DataFrame, output_dir: str, every: str | None = None) -> Str
             latest[VOLTAGE].alias("latest_voltage"),
         )
     )
-    return start_upserting(writer(status, output_dir, NAME, every), _table(readings.sparkSession, output_dir))
+    return start_upserting(status, _table(readings.sparkSession, output_dir), output_dir, NAME, every)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -48,3 +48,9 @@ def test_scoring_streams_ask_for_models(out, capsys):
     with pytest.raises(SystemExit):
         main(["stream", "scoring", "--source", "inbox", "--output", out])
     assert "needs --models" in capsys.readouterr().err
+
+
+def test_predicting_without_models_ends_with_a_plain_message(spark, out, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["predict", "--source", "exports", "--models", out, "--output", out])
+    assert "train first" in capsys.readouterr().err

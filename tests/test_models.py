@@ -160,3 +160,8 @@ def test_a_store_too_large_to_ship_is_applied_in_parts(spark, odd_fleet, monkeyp
     }
     for name, found in results.items():
         assert_same_rows(found, run_sql(odd_fleet, sql.statements()[name])[1])
+
+
+def test_without_any_saved_model_readings_stay_unscored(spark):
+    arrivals = complete_readings(frame(spark, [reading()]), "reading_id", "received_at")
+    assert_same_rows(score_as_of_arrival(arrivals, []), [(1, kind, None, 230.0, None) for kind in SIMPLE_MODELS])

@@ -49,6 +49,7 @@ def test_rows_that_a_draw_has_selected_are_still_spread_evenly(spark):
         "unusual_load_readings",
         "interpolate_missing_voltage",
         "ingest_export_files",
+        "repeated_export_files",
         "merge_corrections",
         "sample_per_meter",
         "worst_predictions",

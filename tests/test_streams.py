@@ -11,6 +11,7 @@ from meterloom.jobs.training import model_store
 from meterloom.models.store import saved_models
 from meterloom.operators.cleaning import complete_readings
 from meterloom.plans import sql, streams
+from meterloom.session import SHUFFLE_WIDTH, setting
 from meterloom.streaming import (
     growing,
     ingest,
@@ -23,7 +24,7 @@ from meterloom.streaming import (
     status,
     windows,
 )
-from meterloom.streaming.batches import read_arrivals
+from meterloom.streaming.batches import MIN_STATE_PARTITIONS, read_arrivals
 from meterloom.streaming.history import TrainingHistory
 from tests import support
 from tests.support import assert_same_rows, household, numbered, write_file
@@ -94,6 +95,14 @@ def test_a_large_table_takes_batches_in_together_and_reads_whole_meanwhile(
     assert_same_rows(job.read(spark, out), support.run_sql(odd_fleet, sql.statements()[name])[1])
 
 
+def test_state_is_not_as_wide_as_a_shuffle_of_the_whole_history(spark, odd_fleet, out):
+    with setting(spark, SHUFFLE_WIDTH, "5000"):
+        streams.stream_meter_status(spark, odd_fleet, out)
+        assert spark.conf.get(SHUFFLE_WIDTH) == "5000"
+    partitions = list(Path(out).glob("checkpoints/*/state/0/[0-9]*"))
+    assert len(partitions) == max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+
+
 def test_a_meter_with_a_constant_feature_has_no_unique_model(spark, tmp_path):
     rows = [row | {"global_reactive_power": "0.1"} for row in household(150)]
     found = streams.stream_linear_refit(spark, support.write_tables(tmp_path, parts=4, meter_readings=rows))
@@ -120,6 +129,7 @@ def test_the_history_is_refitted_without_rereading_it_and_counts_no_batch_twice(
     history = TrainingHistory(spark, out)
     assert history.add(complete_readings(support.frame(spark, [])), batch=0) == 0
     assert history.add(complete_readings(support.frame(spark, early)), batch=1) == 600
+    # Damage made up for the test, so that reading these files again would fail.
     for stored in Path(out, "readings").rglob("*.parquet"):
         stored.write_text("unreadable")
 
