@@ -15,9 +15,9 @@ from meterloom.sources.tables import meter_readings
 from tests.support import assert_same_rows, frame, reading
 
 
-@pytest.fixture(scope="module")
-def readings(spark, medium_fleet):
-    return meter_readings(spark, medium_fleet)
+@pytest.fixture(scope="module", params=["medium_fleet", "odd_fleet"])
+def readings(spark, request):
+    return meter_readings(spark, request.getfixturevalue(request.param))
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,7 @@ def test_coverage_is_close_and_ignores_repeats(readings, typed):
     assert_same_rows(twice, [(label, 2 * count, *estimates) for label, count, *estimates in found])
 
 
+@pytest.mark.parametrize("readings", ["medium_fleet"], indirect=True)
 def test_sampled_load_curve_is_within_its_standard_errors(readings, typed):
     found = statistics.sampled_power_by_hour(readings).collect()
     assert_same_rows(statistics.sampled_power_by_hour(readings.repartition(5)), found)
@@ -72,6 +73,14 @@ def test_sampled_load_curve_is_within_its_standard_errors(readings, typed):
         assert abs(mean - plain.fmean(powers)) <= 5 * standard_error
 
 
+def test_a_sample_of_everything_gives_the_exact_load_curve(readings, typed):
+    for hour, size, mean, standard_error in statistics.sampled_power_by_hour(readings, share=1).collect():
+        powers = [row[ACTIVE_POWER] for row in typed if row.hour_of_day == hour and row[ACTIVE_POWER] is not None]
+        assert size == len(powers)
+        if size > 1:
+            assert (mean, standard_error) == pytest.approx((plain.fmean(powers), plain.stdev(powers) / math.sqrt(size)))
+
+
 def test_sampled_load_curve_lists_hours_without_readings(spark):
     found = statistics.sampled_power_by_hour(frame(spark, [reading()]), share=1)
     assert_same_rows(found, [(12, 1, 1.0, None), *((hour, 0, None, None) for hour in range(24) if hour != 12)])
