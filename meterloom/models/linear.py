@@ -4,7 +4,7 @@ In all moments here the inputs come first and the voltage last.
 """
 
 import math
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -96,8 +96,10 @@ def rmse_column(terms: Column, moments: Column) -> Column:
     """``rmse_from_moments`` for a column of terms (intercept first) and a column of moments."""
     weights = [*(terms[place] for place in range(1, len(TERM_NAMES))), F.lit(-1.0)]
     bias = terms[0] + sum(weight * moments["means"][place] for place, weight in enumerate(weights))
-    pairs = product(enumerate(weights), repeat=2)
-    variance = sum(one * other * covariance_in(moments, a, b, len(weights)) for (a, one), (b, other) in pairs)
+    variance = sum(
+        weights[a] * weights[b] * covariance_in(moments, a, b, len(weights)) * (1 if a == b else 2)
+        for a, b in combinations_with_replacement(range(len(weights)), 2)
+    )
     return F.sqrt(F.greatest(variance, F.lit(0.0)) + bias * bias)
 
 

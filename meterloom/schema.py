@@ -9,6 +9,9 @@ CIRCUITS = ("sub_metering_1", "sub_metering_2", "sub_metering_3")
 MEASURES = (ACTIVE_POWER, REACTIVE_POWER, VOLTAGE, INTENSITY, *CIRCUITS)
 SOURCE_FIELDS = ("reading_date", "reading_time", *MEASURES)
 
+# What a reading gains by being delivered online.
+DELIVERY_COLUMNS = ("reading_id", "meter_id", "received_at")
+
 # What the voltage models predict from; a saved model addresses them by this position.
 FEATURES = (ACTIVE_POWER, REACTIVE_POWER, INTENSITY)
 

@@ -9,23 +9,18 @@ from meterloom.jobs.prediction import PREDICTIONS_SCHEMA
 from meterloom.models.model import VoltageModel
 from meterloom.models.scoring import side_by_side
 from meterloom.operators.cleaning import complete_readings
+from meterloom.schema import DELIVERY_COLUMNS
 from meterloom.streaming.batches import read_appended, writer
 
 NAME = "arrival_predictions"
 SCHEMA = f"reading_id bigint, meter_id bigint, received_at timestamp_ntz, {PREDICTIONS_SCHEMA}"
 
 
-def score_arrivals(readings: DataFrame, models: Mapping[str, VoltageModel]) -> DataFrame:
-    """The complete readings with their arrival time and each model's prediction."""
-    keep = ("reading_id", "meter_id", "received_at")
-    return side_by_side(complete_readings(readings, *keep), models, *keep)
-
-
 def start(
     readings: DataFrame, output_dir: str, every: str | None = None, *, models: Mapping[str, VoltageModel]
 ) -> StreamingQuery:
     """Append predictions to the stored table; Spark's file sink commits each batch exactly once."""
-    scored = score_arrivals(readings, models)
+    scored = side_by_side(complete_readings(readings, *DELIVERY_COLUMNS), models, *DELIVERY_COLUMNS)
     return writer(scored, output_dir, NAME, every).format("parquet").start(f"{output_dir}/{NAME}")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions.clock import floor_to_hours, hours, period_label
 from meterloom.operators.cleaning import parse
-from meterloom.schema import ACTIVE_POWER, VOLTAGE
+from meterloom.schema import ACTIVE_POWER, DELIVERY_COLUMNS, VOLTAGE
 from meterloom.streaming.batches import append_batch, read_appended, writer
 from meterloom.streaming.growing import GrowingTable
 
@@ -32,9 +32,8 @@ def _table(spark: SparkSession, output_dir: str) -> GrowingTable:
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:
-    keep = ("reading_id", "meter_id", "received_at")
     return (
-        parse(readings, *keep, required=["reading_ts"], optional=[ACTIVE_POWER, VOLTAGE])
+        parse(readings, *DELIVERY_COLUMNS, required=["reading_ts"], optional=[ACTIVE_POWER, VOLTAGE])
         .withColumn("window_start", floor_to_hours(F.col("reading_ts"), WINDOW_HOURS))
         .withColumn("is_late", F.col("received_at") > F.col("window_start") + hours(WINDOW_HOURS + GRACE_HOURS))
     )
@@ -63,7 +62,9 @@ def start(readings: DataFrame, output_dir: str, every: str | None = None) -> Str
         append_batch(_in_windows(rows).where("is_late").drop("is_late"), f"{output_dir}/late_readings", batch)
         table.add(_window_totals(_in_windows(rows)), batch)
 
-    return writer(readings, output_dir, NAME, every).foreachBatch(store).start()
+    # Spark cannot tell which columns a batch function will use, and would read them all.
+    needed = readings.select(*DELIVERY_COLUMNS, "reading_date", "reading_time", ACTIVE_POWER, VOLTAGE)
+    return writer(needed, output_dir, NAME, every).foreachBatch(store).start()
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
