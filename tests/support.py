@@ -36,9 +36,9 @@ _COLUMNS = {
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session that retries a failed task, in a zone with daylight saving, which no result may depend on."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
