@@ -6,21 +6,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from meterloom.llm.batches import bounds, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 48
+CACHE_BYTES = 48 * 1024**2
+
+_ENTRY = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.uint32())})
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, truncation or padding.
 
-    A byte-level tokenizer never merges across the start of white space. Its texts are cut there, and the pieces are
-    looked up in a cache of bounded size. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges a word with the white space or punctuation after it. Its texts are cut there,
+    and the pieces are looked up in a cache of bounded size. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -30,7 +32,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _works_word_by_word(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _ENTRY.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each has. A null text has none."""
@@ -38,29 +40,33 @@ class Encoder:
         data, text_edges = b"".join(raw), bounds(np.fromiter(map(len, raw), np.int64, len(raw)))
         is_edge = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_edge[2:-1] = _starts_white_space(np.frombuffer(data, np.uint8))
+            is_edge[2:-1] = _follows_word(np.frombuffer(data, np.uint8))
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
 
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        index = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(bounds(sizes)[index], sizes[index])]
-        return ids, np.diff(bounds(sizes[index])[np.searchsorted(edges, text_edges)])
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        encoded = list(map(self._cache.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        fresh = self._tokenizer.encode_batch_fast([word.decode() for word in words[unknown]], add_special_tokens=False)
-        for place, word, encoding in zip(unknown, words[unknown], fresh):
-            encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(word) <= _CACHED_WORD_BYTES:
-                self._cache[word] = encoded[place]
-        return encoded
+        encoded = self._look_up(words.dictionary)
+        sizes, index = encoded.value_lengths().to_numpy(), words.indices.to_numpy()
+        ids = encoded.flatten().to_numpy()[ranges(bounds(sizes)[index], sizes[index])]
+        return ids.astype(ID_TYPE, copy=False), np.diff(bounds(sizes[index])[np.searchsorted(edges, text_edges)])
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._cache["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        texts = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        fresh = pa.table([new_words, [encoding.ids for encoding in encodings]], schema=_ENTRY)
+        ids = pa.concat_tables([self._cache.filter(places.is_valid()), fresh])["ids"].combine_chunks()
+
+        self._cache = pa.concat_tables([self._cache, fresh]) if len(fresh) else self._cache
+        while self._cache.nbytes > CACHE_BYTES:
+            # Frequent words were met early, so the latest entries make room.
+            self._cache = self._cache.slice(0, len(self._cache) * 3 // 4).combine_chunks()
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
 
 @lru_cache(maxsize=1)
@@ -72,18 +78,23 @@ def encoder(definition: str) -> Encoder:
 def _works_word_by_word(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    takes_space = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    spans_a_cut = any(
+        token["lstrip"] or token["rstrip"] or not set(token["content"]).isdisjoint(" \n.,")
         for token in definition.get("added_tokens", [])
     )
-    return is_byte_level and not (splitter.get("add_prefix_space") or definition.get("normalizer") or takes_space)
+    return is_byte_level and not (splitter.get("add_prefix_space") or definition.get("normalizer") or spans_a_cut)
 
 
-def _starts_white_space(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on, whether it is a space or line feed after a character that is no white space.
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on, whether a token certainly starts there.
 
-    That is certain after visible ASCII and after the two-byte characters from U+00C0 on; elsewhere no cut is made.
+    One does at a space or line feed after a visible character, and at a point or comma after a letter. Only ASCII and
+    two-byte characters are recognised; a cut that is not made costs time but changes no id.
     """
     here, before, lead = data[2:], data[1:-1], data[:-2]
     after_visible = (before > 0x20) & (before < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-    return ((here == 0x20) | (here == 0x0A)) & after_visible
+    small = before | 0x20
+    # U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    after_letter = (small >= ord("a")) & (small <= ord("z")) | (lead == 0xC3) & (small != 0xB7)
+    is_space, is_mark = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
+    return is_space & after_visible | is_mark & after_letter

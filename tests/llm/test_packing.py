@@ -15,7 +15,7 @@ from meterloom.session import SHUFFLE_WIDTH, setting, small_table
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZ7.éß中😀\0", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZ7.,!×÷éß中😀\0", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -33,6 +33,13 @@ def test_cached_encoding_equals_the_tokenizer(both_encoders, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), [len(one) for one in expected])
 
 
+def test_a_full_cache_changes_no_id(both_encoders, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 2000)
+    plain, cached = both_encoders
+    for text in (prose(300, seed) for seed in range(5)):
+        assert cached.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 40)))
 def test_the_plan_equals_placing_one_piece_at_a_time(histogram):
