@@ -12,7 +12,7 @@ from meterloom.models.linear import MODEL_COLUMNS, TERMS_SCHEMA, least_squares,
 from meterloom.models.model import MODEL_KINDS, MODEL_LABELS, VoltageModel
 from meterloom.models.scoring import Errors, evaluate, prediction_name, side_by_side
 from meterloom.models.store import ModelStore
-from meterloom.operators.moments import moments_of
+from meterloom.operators.moments import Moments, moments_by, moments_of
 from meterloom.operators.sampling import split_readings
 from meterloom.schema import VOLTAGE
 from meterloom.session import cached, small_table
@@ -36,10 +36,10 @@ def metric_report_file(output_dir: str) -> str:
 
 
 def fit_and_save(
-    training: DataFrame, store: ModelStore, kinds: Sequence[str] = MODEL_KINDS
+    training: DataFrame, store: ModelStore, kinds: Sequence[str] = MODEL_KINDS, moments: Moments | None = None
 ) -> dict[str, VoltageModel]:
     """Fit on complete readings and, once every fit has succeeded, save. Returns the reloaded models."""
-    models = fit_models(training, kinds)
+    models = fit_models(training, kinds, moments)
     if not models:
         log.error("There are no complete readings to train on; %s stays as it is.", store.path)
     return store.save(models, STANDARD_SETTINGS)
@@ -62,12 +62,13 @@ def train(readings: DataFrame, key: str, output_dir: str, *, as_spark_ml: bool =
     """
     spark, held_out = readings.sparkSession, F.col("held_out")
     with cached(split_readings(readings, key=key)) as split:
-        sizes = split.agg(F.count_if(~held_out), F.count_if(held_out)).first()
+        sides = moments_by(split, "held_out", MODEL_COLUMNS)
+        sizes = [sides[side].count if side in sides else 0 for side in (False, True)]
         if as_spark_ml:
             reloaded = fit_and_save_spark_ml(split.where(~held_out), output_dir)
             models = {kind: spark_ml.to_voltage_model(model) for kind, model in reloaded.items()}
         else:
-            models = fit_and_save(split.where(~held_out), model_store(spark, output_dir))
+            models = fit_and_save(split.where(~held_out), model_store(spark, output_dir), moments=sides.get(False))
         found = evaluate(split.where(held_out), models)
     errors = {label: found.get(kind, Errors()) for kind, label in MODEL_LABELS.items()}
     metrics = [(label, e.rmse, e.mae, e.r2) for label, e in errors.items()]

@@ -1,20 +1,17 @@
 """Types of home, found by k-means on the shape of each meter's daily load curve."""
 
-import logging
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterloom.functions.draws import SEED
+from meterloom.models.model import UnsettledFitError
 from meterloom.operators.cleaning import parse
 from meterloom.operators.load import HOURS_OF_DAY, hourly_profiles
 from meterloom.schema import ACTIVE_POWER
 from meterloom.session import materialize
 
-log = logging.getLogger(__name__)
-
 HOME_TYPES = 4
 _MAX_PASSES = 100
 _SAME_PLACE = 1e-9
@@ -77,7 +74,5 @@ def _settle(shapes: DataFrame, centres: list[list[float]], count: int) -> tuple[
         if len(clusters) < count and farthest.distance > _SAME_PLACE:
             centres.append(farthest.load_shape)
         elif moved <= _SAME_PLACE:
-            break
-    else:
-        log.warning("The clusters have not settled after %d passes.", _MAX_PASSES)
-    return members, clusters
+            return members, clusters
+    raise UnsettledFitError(f"The clusters have not settled after {_MAX_PASSES} passes.")

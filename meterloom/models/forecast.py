@@ -23,7 +23,10 @@ _CLOSING_SECONDS = 300
 # A home's habit for an hour starts from its overall mean, which counts like this many days.
 _HABIT_PRIOR_DAYS = 2
 _RIDGE = 0.001
-_MIN_TRAINING_HOURS = 50
+# Before anything is learnt, the forecast weighs the last hour's closing load and the habit like this.
+_PRIOR_CLOSING, _PRIOR_HABIT = 0.6, 0.4
+# That belief counts like this many hours of training data.
+_PRIOR_HOURS = 50
 
 
 def _examples(readings: DataFrame) -> DataFrame:
@@ -56,27 +59,29 @@ def _examples(readings: DataFrame) -> DataFrame:
             {
                 "follows": F.lag("hour_start").over(by_time) + hours(1) == F.col("hour_start"),
                 "previous_power": last_hour[0],
+                "prior": _PRIOR_CLOSING * last_hour[1] + _PRIOR_HABIT * F.col("habit"),
                 "inputs": F.array(*last_hour, "habit", "level", *time_of_day),
             }
         )
         .where("follows")
-        .select("meter_id", "hour_start", "actual_power", "previous_power", "inputs")
+        .select("meter_id", "hour_start", "actual_power", "previous_power", "prior", "inputs")
     )
 
 
 def forecast_next_hour(readings: DataFrame, learn_until: datetime) -> DataFrame:
     """Learn from the hours before ``learn_until`` and forecast every later hour that follows a logged one.
 
-    With too little history to learn from, the forecast is the load of the hour before.
+    The model corrects a fixed prior forecast, and is shrunk the more towards it, the fewer hours it has seen.
     """
     examples = materialize(_examples(readings))
-    is_past = F.col("hour_start") < moment_literal(learn_until)
-    training = examples.where(is_past & is_finite(F.col("actual_power")) & F.forall("inputs", is_finite))
-    forecast = previous = F.col("previous_power")
-    if training.count() >= _MIN_TRAINING_HOURS:
-        learner = LinearRegression(labelCol="actual_power", regParam=_RIDGE, solver="normal")
-        model = learner.fit(training.withColumn("features", array_to_vector("inputs")))
+    is_past, miss = F.col("hour_start") < moment_literal(learn_until), F.col("actual_power") - F.col("prior")
+    training = examples.where(is_past & is_finite(miss) & F.forall("inputs", is_finite))
+    forecast = F.col("prior")
+    if seen := training.count():
+        learner = LinearRegression(regParam=_RIDGE + _PRIOR_HOURS / seen, solver="normal")
+        model = learner.fit(training.select(array_to_vector("inputs").alias("features"), miss.alias("label")))
         weights = model.coefficients.toArray().tolist()
-        fitted = model.intercept + sum(weight * F.col("inputs")[place] for place, weight in enumerate(weights))
-        forecast = F.when(is_finite(fitted), fitted).otherwise(previous)
-    return examples.where(~is_past).withColumn("forecast_power", forecast).drop("inputs")
+        correction = model.intercept + sum(weight * F.col("inputs")[place] for place, weight in enumerate(weights))
+        forecast += seen / (seen + _PRIOR_HOURS) * correction
+    forecast = F.when(is_finite(forecast), forecast).otherwise(F.col("previous_power"))
+    return examples.where(~is_past).withColumn("forecast_power", forecast).drop("prior", "inputs")

@@ -23,6 +23,10 @@ BOOSTING_STEP = 0.1
 PARAMETER_SCHEMA = f"intercept double, coefficients array<double>, trees {TREES_TYPE}"
 
 
+class UnsettledFitError(RuntimeError):
+    """An iterative fit has used all its passes without converging."""
+
+
 class Node(NamedTuple):
     """A split, which sends values up to its threshold to the left, or a leaf with only a value."""
 
@@ -94,6 +98,7 @@ class VoltageModel:
         """Into how many cells the thresholds cut the features: at most 32,768 for trees grown on 32 bins."""
         return math.prod(len(values) + 1 for values in self.thresholds)
 
+    @cached_property
     def grid(self) -> np.ndarray:
         """The trees' sum in each of those cells, with an axis per feature."""
         return self._sum_of_trees(np.ix_(*(np.append(values, np.inf) for values in self.thresholds)))

@@ -15,7 +15,7 @@ from meterloom.functions.draws import SEED
 from meterloom.models.binning import BIN_COLUMNS, with_own_bins
 from meterloom.models.cell_trees import Cells, grow_boosted, grow_forest
 from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, with_least_squares
-from meterloom.models.model import BINS, MODEL_KINDS, PARAMETER_SCHEMA, VoltageModel
+from meterloom.models.model import BINS, MODEL_KINDS, PARAMETER_SCHEMA, Node
 from meterloom.models.scoring import prediction_name
 from meterloom.operators.lookup import lookup
 from meterloom.operators.moments import moments
@@ -119,12 +119,26 @@ def score_samples(samples: DataFrame, models: DataFrame) -> DataFrame:
     predicted = ", ".join(f"{prediction_name(kind)} double" for kind in MODEL_KINDS)
 
     def score_meter(sample: pa.Table, own_models: pa.Table) -> pa.Table:
-        features = [sample[feature].to_numpy() for feature in FEATURES]
+        features = np.array([sample[feature].to_numpy() for feature in FEATURES])
         columns = {prediction_name(kind): pa.nulls(len(sample), pa.float64()) for kind in MODEL_KINDS}
-        for record in own_models.to_pylist():
-            columns[prediction_name(record["model_kind"])] = VoltageModel.from_record(record).predict(features)
+        for place, kind in enumerate(own_models["model_kind"].to_pylist()):
+            intercept, coefficients = (own_models[name][place].as_py() for name in ("intercept", "coefficients"))
+            linear = intercept + np.array(coefficients) @ features[: len(coefficients)]
+            columns[prediction_name(kind)] = linear + _sum_of_trees(own_models["trees"][place].values, features)
         ids = {name: sample[name] for name in ("reading_id", "meter_id")}
         return pa.table({**ids, "actual_voltage": sample[VOLTAGE], **columns})
 
     schema = f"reading_id bigint, meter_id bigint, actual_voltage double, {predicted}"
     return _by_meter(samples).cogroup(_by_meter(models)).applyInArrow(score_meter, schema)
+
+
+def _sum_of_trees(trees: pa.StructArray, features: np.ndarray) -> np.ndarray:
+    """Walk all trees for all readings at once, a level at a time, on the stored arrays themselves."""
+    nodes, sizes = trees.field("nodes").flatten(), trees.field("nodes").value_lengths().to_numpy()
+    feature, threshold, left, right, leaf_value = (nodes.field(name).fill_null(-1).to_numpy() for name in Node._fields)
+    roots, readings = (np.cumsum(sizes) - sizes)[:, None], np.arange(features.shape[1])
+    at = np.repeat(roots, len(readings), axis=1)
+    while (is_split := feature[at] >= 0).any():
+        child = np.where(features[feature[at], readings] <= threshold[at], left[at], right[at])
+        at = np.where(is_split, roots + child, at)
+    return trees.field("weight").to_numpy() @ leaf_value[at]

@@ -39,7 +39,7 @@ def prepare(complete: DataFrame, models: Sequence[VoltageModel]) -> tuple[DataFr
 
 
 def _tabulated(complete: DataFrame, models: Sequence[VoltageModel], edges: list[np.ndarray]) -> Predict:
-    grids = [model.grid() for model in models]
+    grids = [model.grid for model in models]
     # All grids lie in one array. Per model, feature and joint bin, ``steps`` says how far to move in it.
     steps, start = [], 0
     for model, grid in zip(models, grids):

@@ -4,7 +4,6 @@ The coefficients and the scale of the errors are found together (Owen, 2007) by
 one aggregation of the readings, and meter data takes about four.
 """
 
-import logging
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -13,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.models.linear import MODEL_COLUMNS, TERMS_SCHEMA, least_squares, rmse_from_moments, solve, terms
-from meterloom.models.model import VoltageModel
+from meterloom.models.model import UnsettledFitError, VoltageModel
 from meterloom.operators.moments import Moments, moments_of, symmetric
 from meterloom.schema import FEATURES, VOLTAGE
 from meterloom.session import cached, small_table
 
-log = logging.getLogger(__name__)
-
 HUBER_LIMIT = 1.35
 
 _MAX_PASSES = 100
@@ -89,8 +86,7 @@ def _minimise(objective: _Objective, best: _Trial) -> _Trial:
             best, damping = trial, damping / 10
         else:
             damping = max(damping * 10, 0.01)
-    log.warning("The robust fit has not settled after %d passes.", _MAX_PASSES)
-    return best
+    raise UnsettledFitError(f"The robust fit has not settled after {_MAX_PASSES} passes.")
 
 
 def robust_fit(complete: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Fleet-wide statistics: correlations, percentiles, distinct counts and a sampled load curve."""
 
+import math
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import period_label
@@ -10,9 +11,8 @@ from meterloom.functions.draws import uniform
 from meterloom.operators.cleaning import parse
 from meterloom.operators.load import HOURS_OF_DAY
 from meterloom.operators.moments import Moments, moments_by
-from meterloom.operators.quantiles import equal_shares, quantiles, value_counts
 from meterloom.schema import ACTIVE_POWER, MEASURES
-from meterloom.session import cached, setting, small_table
+from meterloom.session import setting, small_table
 
 # Sketches keep 2^14 hashes: they are exact up to that count and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -41,15 +41,17 @@ def measure_correlations(readings: DataFrame) -> DataFrame:
 
 def measure_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles 1 to 99 of every measure, each a measured value within ``rank_error`` of its rank."""
-    with cached(value_counts(parse(readings, optional=MEASURES), MEASURES)) as counts:
-        found = quantiles(counts, equal_shares(100), rank_error)
-    rows = [
-        (measure, percentile, count, value)
-        for measure, (count, cuts) in found.items()
-        for percentile, value in enumerate(cuts, start=1)
-    ]
-    schema = "measure_name string, percentile_no int, value_count bigint, approx_value double"
-    return small_table(readings.sparkSession, rows, schema)
+    shares = F.lit([number / 100 for number in range(1, 100)])
+    # Spark's sketch is off by at most 1 / accuracy in rank; the factor leaves room for rounding in its merges.
+    accuracy = math.ceil(4 / rank_error)
+
+    def summary(measure: str) -> Column:
+        cuts = F.percentile_approx(measure, shares, accuracy).alias("cuts")
+        return F.struct(F.lit(measure).alias("measure_name"), F.count(measure).alias("value_count"), cuts)
+
+    summaries = parse(readings, optional=MEASURES).agg(F.array(*map(summary, MEASURES)).alias("summaries"))
+    cuts = summaries.select(F.inline("summaries")).select("*", F.posexplode("cuts").alias("place", "approx_value"))
+    return cuts.select("measure_name", (F.col("place") + 1).alias("percentile_no"), "value_count", "approx_value")
 
 
 def monthly_coverage(readings: DataFrame) -> DataFrame:

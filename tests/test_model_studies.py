@@ -1,7 +1,7 @@
 """The fitted and the randomised studies, against brute force or held-out accuracy."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,8 +11,9 @@ from meterloom.functions.clock import moment_literal
 from meterloom.functions.parsing import to_moment
 from meterloom.jobs.prediction import load_models
 from meterloom.jobs.training import model_store
-from meterloom.models import clusters, diagnostics, features, forecast, validation
-from meterloom.models.model import VoltageModel
+from meterloom.models import clusters, diagnostics, features, forecast, robust, validation
+from meterloom.models.fitting import TreeInput
+from meterloom.models.model import UnsettledFitError, VoltageModel
 from meterloom.plans import training
 from meterloom.schema import ACTIVE_POWER, FEATURES
 from meterloom.sources.tables import meter_readings
@@ -75,6 +76,25 @@ def test_cross_validation_holds_out_whole_meters(readings):
         assert max(tree_errors) < rmse_lr
 
 
+def test_a_folds_own_features_do_not_shape_the_models_tested_on_it(spark, monkeypatch):
+    """The trees are a function of the counts that they are grown on, so those are compared."""
+    first, second = (next(meter for meter in range(99) if ticket(meter) % 5 == fold) for fold in (0, 1))
+    grown_on = []
+    monkeypatch.setattr(TreeInput, "fit_all", lambda self: grown_on.append(sorted(self.counts.collect())) or {})
+    for spoilt in ({}, {ACTIVE_POWER: "99"}):
+        rows = household(300, meter=first) + [row | spoilt for row in household(200, meter=second, seed=2)]
+        validation.cross_validate(frame(spark, rows))
+    before, after = (counts for counts in grown_on if sum(row.weight for row in counts) == 300)
+    assert before == after
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, data_dir, monkeypatch):
+    for module, query in ((robust, training.robust_linear_fit), (clusters, training.load_profile_clusters)):
+        monkeypatch.setattr(module, "_MAX_PASSES", 0)
+        with pytest.raises(UnsettledFitError):
+            query(spark, data_dir)
+
+
 def test_a_lone_fold_has_nothing_to_train_on(spark):
     found = validation.cross_validate(frame(spark, household(5)))
     assert_same_rows(found, [(ticket(1) % 5, 0, 5, None, None, None)])
@@ -162,11 +182,21 @@ def test_the_forecast_beats_repeating_the_last_hour_and_never_looks_ahead(spark,
     assert_same_rows(*([(*r[:2], r.forecast_power) for r in rows if r.hour_start <= turn] for rows in (found, again)))
 
 
-def test_without_history_the_forecast_repeats_the_last_hour(spark):
+@pytest.mark.parametrize("days", [0, 1, 3, 10])
+def test_the_forecast_beats_repeating_the_last_hour_with_little_or_no_history(spark, medium_fleet, days):
+    recent = to_moment() >= moment_literal(training.FORECAST_START - timedelta(days=days))
+    found = forecast.forecast_next_hour(meter_readings(spark, medium_fleet).where(recent), training.FORECAST_START)
+    actual, previous, predicted = np.array([row[2:] for row in found.collect()]).T
+    assert len(actual) > 1000
+    assert rms(predicted - actual) <= 0.97 * rms(previous - actual)
+
+
+def test_without_history_the_forecast_weighs_the_closing_load_and_the_habit(spark):
     powers = [(0, 5, 1), (0, 9, 2), (1, 0, 4), (2, 0, "?"), (3, 0, 5)]
     rows = [reading(datetime(2024, 7, 1, hour, minute), global_active_power=power) for hour, minute, power in powers]
     found = forecast.forecast_next_hour(frame(spark, rows), training.FORECAST_START)
-    assert_same_rows(found, [(1, datetime(2024, 7, 1, 1), 4.0, 1.5, 1.5)])
+    closing = np.average([1, 2], weights=np.exp([5 / 5, 9 / 5]))
+    assert_same_rows(found, [(1, datetime(2024, 7, 1, 1), 4.0, 1.5, 0.6 * closing + 0.4 * 1.5)])
 
 
 def assert_settled(found, count):
