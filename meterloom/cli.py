@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.jobs import analytics, prediction, refresh, training
+from meterloom.jobs import analytics, archive, prediction, refresh, training
+from meterloom.jobs.ingest import load_lines
 from meterloom.models.store import MissingModelError, ModelStore
 from meterloom.operators.sampling import SAMPLE_SIZE
 from meterloom.plans.catalog import QUERIES, stores_output
 from meterloom.session import build_session
-from meterloom.sources.tables import replace_table
+from meterloom.sources.snapshots import unused_paths
+from meterloom.sources.tables import read_files, replace_table
 from meterloom.streaming import ingest, latest, model_error, refit, reports, retraining, scoring, status, windows
-from meterloom.streaming.batches import read_arrivals
+from meterloom.streaming.batches import await_all, read_arrivals
 
 _STREAMS = {
     "ingest": ingest,
@@ -53,7 +55,25 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run or resume one cycle of analytics, training and scoring."""
-    return refresh.run(spark, args.source, args.output, args.cycle, args.retry_delay)
+    run = refresh.run_on_files if args.from_files else refresh.run
+    return run(spark, args.source, args.output, args.cycle, args.retry_delay)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the new export files of a folder to a line archive."""
+    archive.run(spark, args.source, args.archive)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the new lines of a line archive into a typed table and a quarantine."""
+    lines, announcements = archive.read(spark, args.archive), read_files(spark, "export_files", args.announcements)
+    return load_lines(lines, announcements, args.output).groupBy("outcome", "reject_reason").count()
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what earlier runs left in a stored table and may be removed."""
+    for path in unused_paths(spark, args.table):
+        print(path)
 
 
 def _import_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,16 +84,13 @@ def _import_models(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job over a folder in which Parquet files arrive."""
-    job, options = _STREAMS[args.name], {}
+    job = _STREAMS[args.name]
     if job is retraining:
-        options["first_models"] = ModelStore(spark, args.models)
-    elif args.name in _STREAMS_WITH_MODELS:
-        options["models"] = prediction.load_models(spark, args.models)
-    arrivals = read_arrivals(spark, args.source, "export_lines" if job is ingest else "meter_readings")
-    started = job.start(arrivals, args.output, args.every, **options)
-    running = list(started) if job is retraining else [started]
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+        await_all(*job.start(spark, args.source, args.output, args.every, first_models=ModelStore(spark, args.models)))
+    else:
+        options = {"models": prediction.load_models(spark, args.models)} if args.name in _STREAMS_WITH_MODELS else {}
+        arrivals = read_arrivals(spark, args.source, "export_lines" if job is ingest else "meter_readings")
+        job.start(arrivals, args.output, args.every, **options).awaitTermination()
     return job.read(spark, args.output)
 
 
@@ -107,9 +124,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--match-on-voltage", action="store_true", help="combine predictions of equal voltages")
 
     sub = command("refresh", _refresh, source="table of delivered readings", output="folder for all outputs")
+    sub.add_argument("--from-files", action="store_true", help="the source is export files; save Spark ML folders")
     sub.add_argument("--cycle", help="name of the cycle to run or resume (default: the one due now)")
     sub.add_argument("--retry-delay", type=float, default=refresh.RETRY_DELAY_SECONDS, help="in seconds")
 
+    command("archive", _archive, source="folder in which export files land", archive="line archive")
+    command("ingest", _ingest, archive="line archive", announcements="table of announced files", output="folder")
+    command("unused", _unused, table="folder that holds a table's commits/ and data/")
     command("import-models", _import_models, source=_SPARK_ML_FOLDER, models="model store")
 
     sub = command("stream", _stream, source="folder of arriving files", output="folder for results and checkpoints")
@@ -137,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("meterloom").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(f"meterloom {args.command}"), args)
-    except MissingModelError as error:
+    except (MissingModelError, analytics.ForeignFolderError) as error:
         parser.exit(1, f"{error}\n")
     if result is not None:
         result.show()

@@ -49,6 +49,11 @@ def epoch_second(moment: Column) -> Column:
     return seconds_between(moment_literal(datetime(1970, 1, 1)), moment)
 
 
+def moment_of_epoch_second(second: Column) -> Column:
+    """The moment that ``epoch_second`` gives this number."""
+    return moment_literal(datetime(1970, 1, 1)) + F.lit(timedelta(seconds=1)) * second
+
+
 def period_label(moment: Column, level: str) -> Column:
     """The ``year``, ``month`` or ``day`` of a date or moment, like ``2023``, ``2023-03``, ``2023-03-05``."""
     width = {"year": 4, "month": 7, "day": 10}[level]

@@ -1,5 +1,6 @@
 """The analytics job: from export text to three published reports."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,15 @@ from meterloom.operators.reports import STACKED_SCHEMA, stacked_reports, unstack
 from meterloom.schema import MEASURES
 from meterloom.session import materialize, run_together, small_table
 from meterloom.sources.exports import read_exports
+from meterloom.sources.files import Files
 from meterloom.sources.publishing import replace_csv_file, replace_csv_folder
 from meterloom.sources.tables import open_source
 
 
+class ForeignFolderError(ValueError):
+    """The publish folder is in use for something else."""
+
+
 def default_publish_dir(output_dir: str) -> str:
     """Where the single report files go unless the caller says otherwise."""
     return f"{output_dir}/published"
@@ -37,12 +43,32 @@ def publish_reports(reports: dict[str, DataFrame], output_dir: str, publish_dir:
 
 
 def analyse(readings: DataFrame, output_dir: str, publish_dir: str | None = None) -> DataFrame:
-    """Compute the three reports in one scan of ``readings``, publish them, and return them stacked."""
+    """Compute the three reports in one scan of ``readings``, publish them, and return them stacked.
+
+    Afterwards the publish folder holds these three files only. Anything else in it is not deleted, but set aside in
+    the folder ``<publish_dir>_earlier``.
+    """
+    files, publish_dir = Files(readings.sparkSession), (publish_dir or default_publish_dir(output_dir)).rstrip("/")
+    _claim(files, publish_dir, output_dir)
     stacked = materialize(stacked_reports(readings))
-    publish_reports(unstack_reports(stacked), output_dir, publish_dir)
+    reports = unstack_reports(stacked)
+    publish_reports(reports, output_dir, publish_dir)
+    present = {f"{publish_dir}/{name}" for name in files.names(publish_dir)}
+    files.set_aside(present - {report_file(publish_dir, name) for name in reports}, f"{publish_dir}_earlier")
     return stacked
 
 
+def _claim(files: Files, publish_dir: str, output_dir: str) -> None:
+    """The job owns its default publish folder, and any other that was empty when it first published there."""
+    folder = files.qualified(publish_dir)
+    record = f"{output_dir}/publish_folders/{hashlib.sha256(folder.encode()).hexdigest()}"
+    if folder == files.qualified(default_publish_dir(output_dir)) or files.exists(record):
+        return
+    if files.names(publish_dir):
+        raise ForeignFolderError(f"{publish_dir} holds files of others; name an empty or new folder to publish in.")
+    files.write_text(record, folder)
+
+
 def run(spark: SparkSession, source: str, output_dir: str, publish_dir: str | None = None) -> DataFrame:
     """Show the first typed rows of the export text at ``source``, then publish its reports.
 

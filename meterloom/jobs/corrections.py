@@ -8,11 +8,13 @@ from meterloom.functions.parsing import to_day
 from meterloom.operators import versions
 from meterloom.schema import MEASURES_SCHEMA, VOLTAGE
 from meterloom.session import materialize
+from meterloom.sources.deliveries import pending_deliveries
+from meterloom.sources.layout import by_period_and_meter
 from meterloom.sources.snapshots import SnapshotTable
 
 
 def versions_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    """The winning version of every meter and moment, partitioned by month.
+    """The winning version of every meter and moment, partitioned by day and bucket of meters.
 
     Deletions stay in it, so that a late copy of a deleted reading cannot bring that reading back.
     """
@@ -20,18 +22,28 @@ def versions_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
         "meter_id bigint, reading_ts timestamp_ntz, is_correction boolean, changed_at timestamp_ntz, "
         f"change_id bigint, is_deleted boolean, {MEASURES_SCHEMA}"
     )
-    partition = period_label(F.col("reading_ts"), "month")
+    partition = by_period_and_meter(spark, "reading_ts")
     return SnapshotTable(spark, f"{output_dir}/current_readings", schema, versions.KEY, partition)
 
 
-def merge_readings(table: SnapshotTable, readings: DataFrame) -> None:
-    """Merge delivered readings into the table of versions."""
-    table.merge(versions.winning_versions(versions.delivered_versions(readings)), versions.winner_aggregates())
-
-
-def merge_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
-    """Merge corrections into the table of versions; only the periods that they name are rewritten."""
-    table.merge(versions.winning_versions(versions.corrected_versions(corrections)), versions.winner_aggregates())
+def merge(table: SnapshotTable, readings: DataFrame, corrections: DataFrame, batch: int | None = None) -> None:
+    """Merge readings and corrections into the table of versions. Only partitions in which one wins are rewritten."""
+    arrived = versions.delivered_versions(readings).unionByName(versions.corrected_versions(corrections))
+    changes = versions.winning_versions(arrived)
+    if table.exists():
+        changes = materialize(changes)
+        stored, _, _ = table.read_split(changes)
+        changes = versions.beating(changes, stored)
+    table.merge(changes, versions.winner_aggregates(), batch)
+
+
+def catch_up(spark: SparkSession, readings: str, corrections: str, output_dir: str) -> DataFrame:
+    """Merge the files at these two paths that have not been merged yet, and return the current readings."""
+    table, sources = versions_table(spark, output_dir), {"meter_readings": readings, "reading_corrections": corrections}
+    log_path = f"{output_dir}/current_readings/deliveries"
+    for delivery in pending_deliveries(spark, sources, log_path, table.last_batch() or 0):
+        merge(table, *delivery.tables.values(), delivery.number)
+    return versions.current_readings(table.read())
 
 
 def daily_report_table(spark: SparkSession, output_dir: str) -> SnapshotTable:

@@ -1,31 +1,33 @@
 """Each meter's daily voltage report, kept current by merging in only what has arrived since.
 
 The table stores sums and counts, so a late reading adds to its day without rereading that day. Each
-commit records up to which arrival time the table is complete.
+commit records how many batches of the logged source files the table includes.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import period_label
 from meterloom.operators.arrivals import arrival_cuts, arrived_between
 from meterloom.operators.cleaning import parse
 from meterloom.schema import VOLTAGE
+from meterloom.sources.deliveries import Delivery, pending_deliveries
+from meterloom.sources.layout import by_period_and_meter
 from meterloom.sources.snapshots import SnapshotTable
 
+BATCHES_PER_DELIVERY = 3
+
+_NAME = "meter_daily_totals"
 _KEY = ("meter_id", "reading_day")
 
 
 def totals_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    """The stored totals per meter and day, partitioned by month."""
+    """The stored totals per meter and day, partitioned by month and bucket of meters."""
     schema = (
         "meter_id bigint, reading_day date, reading_count bigint, voltage_count bigint, voltage_sum double, "
         "last_received_at timestamp_ntz"
     )
-    partition = period_label(F.col("reading_day"), "month")
-    return SnapshotTable(spark, f"{output_dir}/meter_daily_voltage", schema, _KEY, partition)
+    partition = by_period_and_meter(spark, "reading_day", "month")
+    return SnapshotTable(spark, f"{output_dir}/{_NAME}", schema, _KEY, partition)
 
 
 def _added_up() -> list[Column]:
@@ -33,15 +35,9 @@ def _added_up() -> list[Column]:
     return [*sums, F.max("last_received_at").alias("last_received_at")]
 
 
-def apply_batch(table: SnapshotTable, readings: DataFrame, through: datetime) -> None:
-    """Merge the readings that arrived after the last applied batch and no later than ``through``.
-
-    ``readings`` must be complete up to ``through``. A batch that is already covered changes nothing.
-    """
-    applied = table.last_batch()
-    batch = arrived_between(readings, applied and datetime.fromisoformat(applied), through)
-    totals = (
-        parse(batch, "meter_id", "received_at", required=["reading_day"], optional=[VOLTAGE])
+def _totals(readings: DataFrame) -> DataFrame:
+    return (
+        parse(readings, "meter_id", "received_at", required=["reading_day"], optional=[VOLTAGE])
         .groupBy(*_KEY)
         .agg(
             F.count("*").alias("reading_count"),
@@ -50,13 +46,28 @@ def apply_batch(table: SnapshotTable, readings: DataFrame, through: datetime) ->
             F.max("received_at").alias("last_received_at"),
         )
     )
-    table.merge(totals, _added_up(), batch=through.isoformat(timespec="microseconds"))
 
 
-def catch_up(table: SnapshotTable, readings: DataFrame, batches: int = 3) -> None:
-    """Apply all readings in order of arrival, in ``batches`` steps of which finished ones are skipped."""
-    for through in arrival_cuts(readings, batches):
-        apply_batch(table, readings, through)
+def _apply(table: SnapshotTable, delivery: Delivery) -> None:
+    """Merge a delivery in batches, in order of arrival. Its files fix the cuts, so finished batches can be skipped."""
+    readings = delivery.tables["meter_readings"]
+    cuts = arrival_cuts(readings, BATCHES_PER_DELIVERY)
+    batches = [arrived_between(readings, after, through) for after, through in zip([None, *cuts], cuts)] or [readings]
+    first = delivery.number * BATCHES_PER_DELIVERY - len(batches) + 1
+    for number, batch in enumerate(batches, start=first):
+        if delivery.starts_over and number == first:
+            table.replace(_totals(batch), number)
+        else:
+            table.merge(_totals(batch), _added_up(), number)
+
+
+def catch_up(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+    """Apply the files of the readings table at ``source`` that the stored report lacks, and return the report."""
+    table, log_path = totals_table(spark, output_dir), f"{output_dir}/{_NAME}/deliveries"
+    applied = (table.last_batch() or 0) // BATCHES_PER_DELIVERY
+    for delivery in pending_deliveries(spark, {"meter_readings": source}, log_path, applied):
+        _apply(table, delivery)
+    return report(table)
 
 
 def report(table: SnapshotTable) -> DataFrame:

@@ -1,7 +1,8 @@
 """Loading export lines exactly once: readings into a typed table, the rest into a quarantine.
 
 Both are partitions of one table, ``outcome=accepted`` and ``outcome=quarantined``, so a single pass and
-a single commit fill them.
+a single commit fill them. Announcements may come weeks after their files, so the lines of unannounced files wait in
+a quarantine of their own, and every load judges them again.
 """
 
 import logging
@@ -10,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.export_lines import classify_lines
+from meterloom.schema import TABLE_SCHEMAS
 from meterloom.sources.exports import is_data_line
 from meterloom.sources.files import Files
+from meterloom.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+_KEY = ["file_id", "line_no"]
+_WAITING_SCHEMA = f"{TABLE_SCHEMAS['export_lines']}, reject_reason string"
+
 
 def with_outcome(classified: DataFrame) -> DataFrame:
     """Add the ``outcome`` of classified lines; only the quarantined ones keep their raw text."""
@@ -28,27 +34,35 @@ def with_outcome(classified: DataFrame) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
-    """Add the data lines that ``<output_dir>/lines`` does not hold yet, and return all that it then holds.
+    """Add the data lines that ``output_dir`` does not hold yet, and return all that it then holds.
 
     Lines are recognised by file and line number. Loading the same files again adds nothing, and a file
-    that was cut off, or a load that was stopped halfway, is completed by the next one.
+    that was cut off, or a load that was stopped halfway, is completed by the next one. A waiting line is
+    placed once ``files`` announces it, even if it is no longer among ``lines``.
     """
     spark, path = lines.sparkSession, f"{output_dir}/lines"
-    first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
+    waiting = SnapshotTable(spark, f"{output_dir}/unannounced_lines", _WAITING_SCHEMA, _KEY)
+    waited = waiting.read().drop("reject_reason")
+    pending = lines.where(is_data_line()).join(waited, _KEY, "left_anti").select(*waited.columns).union(waited)
+    first, last = pending.agg(F.min("file_id"), F.max("file_id")).first()
 
     def loaded() -> DataFrame:
         """Bounding the ids lets the scan skip the rest of the history."""
         keys = spark.read.schema("file_id bigint, line_no bigint").parquet(path)
         return keys.where(F.col("file_id").between(first, last))
 
-    pending, held_before, is_first_load = lines.where(is_data_line()), 0, not Files(spark).exists(path)
+    held_before, is_first_load = 0, not Files(spark).exists(path)
     if not is_first_load:
-        pending, held_before = pending.join(loaded(), ["file_id", "line_no"], "left_anti"), loaded().count()
-    expected = pending.count()
-    outcomes = with_outcome(classify_lines(pending, files))
+        pending, held_before = pending.join(loaded(), _KEY, "left_anti"), loaded().count()
+    outcomes, is_announced = with_outcome(classify_lines(pending, files)), F.isnotnull("meter_id")
+    expected, unannounced = outcomes.agg(F.count_if(is_announced), F.count_if(~is_announced)).first()
     if expected or is_first_load:
-        outcomes.write.mode("append").partitionBy("outcome").parquet(path)
+        outcomes.where(is_announced).write.mode("append").partitionBy("outcome").parquet(path)
     if (added := loaded().count() - held_before) != expected:
         raise RuntimeError(f"{expected} data lines were due, but {added} were accepted or quarantined in {path}.")
-    log.info("Loaded %d new lines into %s.", added, path)
-    return spark.read.schema(outcomes.schema).parquet(path)
+    # Lines stop waiting only now that they are stored, so a stop in between loses none.
+    if added or unannounced != waited.count():
+        waiting.replace(outcomes.where(~is_announced).select(*waited.columns, "reject_reason"))
+    log.info("Loaded %d new lines into %s; %d wait for an announcement.", added, path, unannounced)
+    placed = spark.read.schema(outcomes.schema).parquet(path)
+    return placed.unionByName(with_outcome(waiting.read()), allowMissingColumns=True)

@@ -28,6 +28,15 @@ def load_models(spark: SparkSession, path: str) -> dict[str, VoltageModel]:
     return ModelStore(spark, path).newest()
 
 
+def scored_sample(
+    readings: DataFrame, key: str, models: Mapping[str, VoltageModel], *keep: str, size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """The ``keep`` columns, voltage and predictions of about ``size`` readings, drawn by ``key``."""
+    # Rebalancing gathers the few sampled rows, so that not every scanning task leaves an empty file.
+    sample = sample_complete(readings, key, size, *keep).hint("rebalance")
+    return materialize(side_by_side(sample, models, *keep))
+
+
 def score_sample(
     readings: DataFrame,
     key: str,
@@ -42,11 +51,9 @@ def score_sample(
     A row holds the three predictions for one reading. With ``matched_on_voltage`` it holds instead one
     combination of predictions for sampled readings that share a voltage.
     """
-    # Rebalancing gathers the few sampled rows, so that not every scanning task leaves an empty file.
-    sample = sample_complete(readings, key, size).hint("rebalance")
-    scored = materialize(side_by_side(sample, models))
-    result = match_on_voltage(scored) if matched_on_voltage else scored
-    replace_csv_file(result, predictions_file(output_dir))
+    scored = scored_sample(readings, key, models, size=size)
+    result = materialize(match_on_voltage(scored)) if matched_on_voltage else scored
+    replace_csv_file(result, predictions_file(output_dir), is_ordered=matched_on_voltage)
     return result
 
 

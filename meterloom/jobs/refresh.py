@@ -1,7 +1,8 @@
 """The two-hourly refresh: analytics, then training, then scoring with the models just trained.
 
-A scheduler calls ``run`` every two hours. A finished stage leaves a marker under the cycle's name, so
-calling it again for the same cycle continues where it stopped.
+A scheduler calls ``run`` or ``run_on_files`` every two hours. A finished stage leaves a marker under the cycle's
+name, so calling it again for the same cycle continues where it stopped. By default a cycle is named after the hour
+that is due, in UTC, and the state of the source, so that a call after new files have come starts afresh.
 """
 
 import logging
@@ -10,24 +11,30 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import REFRESH_HOURS
 from meterloom.jobs import analytics, prediction, training
+from meterloom.models import spark_ml
 from meterloom.models.model import MODEL_LABELS
 from meterloom.models.scoring import prediction_name
 from meterloom.operators.reports import CIRCUIT_REPORT, POWER_REPORT, VOLTAGE_REPORT
 from meterloom.schema import CIRCUITS
 from meterloom.session import small_table
+from meterloom.sources.deliveries import fingerprint
+from meterloom.sources.exports import read_export_snapshot
 from meterloom.sources.files import Files
-from meterloom.sources.publishing import read_csv, read_metric_report
-from meterloom.sources.tables import open_source, read_readings
+from meterloom.sources.publishing import read_csv, read_metric_report, replace_csv_file
+from meterloom.sources.tables import open_source, read_readings, replace_table
 
 log = logging.getLogger(__name__)
 
 RETRY_DELAY_SECONDS = 300
 SUMMARY_SCHEMA = "output_name string, row_count bigint, headline double"
+FIGURES_SCHEMA = "output_name string, item string, figure double, figure_rf double, figure_gbt double"
+
+_METRICS, _PREDICTIONS, _SCORED_LINES = "model_results", "voltage_predictions", "scored_lines"
 
 
 def cycle_name(moment: datetime) -> str:
@@ -42,26 +49,58 @@ def run(
     cycle: str | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Run the unfinished stages of ``cycle`` (by default the one due now, in UTC) on a readings table.
+    """Run the unfinished stages of ``cycle`` on a readings table, with the models in a model store.
 
     Returns the summary of what is published. A missing or empty source is logged as an error; nothing is
     written and no rows are returned.
     """
-    readings = open_source(spark, source, read_readings)
-    if readings is None:
+    if not _run_stages(spark, source, output_dir, cycle, retry_delay, from_files=False):
         return small_table(spark, [], SUMMARY_SCHEMA)
-    files, store = Files(spark), training.model_store(spark, output_dir)
-    cycle = cycle or cycle_name(datetime.now(UTC))
+    return published_summary(spark, output_dir)
+
+
+def run_on_files(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    cycle: str | None = None,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+) -> DataFrame:
+    """Like ``run``, on a semicolon file or a folder of them, with the models in Spark ML's own folders.
+
+    Returns every published figure.
+    """
+    if not _run_stages(spark, source, output_dir, cycle, retry_delay, from_files=True):
+        return small_table(spark, [], FIGURES_SCHEMA)
+    return published_figures(spark, output_dir)
+
+
+def _run_stages(
+    spark: SparkSession, source: str, output_dir: str, cycle: str | None, retry_delay: float, *, from_files: bool
+) -> bool:
+    files = Files(spark)
+    if cycle is None and files.exists(source):
+        # Taken before the source is read, so a file that lands in between causes a further cycle and is not missed.
+        cycle = f"{cycle_name(datetime.now(UTC))}-{fingerprint(spark, source)}"
+    readings = open_source(spark, source, read_export_snapshot if from_files else read_readings)
+    if readings is None:
+        return False
+    key = "line_text" if from_files else "reading_id"
+    models_path = output_dir if from_files else training.model_store(spark, output_dir).path
 
     def score() -> None:
-        if files.exists(store.path):
-            prediction.score_sample(readings, "reading_id", store.newest(), output_dir)
-        else:
+        if not (spark_ml.saved_kinds(spark, models_path) if from_files else files.exists(models_path)):
             log.error("No cycle has had readings to train on yet, so nothing is scored.")
+        elif from_files:
+            scored = prediction.scored_sample(readings, key, prediction.load_models(spark, models_path), key)
+            replace_table(scored, output_dir, _SCORED_LINES)
+            replace_csv_file(scored.drop(key), prediction.predictions_file(output_dir))
+        else:
+            prediction.score_sample(readings, key, prediction.load_models(spark, models_path), output_dir)
 
     stages = {
         "analytics": lambda: analytics.analyse(readings, output_dir),
-        "training": lambda: training.train(readings, "reading_id", output_dir),
+        "training": lambda: training.train(readings, key, output_dir, as_spark_ml=from_files),
         "scoring": score,
     }
     for name, stage in stages.items():
@@ -71,7 +110,7 @@ def run(
             continue
         _with_one_retry(name, stage, retry_delay)
         files.write_text(marker, datetime.now(UTC).isoformat())
-    return published_summary(spark, output_dir)
+    return True
 
 
 def _with_one_retry(name: str, stage: Callable[[], object], delay: float) -> None:
@@ -85,25 +124,57 @@ def _with_one_retry(name: str, stage: Callable[[], object], delay: float) -> Non
 
 def published_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read every published file back: its number of rows, and one figure by which to sanity-check it."""
-    files, published = Files(spark), analytics.default_publish_dir(output_dir)
-    circuits = ", ".join(f"avg_{circuit} double" for circuit in CIRCUITS)
-    linear_rmse = F.max(F.when(F.col("model") == MODEL_LABELS["lr"], F.col("rmse")))
-    outputs = {
-        POWER_REPORT: ("Time string, avg_power double", F.max("avg_power")),
-        VOLTAGE_REPORT: ("Date string, avg_voltage double", F.max("avg_voltage")),
-        CIRCUIT_REPORT: (circuits, F.max(f"avg_{CIRCUITS[0]}")),
-    }
-    contents = {
-        name: (read_csv(spark, analytics.report_file(published, name), schema), headline)
-        for name, (schema, headline) in outputs.items()
+    headlines = {
+        POWER_REPORT: F.max("avg_power"),
+        VOLTAGE_REPORT: F.max("avg_voltage"),
+        CIRCUIT_REPORT: F.max(f"avg_{CIRCUITS[0]}"),
+        _METRICS: F.max(F.when(F.col("model") == MODEL_LABELS["lr"], F.col("rmse"))),
+        _PREDICTIONS: F.avg(prediction_name("lr")),
     }
-    if files.exists(path := training.metric_report_file(output_dir)):
-        contents["model_results"] = read_metric_report(spark, path), linear_rmse
-    if files.exists(path := prediction.predictions_file(output_dir)):
-        scored = read_csv(spark, path, prediction.PREDICTIONS_SCHEMA)
-        contents["voltage_predictions"] = scored, F.avg(prediction_name("lr"))
     summaries = (
-        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), headline.alias("headline"))
-        for name, (rows, headline) in contents.items()
+        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), headlines[name].alias("headline"))
+        for name, rows in _published(spark, output_dir).items()
     )
     return reduce(DataFrame.unionByName, summaries)
+
+
+def published_figures(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read back every figure of a cycle on files. Errors and predictions have one per model, the linear one first."""
+    published = _published(spark, output_dir)
+    circuits = F.posexplode(F.array(*(f"avg_{circuit}" for circuit in CIRCUITS))).alias("place", "figure")
+    errors = published.get(_METRICS) or small_table(spark, [], training.METRICS_SCHEMA)
+
+    def of_each_model(metric: str) -> Column:
+        figures = (F.max(F.when(F.col("model") == name, F.col(metric))).alias(name) for name in MODEL_LABELS.values())
+        return F.struct(F.lit(metric).alias("item"), *figures)
+
+    items = {
+        POWER_REPORT: published[POWER_REPORT],
+        VOLTAGE_REPORT: published[VOLTAGE_REPORT],
+        CIRCUIT_REPORT: published[CIRCUIT_REPORT].select(circuits).selectExpr("string(place + 1)", "figure"),
+        _METRICS: errors.agg(F.array(*map(of_each_model, ("rmse", "mae", "r2"))).alias("all")).select(F.inline("all")),
+    }
+    if _PREDICTIONS in published:
+        scored = spark.read.parquet(f"{output_dir}/{_SCORED_LINES}")
+        items[_PREDICTIONS] = scored.select("line_text", *map(prediction_name, MODEL_LABELS)).distinct()
+    figures = small_table(spark, [], FIGURES_SCHEMA)
+    for name, rows in items.items():
+        named = rows.select(F.lit(name), "*").toDF(*figures.columns[: len(rows.columns) + 1])
+        figures = figures.unionByName(named, allowMissingColumns=True)
+    return figures
+
+
+def _published(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The published files by name. Without readings to train on there are only the three reports."""
+    files, folder = Files(spark), analytics.default_publish_dir(output_dir)
+    schemas = {
+        POWER_REPORT: "Time string, avg_power double",
+        VOLTAGE_REPORT: "Date string, avg_voltage double",
+        CIRCUIT_REPORT: ", ".join(f"avg_{circuit} double" for circuit in CIRCUITS),
+    }
+    contents = {name: read_csv(spark, analytics.report_file(folder, name), schema) for name, schema in schemas.items()}
+    if files.exists(path := training.metric_report_file(output_dir)):
+        contents[_METRICS] = read_metric_report(spark, path)
+    if files.exists(path := prediction.predictions_file(output_dir)):
+        contents[_PREDICTIONS] = read_csv(spark, path, prediction.PREDICTIONS_SCHEMA)
+    return contents

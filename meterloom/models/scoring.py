@@ -14,7 +14,7 @@ from meterloom.models.model import MODEL_KINDS, VoltageModel
 from meterloom.models.predictor import prepare
 from meterloom.models.store import VERSIONS_AT_ONCE, SavedModel
 from meterloom.schema import VOLTAGE
-from meterloom.session import materialize
+from meterloom.session import SHUFFLE_WIDTH, materialize
 
 
 class Errors(NamedTuple):
@@ -55,9 +55,21 @@ def match_on_voltage(scored: DataFrame) -> DataFrame:
     """Match the three prediction sets of a scored *sample* on the measured voltage.
 
     A voltage that occurs k times gives k cubed rows. For more than a sample use ``voltage_match_summary``.
+    Equal rows travel as one with a count. The first of the three places is dealt out over all tasks, and each task
+    unfolds the other two, in an order that is the same on every run.
     """
-    sets = (scored.select("actual_voltage", prediction_name(kind)) for kind in MODEL_KINDS)
-    return reduce(lambda matched, other: matched.join(other, "actual_voltage"), sets)
+    counted = scored.groupBy(*scored.columns).count()
+    entry = F.struct(*map(prediction_name, MODEL_KINDS), "count")
+    voltages = counted.groupBy("actual_voltage").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+    def unfolded(rows: DataFrame, kind: str) -> DataFrame:
+        chosen = rows.withColumn("entry", F.explode("entries"))
+        copies = chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "entry.count")))
+        return copies.withColumn(prediction_name(kind), F.col("entry")[prediction_name(kind)])
+
+    order, width = ["actual_voltage", "entry", "copy"], int(scored.sparkSession.conf.get(SHUFFLE_WIDTH))
+    dealt = unfolded(voltages, MODEL_KINDS[0]).repartitionByRange(width, *order).sortWithinPartitions(*order)
+    return reduce(unfolded, MODEL_KINDS[1:], dealt).select("actual_voltage", *map(prediction_name, MODEL_KINDS))
 
 
 def voltage_match_summary(scored: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MOMENTS_SCHEMA = "rows bigint, means array<double>, triangle array<double>"
-
 # Merging partial means leaves a constant column with a spread of a few units in the last place.
 SPREAD_NOISE = 1e-13
 

@@ -33,10 +33,10 @@ def random_split(readings: DataFrame, train_share: float = draws.TRAIN_PERCENT /
     return complete_readings(readings, "reading_id").select("reading_id", VOLTAGE, _split_name(held_out))
 
 
-def sample_complete(readings: DataFrame, key: str, size: int = SAMPLE_SIZE) -> DataFrame:
+def sample_complete(readings: DataFrame, key: str, size: int = SAMPLE_SIZE, *keep: str) -> DataFrame:
     """About ``size`` of the complete readings, or all if there are fewer, drawn by the digest of ``key``."""
     share = size / max(complete_readings(readings).count(), 1)
-    return complete_readings(readings.where(draws.ticket(key) / draws.TICKET_RANGE < share))
+    return complete_readings(readings.where(draws.ticket(key) / draws.TICKET_RANGE < share), *keep)
 
 
 def _candidates(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operators that follow one meter through time: smoothing, gaps, interpolation and voltage episodes.
+"""Operators that follow one meter through time: smoothing, resampling, gaps, interpolation and voltage episodes.
 
 No window here spans a meter's readings. Readings are first reduced to one row per meter and moment,
 so a meter's day has at most 86,400 rows however often they were sent. Windows run within a day (or an
@@ -8,18 +8,27 @@ hour), and what reaches across midnight is settled on a row or two per day.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_second, seconds_between
+from meterloom.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    epoch_second,
+    moment_of_epoch_second,
+    seconds_between,
+)
 from meterloom.functions.parsing import is_number
 from meterloom.operators.cleaning import parse
 from meterloom.operators.lookup import lookup
 from meterloom.operators.versions import by_key
-from meterloom.schema import ACTIVE_POWER, VOLTAGE
+from meterloom.schema import ACTIVE_POWER, DELIVERY_COLUMNS, VOLTAGE
 from meterloom.session import materialize
 
 # The supply band: 230 V plus or minus 10%.
 LOWEST_NORMAL_VOLTAGE = 207.0
 HIGHEST_NORMAL_VOLTAGE = 253.0
 
+QUARTER_HOUR_SECONDS = 900
+LONGEST_HOLD_SECONDS = 1800
+
 _MOMENT = ("meter_id", "reading_ts")
 _DAY = ("meter_id", "reading_day")
 
@@ -71,6 +80,41 @@ def rolling_power(readings: DataFrame) -> DataFrame:
     )
 
 
+def quarter_hours(readings: DataFrame) -> DataFrame:
+    """Each meter's covered seconds, time-weighted power and energy in every quarter of an hour that has any.
+
+    The latest delivery of a moment holds its power until the meter's next moment, and half an hour at most. One
+    without a usable power covers nothing, but still ends the hold before it.
+    """
+    second, day, quarter, held = (F.col(name) for name in ("second", "day", "quarter", "held"))
+    days = F.sequence(F.floor(second / SECONDS_PER_DAY), F.floor((second + LONGEST_HOLD_SECONDS - 1) / SECONDS_PER_DAY))
+    deliveries = parse(readings, *DELIVERY_COLUMNS, required=["reading_ts"], optional=[ACTIVE_POWER])
+    following = F.lead(second).over(Window.partitionBy("day", "meter_id").orderBy(second))
+    holds = (
+        by_key(deliveries)
+        .agg(F.max(F.struct("received_at", "reading_id", ACTIVE_POWER))[ACTIVE_POWER].alias("power"))
+        .withColumn("second", epoch_second(F.col("reading_ts")))
+        # The last half hour of a day is lent to the next day too, and each day keeps its own part of a hold.
+        .withColumn("day", F.explode(days))
+        .withColumn("start", F.greatest(second, day * SECONDS_PER_DAY))
+        .withColumn("end", F.least(following, second + LONGEST_HOLD_SECONDS, (day + 1) * SECONDS_PER_DAY))
+        .where("power IS NOT NULL AND start < end")
+    )
+    first_quarter = F.col("start") - F.pmod("start", F.lit(QUARTER_HOUR_SECONDS))
+    kilowatt_seconds = F.sum(F.col("power") * held)
+    return (
+        holds.withColumn("quarter", F.explode(F.sequence(first_quarter, F.col("end") - 1, F.lit(QUARTER_HOUR_SECONDS))))
+        .withColumn("held", F.least("end", quarter + QUARTER_HOUR_SECONDS) - F.greatest("start", quarter))
+        .groupBy("day", "meter_id", moment_of_epoch_second(quarter).alias("interval_start"))
+        .agg(
+            F.sum(held).cast("int").alias("covered_seconds"),
+            (kilowatt_seconds / F.sum(held)).alias("avg_power"),
+            (kilowatt_seconds / (SECONDS_PER_HOUR / 1000)).alias("energy_wh"),
+        )
+        .drop("day")
+    )
+
+
 def with_nearest_anchors(moments: DataFrame, wanted: Column) -> DataFrame:
     """Give the ``wanted`` moments their meter's nearest anchors strictly ``before`` and ``after`` them.
 

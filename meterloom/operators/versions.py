@@ -66,6 +66,14 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     return by_key(versions).agg(*winner_aggregates([name for name in MEASURES if name in versions.columns]))
 
 
+def beating(challengers: DataFrame, holders: DataFrame) -> DataFrame:
+    """The versions among ``challengers`` that take precedence over their key's version in ``holders``, if any."""
+    standing = F.struct(*PRECEDENCE, "is_deleted", *MEASURES)
+    held = holders.select(*(F.col(key).alias(f"held_{key}") for key in KEY), standing.alias("held"))
+    same_key = [F.col(key) == F.col(f"held_{key}") for key in KEY]
+    return challengers.join(held, [*same_key, F.col("held") >= standing], "left_anti")
+
+
 def current_readings(winners: DataFrame) -> DataFrame:
     """The winning versions that are not deletions, each with its ``origin``."""
     origin = F.when(F.col("is_correction"), "correction").otherwise("reading")

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.jobs import corrections, daily_voltage, ingest
-from meterloom.operators import export_lines, versions
+from meterloom.operators import export_lines, feeds
 from meterloom.session import materialize, output_folder
 from meterloom.sources.exports import joined_fields, write_export_text
-from meterloom.sources.tables import meter_readings, read_table
+from meterloom.sources.tables import meter_readings, read_table, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +48,17 @@ def export_readings_text(spark: SparkSession, data_dir: str, output_dir: str | N
     return fields.select("reading_id", joined_fields().alias("line_text"))
 
 
+def consolidate_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one history per home from the online and the file feed, showing where files fill gaps or disagree."""
+    files, lines = read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "export_lines")
+    history = feeds.consolidate(meter_readings(spark, data_dir), files, lines)
+    return replace_table(history, output_folder(spark, output_dir), "reading_history")
+
+
 def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one current reading per meter and moment, and merge the corrections into that table."""
-    table = corrections.versions_table(spark, output_folder(spark, output_dir))
-    corrections.merge_readings(table, meter_readings(spark, data_dir))
-    corrections.merge_corrections(table, read_table(spark, data_dir, "reading_corrections"))
-    return versions.current_readings(table.read())
+    sources = table_path(data_dir, "meter_readings"), table_path(data_dir, "reading_corrections")
+    return corrections.catch_up(spark, *sources, output_folder(spark, output_dir))
 
 
 def restate_daily_voltage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,6 +70,4 @@ def restate_daily_voltage(spark: SparkSession, data_dir: str, output_dir: str |
 
 def refresh_daily_voltage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring each meter's stored daily voltage up to date, batch by batch in order of arrival."""
-    table = daily_voltage.totals_table(spark, output_folder(spark, output_dir))
-    daily_voltage.catch_up(table, meter_readings(spark, data_dir))
-    return daily_voltage.report(table)
+    return daily_voltage.catch_up(spark, table_path(data_dir, "meter_readings"), output_folder(spark, output_dir))

@@ -69,6 +69,11 @@ def rolling_power_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.rolling_power(meter_readings(spark, data_dir))
 
 
+def resample_quarter_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every home's time-weighted power, energy and coverage on one quarter-hour grid, however often it logs."""
+    return timeline.quarter_hours(meter_readings(spark, data_dir))
+
+
 def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes in which a home's voltage left the band from 207 V to 253 V."""
     return timeline.voltage_excursions(meter_readings(spark, data_dir))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.models.store import saved_models
 from meterloom.session import output_folder
-from meterloom.sources.tables import meter_readings, table_path
+from meterloom.sources.tables import table_path
 from meterloom.streaming import ingest, latest, model_error, refit, reports, retraining, scoring, status, windows
-from meterloom.streaming.batches import read_arrivals
+from meterloom.streaming.batches import await_all, read_arrivals
 
 
 def _catch_up(
@@ -68,7 +68,7 @@ def stream_model_error(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_retrain_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the readings in order of arrival while the models are retrained and swapped in."""
-    folder = output_folder(spark, output_dir)
-    retraining.replay(meter_readings(spark, data_dir), folder, first_models=saved_models(spark, data_dir))
+    """Score arriving readings while the models are retrained at every two-hour boundary and swapped in."""
+    source, folder = table_path(data_dir, "meter_readings"), output_folder(spark, output_dir)
+    await_all(*retraining.start(spark, source, folder, first_models=saved_models(spark, data_dir)))
     return retraining.read(spark, folder)

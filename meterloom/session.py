@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 64 * 1024**2
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+OUTPUT_ROOT = "spark.meterloom.output.dir"
 
 _CHANGING_SETTINGS = threading.RLock()
 
@@ -47,8 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The caller's output folder or, without one, a new folder inside the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/meterloom-{uuid.uuid4().hex}"
+    """The caller's output folder or, without one, a new folder inside the one that ``OUTPUT_ROOT`` names.
+
+    A call that names neither wants only the rows returned, and what it stores goes to the shared scratch folder.
+    """
+    if chosen:
+        return chosen
+    root = spark.conf.get(OUTPUT_ROOT, None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/meterloom-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -71,12 +78,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the actions inside the block. Threads take turns, so it is always restored."""
     with _CHANGING_SETTINGS:
-        before = spark.conf.get(key)
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def fits_broadcast(rows: int, row_bytes: int) -> bool:

@@ -1,9 +1,11 @@
 """Meter export files: semicolon text with a header, as files or archived line by line in a table."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.operators.lookup import lookup
 from meterloom.schema import HEADER_NAMES, SEPARATOR, SOURCE_FIELDS, TABLE_SCHEMAS
+from meterloom.session import materialize
 
 # The layout knows no quoting or escaping, and spaces belong to the field.
 _LAYOUT = {
@@ -61,6 +63,40 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return split_data_lines(lines).select(*SOURCE_FIELDS, "line_text")
 
 
+def file_id(name: str) -> Column:
+    """The number in a file name like ``42.txt``. A file of any other name is known by a hash of that name."""
+    number = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(name)).alias("file_id")
+
+
+def read_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Text files as a line archive: every line without its LF or CRLF, and the first without a byte order mark.
+
+    A long file is read in blocks by many tasks. Lines are counted within their block, and only the blocks' sizes meet
+    to give each its first number.
+    """
+    block, serial = ["file", "block_start"], F.col("serial")
+    lines = materialize(
+        spark.read.text(list(paths), lineSep="\n").select(
+            F.unhex(F.md5("_metadata.file_path")).alias("file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            file_id("_metadata.file_name"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+        )
+    )
+    blocks = lines.groupBy(*block).agg(F.max(serial).alias("last_serial"), F.count("*").alias("lines"))
+    last_number = F.sum("lines").over(Window.partitionBy("file").orderBy("block_start"))
+    shifts = blocks.select(*block, "lines", (last_number - F.col("last_serial")).alias("shift"))
+    numbered = lookup(lines, shifts, block, spread_by="serial", key_rows="lines")
+    return numbered.select("file_id", (serial + F.col("shift")).alias("line_no"), "line_text")
+
+
+def read_export_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_export_text``, but the files are read only once, now, however often the result is used."""
+    return split_data_lines(read_numbered_lines(spark, path)).select(*SOURCE_FIELDS, "line_text")
+
+
 def write_export_text(fields: DataFrame, folder: str) -> int:
     """Replace the export files in ``<folder>/export``, one header each, and return the number of lines.
 

@@ -2,11 +2,15 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this process has created, which are the only ones the library removes.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Files:
     """Listing, renaming and small text files, with the session's Hadoop configuration."""
@@ -43,6 +47,17 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among the matches of a glob pattern; the others never leave the JVM."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its file system and without relative parts, as Spark reports it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def rename(self, source: str, target: str, *, replace: bool) -> None:
         """Move a finished file or folder into place. Without ``replace``, an existing target is an error."""
         system, location = self._locate(target)
@@ -52,21 +67,38 @@ class Files:
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
         context.rename(system.makeQualified(self._hadoop.Path(source)), system.makeQualified(location), options)
 
-    def new_folder(self, parent: str, prefix: str = "") -> "OwnFolder":
+    def set_aside(self, paths: Collection[str], keep_in: str) -> None:
+        """Move files or folders into a new folder inside ``keep_in`` that is named after the time. They stay there."""
+        if paths:
+            folder = f"{keep_in}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            system, location = self._locate(folder)
+            system.mkdirs(location)
+            for path in paths:
+                self.rename(path, f"{folder}/{posixpath.basename(path)}", replace=False)
+
+    def new_folder(self, parent: str, prefix: str = "") -> str:
         """Create a folder with a fresh name inside ``parent``."""
         path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
-        return OwnFolder(self, path)
+        _MADE_IN_THIS_RUN.add(path)
+        return path
+
+    def remove_if_own(self, path: str) -> None:
+        """Remove a new folder of this run, an entry in one, or a new text file of this run. Anything else stays."""
+        if not _MADE_IN_THIS_RUN.isdisjoint((path, posixpath.dirname(path))):
+            system, location = self._locate(path)
+            system.delete(location, True)
+            _MADE_IN_THIS_RUN.discard(path)
 
     @contextmanager
     def staging(self, target: str) -> Iterator[str]:
         """A hidden folder beside ``target`` in which to prepare it; removed afterwards."""
         folder = self.new_folder(posixpath.dirname(target.rstrip("/")) or ".", prefix="_staging-")
         try:
-            yield folder.path
+            yield folder
         finally:
-            folder.remove()
+            self.remove_if_own(folder)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -81,16 +113,5 @@ class Files:
             with closing(system.create(location)) as stream:
                 stream.write(text.encode())
             self.rename(f"{folder}/text", path, replace=replace)
-
-
-class OwnFolder:
-    """A folder created by this run, which is the only kind of folder the library removes."""
-
-    def __init__(self, files: Files, path: str):
-        self._files = files
-        self.path = path
-
-    def remove(self, child: str = ".") -> None:
-        """Remove the folder, or one entry in it."""
-        system, location = self._files._locate(f"{self.path}/{child}")
-        system.delete(location, True)
+        if not replace:
+            _MADE_IN_THIS_RUN.add(path)

@@ -19,15 +19,17 @@ def replace_csv_folder(frame: DataFrame, folder: str, name: str) -> None:
     frame.write.csv(f"{folder}/{name}", mode="overwrite", **_CSV)
 
 
-def replace_csv_file(frame: DataFrame, path: str) -> None:
+def replace_csv_file(frame: DataFrame, path: str, *, is_ordered: bool = False) -> None:
     """Deliver a report or a sample as one CSV file with one header.
 
     An executor writes the file beside its destination and a rename puts it in place, so the earlier
     file stays until the new one is whole. Rows are sorted, so a retry gives them in the same order.
+    A materialized frame that ``is_ordered`` already is streamed into the file without a shuffle or a sort.
     """
     files = Files(frame.sparkSession)
+    whole = frame.coalesce(1) if is_ordered else frame.repartition(1).sortWithinPartitions(*frame.columns)
     with files.staging(path) as folder:
-        frame.repartition(1).sortWithinPartitions(*frame.columns).write.csv(folder, mode="append", **_CSV)
+        whole.write.csv(folder, mode="append", **_CSV)
         (part,) = files.names(folder)
         files.rename(f"{folder}/{part}", path, replace=True)
 

@@ -7,30 +7,30 @@ the table and the batch that it includes. Until that file appears, readers see t
 
 import json
 import posixpath
-from collections import deque
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.session import cached, fits_broadcast, small_table
-from meterloom.sources.files import Files, OwnFolder
+from meterloom.session import cached, fits_broadcast, setting, small_table
+from meterloom.sources.files import Files
 
 # A superseded folder stays for this many further commits, so that running readers can finish.
 RETAINED_COMMITS = 10
 
 _PART = "part"
 _KEY_BYTES = 64
-
-type Batch = int | str
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    batch: Batch | None = None
+    batch: int | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    superseded: list[str] = field(default_factory=list)
+    layout: str | None = None
 
 
 def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -40,9 +40,9 @@ def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
 class SnapshotTable:
     """A table with one row per key and one writer at a time.
 
-    ``partition`` is an expression over the keys with a modest number of values, such as the month.
-    A change rewrites only the partitions it touches. ``batch`` labels must rise from change to change;
-    a change whose label is not above the last one has been applied before and is skipped.
+    ``partition`` is an expression over the keys with a modest number of values, such as the day. A change rewrites
+    only the partitions it touches, or all if the table was stored under another expression. ``batch`` labels must
+    rise from change to change; a change whose label is not above the last one has been applied before and is skipped.
     """
 
     def __init__(
@@ -55,14 +55,13 @@ class SnapshotTable:
         self._keys = list(keys)
         self._is_partitioned = partition is not None
         self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
-        self._written: dict[str, OwnFolder] = {}
-        self._superseded: deque[set[str]] = deque()
+        self._layout = str(self._partition)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self._latest().number > 0
 
-    def last_batch(self) -> Batch | None:
+    def last_batch(self) -> int | None:
         """The label of the last batch applied."""
         return self._latest().batch
 
@@ -70,24 +69,23 @@ class SnapshotTable:
         """The table as of its last commit; empty before the first."""
         return self._read(self._latest().folders.values())
 
-    def read_split(self, changes: DataFrame) -> tuple[DataFrame, DataFrame, Batch | None]:
+    def read_split(self, changes: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
         """The partitions that ``changes`` would touch, all others, and the last batch, as of one commit."""
-        commit, touched = self._latest(), self._rows_per_part(self._with_part(changes))
-        inside = [folder for part, folder in commit.folders.items() if part in touched]
-        outside = [folder for part, folder in commit.folders.items() if part not in touched]
-        return self._read(inside), self._read(outside), commit.batch
+        commit = self._latest()
+        inside, outside = self._split(commit, self._rows_per_part(self._with_part(changes)))
+        return self._read(inside), self._read(outside.values()), commit.batch
 
     def size(self) -> int:
         """The bytes in the table's files."""
         return sum(self._files.size(f"{self._path}/data/{folder}") for folder in self._latest().folders.values())
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._latest()
         if self._is_new(batch, base):
             self._commit(self._with_part(rows), base, kept={}, batch=batch)
 
-    def merge(self, changes: DataFrame, combine: Sequence[Column], batch: Batch | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Sequence[Column], batch: int | None = None) -> None:
         """Merge ``changes``, one row per key, into the table.
 
         ``combine`` has one aggregate per column that is not a key. It joins a key's stored row with its
@@ -101,28 +99,34 @@ class SnapshotTable:
             return
         with cached(self._with_part(changes)) as placed:
             sizes, changes = self._rows_per_part(placed), placed.drop(_PART)
-            touched = [folder for part, folder in base.folders.items() if part in sizes]
+            touched, untouched = self._split(base, sizes)
             if not touched:
                 merged = self._gathered(changes)
             elif fits_broadcast(sum(sizes.values()), _KEY_BYTES):
                 merged = self._merge_few(self._read(touched), changes, combine)
             else:
                 merged = self._merge_many(self._read(touched), changes, combine)
-            self._commit(merged, base, kept=base.folders, batch=batch)
+            self._commit(merged, base, kept=untouched, batch=batch)
 
-    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge ``changes``, each replacing the stored row of its key."""
         values = [name for name in changes.columns if name not in self._keys]
         self.merge(changes, [F.max_by(name, "is_change").alias(name) for name in values], batch)
 
     @staticmethod
-    def _is_new(batch: Batch | None, base: _Commit) -> bool:
+    def _is_new(batch: int | None, base: _Commit) -> bool:
         return batch is None or base.batch is None or batch > base.batch
 
     @staticmethod
     def _rows_per_part(placed: DataFrame) -> dict[str, int]:
         return {f"{_PART}={part}": rows for part, rows in placed.groupBy(_PART).count().collect()}
 
+    def _split(self, commit: _Commit, parts: Collection[str]) -> tuple[list[str], dict[str, str]]:
+        """The folders that may hold keys of ``parts``, and the other folders by their part."""
+        same_layout = commit.layout == self._layout
+        others = {part: folder for part, folder in commit.folders.items() if same_layout and part not in parts}
+        return [folder for part, folder in commit.folders.items() if part not in others], others
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, self._partition)
 
@@ -145,29 +149,48 @@ class SnapshotTable:
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/data/{f}" for f in folders))
+        # By default Spark would start a task for every folder that it lists.
+        with setting(self._spark, _LISTING_TASKS, str(self._spark.sparkContext.defaultParallelism)):
+            return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/data/{f}" for f in folders))
 
     def _latest(self) -> _Commit:
-        names = self._files.names(f"{self._path}/commits")
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads(self._files.read_text(f"{self._path}/commits/{names[-1]}")))
+        name = self._files.last_match(f"{self._path}/commits/[0-9]*.json")
+        return _load(self._files, f"{self._path}/commits/{name}") if name else _Commit()
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._path}/commits/{number:012}.json"
 
-    def _commit(self, rows: DataFrame, base: _Commit, kept: dict[str, str], batch: Batch | None) -> None:
+    def _commit(self, rows: DataFrame, base: _Commit, kept: dict[str, str], batch: int | None) -> None:
         folder = self._files.new_folder(f"{self._path}/data")
-        rows.write.mode("append").partitionBy(_PART).parquet(folder.path)
-        written = {part: f"{posixpath.basename(folder.path)}/{part}" for part in self._files.names(folder.path)}
-        commit = _Commit(base.number + 1, base.batch if batch is None else batch, kept | written)
+        rows.write.mode("append").partitionBy(_PART).parquet(folder)
+        folders = kept | {part: f"{posixpath.basename(folder)}/{part}" for part in self._files.names(folder)}
+        superseded = sorted(set(base.folders.values()) - set(folders.values()))
+        commit = _Commit(base.number + 1, base.batch if batch is None else batch, folders, superseded, self._layout)
         # Refusing to replace makes the second of two racing writers fail instead of losing a change.
-        self._files.write_text(
-            f"{self._path}/commits/{commit.number:012}.json", json.dumps(asdict(commit)), replace=False
-        )
-        self._written.update(dict.fromkeys(written.values(), folder))
-        self._retire(set(base.folders.values()) - set(commit.folders.values()))
-
-    def _retire(self, superseded: set[str]) -> None:
-        """Keep a long-running stream from filling the disk. Folders of earlier runs are left alone."""
-        self._superseded.append(superseded & self._written.keys())
-        if len(self._superseded) > RETAINED_COMMITS:
-            for name in self._superseded.popleft():
-                self._written.pop(name).remove(posixpath.basename(name))
+        self._files.write_text(self._commit_file(commit.number), json.dumps(asdict(commit)), replace=False)
+        self._retire(self._commit_file(commit.number - RETAINED_COMMITS), folder)
+
+    def _retire(self, expired: str, newest_folder: str) -> None:
+        """Remove an expired commit, what it superseded, and emptied folders, as far as this run has made them."""
+        names = _load(self._files, expired).superseded if self._files.exists(expired) else []
+        parts = [f"{self._path}/data/{name}" for name in names]
+        for path in (*parts, expired):
+            self._files.remove_if_own(path)
+        for folder in {newest_folder, *map(posixpath.dirname, parts)}:
+            if not self._files.exists(f"{folder}/{_PART}=*"):
+                self._files.remove_if_own(folder)
+
+
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """What earlier runs left in the table at ``path`` that no retained commit needs. Ask while nothing writes to it."""
+    files = Files(spark)
+    commits = [f"{path}/commits/{name}" for name in files.names(f"{path}/commits")]
+    if not commits:
+        raise ValueError(f"{path} is not a stored table.")
+    in_use = {folder for commit in commits[-RETAINED_COMMITS:] for folder in _load(files, commit).folders.values()}
+    stored = (f"{name}/{part}" for name in files.names(f"{path}/data") for part in files.names(f"{path}/data/{name}"))
+    return commits[:-RETAINED_COMMITS] + [f"{path}/data/{folder}" for folder in stored if folder not in in_use]
+
+
+def _load(files: Files, path: str) -> _Commit:
+    return _Commit(**json.loads(files.read_text(path)))

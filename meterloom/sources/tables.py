@@ -4,8 +4,10 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterloom.schema import TABLE_SCHEMAS
+from meterloom.session import small_table
 from meterloom.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -18,7 +20,14 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables of a data folder."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return _declared_columns(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+
+
+def read_files(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    """The Parquet files at and below ``paths``, which have the columns of the input table ``table``."""
+    if not paths:
+        return small_table(spark, [], TABLE_SCHEMAS[table])
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths, recursiveFileLookup=True)
 
 
 def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +37,7 @@ def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """A table of delivered readings at any path."""
-    return spark.read.schema(TABLE_SCHEMAS["meter_readings"]).parquet(path)
+    return read_files(spark, "meter_readings", path)
 
 
 def open_source(
@@ -50,3 +59,26 @@ def replace_table(frame: DataFrame, folder: str, name: str, partition_by: Sequen
     path = f"{folder}/{name}"
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def append_batch(rows: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add a batch to the table at ``path`` as a partition of its own, once, and return the stored rows."""
+    spark, folder = rows.sparkSession, f"{path}/batch={batch}"
+    files = Files(spark)
+    if not files.exists(folder):
+        with files.staging(folder) as staging:
+            rows.write.partitionBy(*partition_by).parquet(f"{staging}/rows")
+            files.rename(f"{staging}/rows", folder, replace=False)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The ``schema`` columns of a table that batches are appended to; empty before its first batch."""
+    if not Files(spark).exists(path):
+        return small_table(spark, [], schema)
+    return _declared_columns(spark, path, schema)
+
+
+def _declared_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Spark would add the columns that it finds in folder names."""
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

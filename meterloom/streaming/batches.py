@@ -1,14 +1,12 @@
-"""What all streams share: the file source, the trigger, and writes that survive a replayed batch."""
+"""What all streams share: the file source, the trigger, and upserts that survive a replayed batch."""
 
 import posixpath
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from meterloom.schema import TABLE_SCHEMAS
-from meterloom.session import SHUFFLE_WIDTH, setting, small_table
+from meterloom.session import SHUFFLE_WIDTH, setting
 from meterloom.sources.files import Files
 from meterloom.sources.snapshots import SnapshotTable
 
@@ -16,20 +14,25 @@ from meterloom.sources.snapshots import SnapshotTable
 BATCH_BYTES_PER_CORE = 1024**3
 MIN_BATCH_BYTES = 64 * 1024**3
 
+# By default Spark ignores, without a word, files that are dated over a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
+STATE_PARTITIONS = "spark.meterloom.statePartitions"
 MIN_STATE_PARTITIONS = 16
 
 
 def read_arrivals(
     spark: SparkSession, path: str, table: str = "meter_readings", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive at ``path``, as a stream with the declared schema of ``table``."""
+    """The Parquet files that arrive at ``path``, whatever their dates, as a stream of rows of ``table``."""
     if Files(spark).is_file(path):
         # The file source takes a folder or a pattern, so a single file becomes a pattern with one match.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
     batch_bytes = max(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE, MIN_BATCH_BYTES)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(path)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **limit)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def writer(stream: DataFrame, output_dir: str, name: str, every: str | None) -> DataStreamWriter:
@@ -46,28 +49,23 @@ def start_upserting(
 ) -> StreamingQuery:
     """Upsert the groups that each batch changes into ``table``; a replayed batch writes the same rows again.
 
-    A stream keeps the shuffle width of its first start and commits that many state files with every batch, so it
-    does not take over a width that was chosen for the whole history.
+    A stream keeps the width of its first start and commits that many state files with every batch, so it does not
+    take over a shuffle width that was chosen for the whole history. The setting ``STATE_PARTITIONS`` names the width;
+    without it, the cores present decide.
     """
     spark, updates = aggregate.sparkSession, writer(aggregate, output_dir, name, every).outputMode("update")
     enough = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    with setting(spark, SHUFFLE_WIDTH, str(min(int(spark.conf.get(SHUFFLE_WIDTH)), enough))):
+    width = spark.conf.get(STATE_PARTITIONS, str(min(int(spark.conf.get(SHUFFLE_WIDTH)), enough)))
+    with setting(spark, SHUFFLE_WIDTH, width):
         return updates.foreachBatch(lambda rows, _: table.upsert(rows)).start()
 
 
-def append_batch(rows: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add a batch to the table at ``path`` as a partition of its own, once, and return the stored rows."""
-    spark, folder = rows.sparkSession, f"{path}/batch={batch}"
-    files = Files(spark)
-    if not files.exists(folder):
-        with files.staging(folder) as staging:
-            rows.write.partitionBy(*partition_by).parquet(f"{staging}/rows")
-            files.rename(f"{staging}/rows", folder, replace=False)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The ``schema`` columns of a table that a stream appends to; empty before its first batch."""
-    if not Files(spark).exists(path):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.jobs.ingest import with_outcome
 from meterloom.operators.export_lines import classify_lines
 from meterloom.schema import MEASURES, MEASURES_SCHEMA, TABLE_SCHEMAS
-from meterloom.streaming.batches import append_batch, read_appended, writer
+from meterloom.sources.tables import append_batch, read_appended
+from meterloom.streaming.batches import writer
 
 NAME = "file_tallies"
 

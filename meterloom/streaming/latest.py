@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterloom.functions.clock import period_label
 from meterloom.operators.cleaning import parse
 from meterloom.operators.versions import KEY, by_key, greatest_row
 from meterloom.schema import MEASURES, MEASURES_SCHEMA
+from meterloom.sources.layout import by_period_and_meter
 from meterloom.streaming.batches import writer
 from meterloom.streaming.growing import GrowingTable
 
@@ -23,8 +23,8 @@ def _table(spark: SparkSession, output_dir: str) -> GrowingTable:
         "meter_id bigint, reading_ts timestamp_ntz, received_at timestamp_ntz, reading_id bigint, "
         f"{MEASURES_SCHEMA}, delivery_count bigint"
     )
-    month = period_label(F.col("reading_ts"), "month")
-    return GrowingTable(spark, f"{output_dir}/{NAME}", schema, KEY, month, _latest_and_count())
+    partition = by_period_and_meter(spark, "reading_ts")
+    return GrowingTable(spark, f"{output_dir}/{NAME}", schema, KEY, partition, _latest_and_count())
 
 
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.models.linear import MIN_TRAIN_ROWS, MODEL_COLUMNS, TERM_NAMES, TERMS_SCHEMA, with_least_squares
 from meterloom.operators.cleaning import complete_readings
 from meterloom.operators.moments import moments
+from meterloom.sources.layout import by_meter
 from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import start_upserting
 
@@ -15,7 +16,7 @@ NAME = "meter_linear_models"
 
 def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     schema = f"meter_id bigint, reading_count bigint, {TERMS_SCHEMA}"
-    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, ["meter_id"])
+    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, ["meter_id"], by_meter(spark))
 
 
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,8 @@ from meterloom.models.model import VoltageModel
 from meterloom.models.scoring import side_by_side
 from meterloom.operators.cleaning import complete_readings
 from meterloom.schema import DELIVERY_COLUMNS
-from meterloom.streaming.batches import read_appended, writer
+from meterloom.sources.tables import read_appended
+from meterloom.streaming.batches import writer
 
 NAME = "arrival_predictions"
 SCHEMA = f"reading_id bigint, meter_id bigint, received_at timestamp_ntz, {PREDICTIONS_SCHEMA}"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.functions.clock import REFRESH_HOURS, hours
 from meterloom.operators.cleaning import parse
 from meterloom.schema import VOLTAGE
+from meterloom.sources.layout import by_meter
 from meterloom.sources.snapshots import SnapshotTable
 from meterloom.streaming.batches import start_upserting
 
@@ -18,7 +19,7 @@ def _table(spark: SparkSession, output_dir: str) -> SnapshotTable:
         "meter_id bigint, reading_count bigint, last_received_at timestamp_ntz, "
         "latest_ts timestamp_ntz, latest_voltage double"
     )
-    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, ["meter_id"])
+    return SnapshotTable(spark, f"{output_dir}/{NAME}", schema, ["meter_id"], by_meter(spark))
 
 
 def start(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterloom.functions.clock import floor_to_hours, hours, period_label
+from meterloom.functions.clock import floor_to_hours, hours
 from meterloom.operators.cleaning import parse
 from meterloom.schema import ACTIVE_POWER, DELIVERY_COLUMNS, VOLTAGE
-from meterloom.streaming.batches import append_batch, read_appended, writer
+from meterloom.sources.layout import by_period_and_meter
+from meterloom.sources.tables import append_batch, read_appended
+from meterloom.streaming.batches import writer
 from meterloom.streaming.growing import GrowingTable
 
 NAME = "windows"
@@ -27,8 +29,8 @@ def _table(spark: SparkSession, output_dir: str) -> GrowingTable:
     totals = [f"{name} bigint" for name in _COUNTS] + [f"{name} double" for name in (*_SUMS, "min_voltage")]
     schema = f"meter_id bigint, window_start timestamp_ntz, {', '.join(totals)}"
     combine = [*(F.sum(name).alias(name) for name in (*_COUNTS, *_SUMS)), F.min("min_voltage").alias("min_voltage")]
-    month = period_label(F.col("window_start"), "month")
-    return GrowingTable(spark, f"{output_dir}/{NAME}", schema, _KEY, month, combine)
+    partition = by_period_and_meter(spark, "window_start")
+    return GrowingTable(spark, f"{output_dir}/{NAME}", schema, _KEY, partition, combine)
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:

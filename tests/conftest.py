@@ -34,6 +34,15 @@ def odd_fleet(tmp_path_factory) -> str:
     return awkward_fleet.write(tmp_path_factory.mktemp("odd_fleet"))
 
 
+@pytest.fixture(scope="session")
+def holed_fleet() -> str:
+    """The medium data folder with nulls, repeated rows and repeated keys strewn in, where it has been provided."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
+    return folder
+
+
 @pytest.fixture(scope="module")
 def running_queries(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The queries that a module's tests will ask for, run a few at a time because each leaves most cores idle."""

@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import os
 import random
+import time
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -111,6 +113,14 @@ def write_file(path: Path, rows: Iterable[dict], table: str = "meter_readings")
     pq.write_table(pa.Table.from_pylist(numbered(rows), pa.schema(_COLUMNS[table])), path)
 
 
+def deliver(data_dir: str, name: str, rows: Iterable[dict], table: str = "meter_readings", days_old: int = 40) -> None:
+    """Move a finished file into a table of a data folder. Like a backfill, it keeps a date in the past."""
+    staged, written_at = Path(data_dir, "staged"), time.time() - timedelta(days=days_old).total_seconds()
+    write_file(staged, rows, table)
+    os.utime(staged, (written_at, written_at))
+    staged.rename(Path(data_dir, f"{table}.parquet", f"{name}.parquet"))
+
+
 def write_tables(folder: Path, parts: int = 1, **tables: Sequence[dict]) -> str:
     """A data folder with each table in ``parts`` files. By default tables are empty and the models simple."""
     simple = [model_row(number, *entry) for number, entry in enumerate(SIMPLE_MODELS.items(), start=1)]

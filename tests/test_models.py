@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import functions as F
 
 from meterloom.jobs.prediction import load_models
-from meterloom.models import predictor
+from meterloom.models import predictor, spark_ml
 from meterloom.models import store as store_module
 from meterloom.models.diagnostics import rank_versions
 from meterloom.models.fitting import STANDARD_SETTINGS, TreeInput, choose_levels, fit_models, round_to_levels
@@ -21,9 +21,10 @@ from meterloom.models.scoring import evaluate, score_as_of_arrival, side_by_side
 from meterloom.models.spark_ml import assemble
 from meterloom.models.store import MissingModelError, ModelStore, saved_models
 from meterloom.operators.cleaning import complete_readings
-from meterloom.plans import sql
+from meterloom.plans import sql, training
 from meterloom.schema import FEATURES, VOLTAGE
 from meterloom.session import small_table
+from meterloom.sources.files import Files
 from meterloom.sources.tables import meter_readings
 from tests.awkward_fleet import random_tree
 from tests.support import (
@@ -32,9 +33,11 @@ from tests.support import (
     assert_same_rows,
     frame,
     household,
+    is_held_out,
     linear_rmse,
     model_rmse,
     reading,
+    rms,
     run_sql,
     stump,
     walk,
@@ -126,6 +129,45 @@ def test_the_forest_does_not_depend_on_partitioning(complete, fitted):
     assert again.predict(points) == pytest.approx(fitted["rf"].predict(points))
 
 
+def test_the_forest_draws_from_single_readings_spread_over_tasks(spark):
+    common = spark.range(200_001).select(*(F.lit(1.0).alias(name) for name in (*FEATURES, VOLTAGE)))
+    readings = TreeInput.of(common.union(complete_readings(frame(spark, ROWS)))).readings()
+    per_task = [count for _, count in readings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_001 + len(ROWS) and max(per_task) < 80_000
+
+
+@pytest.mark.parametrize("fleet", ["medium_fleet", "holed_fleet"])
+def test_the_forest_is_about_as_good_as_a_line_on_the_fleets(spark, request, fleet):
+    data_dir = request.getfixturevalue(fleet)
+    rows = complete_readings(meter_readings(spark, data_dir), "reading_id").collect()
+    train, test = ([row for row in rows if is_held_out(row.reading_id) == side] for side in (False, True))
+    found = training.forest_fit(spark, data_dir).collect()
+    predicted, voltages = [row.predicted_voltage for row in found], arrays(train)[1]
+    assert len(found) == len(test) >= 2000
+    assert rms(row.predicted_voltage - row.actual_voltage for row in found) <= 1.1 * linear_rmse(train, test)
+    assert voltages.min() <= min(predicted) < max(predicted) <= voltages.max()
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_stopped_save_leaves_the_earlier_spark_ml_model_loadable(spark, complete, out, monkeypatch, renames):
+    old, new = (LinearRegression(labelCol=VOLTAGE, regParam=penalty).fit(assemble(complete)) for penalty in (0, 1))
+    spark_ml.save(spark, {"lr": old}, out)
+    rename, turns = Files.rename, iter(range(renames))
+
+    def stop(*args, **options):
+        if next(turns, None) is None:
+            raise InterruptedError
+        rename(*args, **options)
+
+    monkeypatch.setattr(spark_ml, "MODEL_KINDS", ["lr"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "rename", stop)
+        spark_ml.save(spark, {"lr": new}, out)
+    assert spark_ml.load(spark, out)["lr"].intercept == old.intercept
+    spark_ml.save(spark, {"lr": new}, out)
+    assert spark_ml.load(spark, out)["lr"].intercept == new.intercept
+
+
 def test_one_reading_is_enough_to_fit(spark):
     models = fit_models(complete_readings(frame(spark, [reading(voltage=231)])))
     assert [walk(model, (9.0, 9.0, 9.0)) for model in models.values()] == pytest.approx([231] * 3)

@@ -27,6 +27,7 @@ SHUFFLES = {
     "restating": 2,
     "daily energy": 2,
     "rolling mean": 2,
+    "quarter hours": 2,
 }
 
 
@@ -48,6 +49,7 @@ def plans(spark, small_fleet):
         "restating": versions.daily_voltage_before_and_after(versions.delivered_versions(readings)),
         "daily energy": load.daily_energy(readings),
         "rolling mean": timeline.rolling_power(readings),
+        "quarter hours": timeline.quarter_hours(readings),
     }
 
 

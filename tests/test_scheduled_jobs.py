@@ -6,12 +6,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterloom.jobs import analytics, prediction, refresh, training
 from meterloom.models.fitting import STANDARD_SETTINGS
+from meterloom.models.scoring import match_on_voltage
 from meterloom.models.store import MissingModelError
 from meterloom.plans import reports
 from meterloom.schema import HEADER, SOURCE_FIELDS
+from meterloom.session import small_table
 from meterloom.sources.exports import read_exports
 from tests import support
 from tests.support import SIMPLE_MODELS, assert_same_rows, household, reading
@@ -66,13 +69,20 @@ def test_analytics_publishes_three_files_and_a_rerun_replaces_them(spark, tmp_pa
         "avg_voltage_by_day": [["Date", "avg_voltage"], ["16/12/2006", "234.235"], ["28/4/2007", "234.84"]],
         "submetering_stats": [[f"avg_sub_metering_{number}" for number in (1, 2, 3)], ["0.0", "1.0", "12.0"]],
     }
-    assert {path.name for path in published.glob("[!.]*")} == {"notes.txt", *(f"{n}_final.csv" for n in expected)}
+    assert {path.name for path in published.glob("[!.]*")} == {f"{name}_final.csv" for name in expected}
+    assert [path.read_text() for path in tmp_path.glob("shared_drive_earlier/*/notes.txt")] == ["not ours"]
     for name, rows in expected.items():
         assert csv_rows(published / f"{name}_final.csv") == rows
         assert sorted(row for part in Path(out, name).glob("*.csv") for row in csv_rows(part)[1:]) == rows[1:]
     assert "234.84" in capsys.readouterr().out
 
 
+def test_analytics_refuses_a_publish_folder_that_others_use(spark, tmp_path, out):
+    with pytest.raises(analytics.ForeignFolderError):
+        analytics.run(spark, export_file(tmp_path, LINES), out, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["meter.txt"]
+
+
 def test_published_keys_are_exactly_as_written(spark, tmp_path, out):
     dates = [" 5/3/2023 ", 'a,"b"', "two\nlines", "back\\slash"]
     data_dir = support.write_tables(tmp_path, meter_readings=[reading(reading_date=date) for date in dates])
@@ -127,6 +137,12 @@ def test_matching_on_voltage_cubes_the_rows_of_a_voltage(spark, tmp_path, simple
     assert [row[0] for row in csv_rows(prediction.predictions_file(out))[1:]] == ["233.63"] + ["234.84"] * 8
 
 
+def test_the_matches_of_one_much_repeated_line_are_formed_by_all_tasks(spark):
+    scored = small_table(spark, [(230.0, 1.0, 2.0, 3.0)] * 200, prediction.PREDICTIONS_SCHEMA)
+    per_task = [count for _, count in match_on_voltage(scored).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200**3 and max(per_task) <= 200**3 / 6
+
+
 def test_a_scoring_retry_gives_the_same_file(spark, small_fleet, simple_store, out):
     contents = []
     for _ in range(2):
@@ -150,11 +166,11 @@ def test_a_cycle_retries_once_and_resumes_where_it_stopped(spark, tmp_path, out,
     def flaky(module, name):
         stage = getattr(module, name)
 
-        def attempt(*args):
+        def attempt(*args, **options):
             calls.append(name)
             if calls.count(name) <= failures.get(name, 0):
                 raise OSError(f"{name} lost its connection")
-            return stage(*args)
+            return stage(*args, **options)
 
         monkeypatch.setattr(module, name, attempt)
 

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from meterloom.session import materialize, output_folder, shared_folder
+from meterloom.session import OUTPUT_ROOT, materialize, output_folder, setting, shared_folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -15,6 +15,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert Path(output_folder(spark, None)).parent == Path(named)
 
 
+def test_outputs_go_to_a_root_of_their_own_if_one_is_named(spark, out):
+    with setting(spark, OUTPUT_ROOT, out):
+        assert Path(output_folder(spark, None)).parent == Path(out)
+    assert spark.conf.get(OUTPUT_ROOT, None) is None
+
+
 def test_a_cluster_gets_no_temporary_folder():
     on_a_cluster = Mock()
     on_a_cluster.conf.get.return_value = on_a_cluster.sparkContext.getCheckpointDir.return_value = None

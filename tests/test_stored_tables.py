@@ -1,6 +1,6 @@
 """Tables that are changed in place: stops, repeats and what gets rewritten."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from meterloom.jobs import corrections, daily_voltage, ingest
 from meterloom.operators import versions
-from meterloom.operators.arrivals import arrival_cuts
 from meterloom.operators.cleaning import parse
 from meterloom.operators.export_lines import TYPED_COLUMNS
 from meterloom.plans import loading, preparation, sql
 from meterloom.schema import HEADER
-from meterloom.session import small_table
+from meterloom.session import setting, small_table
 from meterloom.sources import snapshots
 from meterloom.sources.exports import read_exports
 from meterloom.sources.files import Files
-from meterloom.sources.snapshots import SnapshotTable
+from meterloom.sources.layout import METER_BUCKETS
+from meterloom.sources.snapshots import SnapshotTable, unused_paths
 from meterloom.sources.tables import meter_readings, read_table
-from tests.support import START, assert_same_rows, correction, frame, reading, run_sql, write_tables
+from tests.support import START, assert_same_rows, correction, deliver, frame, reading, run_sql, write_tables
 
 SCHEMA = "key int, amount bigint"
 NEXT_MONTH = START + timedelta(days=31)
@@ -33,13 +33,21 @@ def add(spark, table, rows, batch=None):
     table.merge(small_table(spark, rows, SCHEMA), [F.sum("amount").alias("amount")], batch)
 
 
-def stop_before_commits(monkeypatch):
-    def stop(*_, **__):
-        raise InterruptedError
+def stop_before_commits(monkeypatch, allowed=0):
+    write_text, turns = Files.write_text, iter(range(allowed))
+
+    def stop(*args, **options):
+        if next(turns, None) is None:
+            raise InterruptedError
+        write_text(*args, **options)
 
     monkeypatch.setattr(Files, "write_text", stop)
 
 
+def data_files(out) -> set[Path]:
+    return set(Path(out).glob("**/data/**/*.parquet"))
+
+
 def test_a_merge_leaves_untouched_partitions_and_skips_known_batches(spark, out):
     table = counters(spark, out)
     assert table.read().isEmpty()
@@ -72,29 +80,59 @@ def test_a_commit_file_is_never_replaced(spark, out):
     assert files.read_text(f"{out}/1.json") == "first"
 
 
-def test_a_run_removes_only_its_own_superseded_files(spark, out, monkeypatch):
+def test_a_run_removes_only_its_own_superseded_files_and_lists_the_others(spark, out, monkeypatch):
     monkeypatch.setattr(snapshots, "RETAINED_COMMITS", 1)
     counters(spark, out).replace(small_table(spark, [(1, 0)], SCHEMA))
-    earlier_run = set(Path(out).rglob("*.parquet"))
+    earlier_run = data_files(out)
+    monkeypatch.setattr("meterloom.sources.files._MADE_IN_THIS_RUN", set())
     table = counters(spark, out)
     for amount in range(1, 5):
         table.replace(small_table(spark, [(1, amount)], SCHEMA))
-    remaining = set(Path(out).rglob("*.parquet"))
-    assert earlier_run < remaining and len(remaining) == 3
+    assert earlier_run < data_files(out) and len(data_files(out)) == 3
     assert_same_rows(table.read(), [(1, 4)])
+    in_use = {file for file in data_files(out) if str(file.parent) not in unused_paths(spark, out)}
+    assert {file.name for file in in_use} == {Path(file).name for file in table.read().inputFiles()}
+
+
+def test_files_and_commits_level_off_over_many_table_objects(spark, out):
+    entries = []
+    for amount in range(50):
+        counters(spark, out).replace(small_table(spark, [(1, amount)], SCHEMA))
+        entries.append(len(list(Path(out).rglob("*"))))
+    assert len(set(entries[snapshots.RETAINED_COMMITS :])) == 1
+    assert len(list(Path(out, "commits").glob("*.json"))) == snapshots.RETAINED_COMMITS
 
 
 def test_corrections_merge_in_any_order_and_any_number_of_times(spark, odd_fleet, out):
     readings, changes = meter_readings(spark, odd_fleet), read_table(spark, odd_fleet, "reading_corrections")
     table = corrections.versions_table(spark, out)
-    corrections.merge_corrections(table, changes.where("correction_id % 2 = 1"))
-    corrections.merge_readings(table, readings)
-    corrections.merge_corrections(table, changes)
-    corrections.merge_readings(table, readings.where("reading_id % 2 = 0"))
+    corrections.merge(table, readings.limit(0), changes.where("correction_id % 2 = 1"))
+    corrections.merge(table, readings, changes.limit(0))
+    corrections.merge(table, readings.limit(0), changes)
+    corrections.merge(table, readings.where("reading_id % 2 = 0"), changes.limit(0))
     expected = run_sql(odd_fleet, sql.statements()["merge_corrections"])[1]
     assert_same_rows(versions.current_readings(table.read()), expected)
 
 
+def test_a_merge_writes_only_the_bucket_of_the_day_that_it_changes(spark, tmp_path, out):
+    rows = [reading(START + timedelta(days=day), meter) for day in range(3) for meter in range(12)]
+    data_dir = write_tables(tmp_path, meter_readings=rows)
+    loading.merge_corrections(spark, data_dir, out)
+
+    def written_for(name, changes):
+        before = data_files(out)
+        deliver(data_dir, name, changes, "reading_corrections")
+        with setting(spark, METER_BUCKETS, "4"):
+            voltages = [row.voltage for row in loading.merge_corrections(spark, data_dir, out).collect()]
+        return len({file.parent for file in data_files(out) - before}), len(voltages), max(voltages)
+
+    # The first change also cuts the table anew, since the number of buckets has changed.
+    assert written_for("first", [correction(5, "upsert", voltage=240)]) == (12, 36, 240)
+    assert written_for("second", [correction(6, "upsert", voltage=241)]) == (1, 36, 241)
+    losing = [correction(6, "upsert", voltage=241), correction(4, "delete")]
+    assert written_for("repeated_and_outdated", losing) == (0, 36, 241)
+
+
 def test_restating_replaces_only_the_touched_days(spark, out):
     table = corrections.daily_report_table(spark, out)
     at_first = frame(spark, [reading(voltage="1e300"), reading(NEXT_MONTH, voltage=220)])
@@ -109,25 +147,53 @@ def test_restating_replaces_only_the_touched_days(spark, out):
 
 
 def test_the_daily_refresh_resumes_with_the_first_unapplied_batch(spark, odd_fleet, out, monkeypatch):
-    readings, table = meter_readings(spark, odd_fleet), daily_voltage.totals_table(spark, out)
-    first, _, last = arrival_cuts(readings, 3)
-    daily_voltage.apply_batch(table, readings, first)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_commits(patch)
-        daily_voltage.catch_up(table, readings)
+        stop_before_commits(patch, allowed=1)
+        loading.refresh_daily_voltage(spark, odd_fleet, out)
+    assert daily_voltage.totals_table(spark, out).last_batch() == 1
 
-    for batches in (3, 5):
-        daily_voltage.catch_up(table, readings, batches)
+    for _ in range(2):
+        found = loading.refresh_daily_voltage(spark, odd_fleet, out)
 
-    assert datetime.fromisoformat(table.last_batch()) == last
-    assert_same_rows(daily_voltage.report(table), run_sql(odd_fleet, sql.statements()["refresh_daily_voltage"])[1])
+    assert daily_voltage.totals_table(spark, out).last_batch() == 3
+    assert_same_rows(found, run_sql(odd_fleet, sql.statements()["refresh_daily_voltage"])[1])
+
+
+@pytest.mark.parametrize("arrival", [START - timedelta(days=1), START, NEXT_MONTH])
+def test_a_new_file_adds_to_its_day_without_the_earlier_ones_whenever_it_arrived(spark, tmp_path, out, arrival):
+    data_dir = write_tables(tmp_path, meter_readings=[reading(voltage=230, received_at=START)])
+    loading.refresh_daily_voltage(spark, data_dir, out)
+    Path(data_dir, "meter_readings.parquet", "part-0.parquet").unlink()
+    deliver(data_dir, "rest [2]", [reading(meter=meter, voltage=240, received_at=arrival) for meter in (1, 2)])
+
+    found = loading.refresh_daily_voltage(spark, data_dir, out)
+
+    day = date(2023, 3, 5)
+    assert_same_rows(found, [(1, day, 2, 2, 235.0, max(START, arrival)), (2, day, 1, 1, 240.0, arrival)])
+
+
+def test_a_file_changed_in_place_is_not_counted_twice(spark, tmp_path, out):
+    for rows in ([reading()], [reading(), reading(voltage=240)]):
+        found = loading.refresh_daily_voltage(spark, write_tables(tmp_path, meter_readings=rows), out)
+    assert_same_rows(found.select("reading_count", "avg_voltage"), [(2, 235.0)])
+
+
+def test_lines_are_placed_once_their_file_is_announced_even_across_a_stop(spark, out, monkeypatch):
+    texts = [HEADER, "5/3/2023;12:00:00;1;0;230;4;0;1;17", "5/3/2023;noon;1;0;230;4;0;1;17"]
+    rows = [{"file_id": f, "line_no": n, "line_text": text} for f in (1, 2) for n, text in enumerate(texts, start=1)]
+    lines = frame(spark, rows, "export_lines")
+    announced = frame(spark, [{"file_id": 1, "meter_id": 7, "announced_at": START}], "export_files")
+    ingest.load_lines(lines, announced.limit(0), out)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_commits(patch)
+        ingest.load_lines(lines.limit(0), announced, out)
 
+    found = ingest.load_lines(lines.limit(0), announced, out)
 
-def test_a_late_reading_adds_to_its_day_without_the_earlier_ones(spark, out):
-    table = daily_voltage.totals_table(spark, out)
-    daily_voltage.catch_up(table, frame(spark, [reading(voltage=230), reading(voltage=232)]))
-    daily_voltage.catch_up(table, frame(spark, [reading(voltage=240, received_at=NEXT_MONTH)]))
-    assert_same_rows(daily_voltage.report(table), [(1, date(2023, 3, 5), 3, 3, 234.0, NEXT_MONTH)])
+    waiting = [(2, number, None, "unannounced_file", None) for number in (2, 3)]
+    expected = [(1, 2, 7, None, 230.0), (1, 3, 7, "bad_time", None), *waiting]
+    assert_same_rows(found.select("file_id", "line_no", "meter_id", "reject_reason", "voltage"), expected)
+    assert_same_rows(ingest.load_lines(lines, announced, out), ingest.load_lines(lines, announced, f"{out}_fresh"))
 
 
 def test_loading_files_again_adds_only_what_was_missing(spark, odd_fleet, out):
@@ -140,7 +206,7 @@ def test_loading_files_again_adds_only_what_was_missing(spark, odd_fleet, out):
 
     assert set(Path(out).rglob("*.parquet")) == written
     assert_same_rows(loaded, run_sql(odd_fleet, sql.statements()["ingest_export_files"])[1])
-    quarantine = spark.read.parquet(f"{out}/lines/outcome=quarantined")
+    quarantine = ingest.load_lines(lines, files, out).where("outcome = 'quarantined'")
     assert quarantine.join(lines, lines.columns).count() == loaded.where("reject_reason IS NOT NULL").count() > 0
 
 

@@ -9,7 +9,6 @@ import pytest
 
 from meterloom.jobs.training import model_store
 from meterloom.models.store import saved_models
-from meterloom.operators.cleaning import complete_readings
 from meterloom.plans import sql, streams
 from meterloom.session import SHUFFLE_WIDTH, setting
 from meterloom.streaming import (
@@ -24,10 +23,9 @@ from meterloom.streaming import (
     status,
     windows,
 )
-from meterloom.streaming.batches import MIN_STATE_PARTITIONS, read_arrivals
-from meterloom.streaming.history import TrainingHistory
+from meterloom.streaming.batches import MIN_STATE_PARTITIONS, STATE_PARTITIONS, read_arrivals
 from tests import support
-from tests.support import assert_same_rows, household, numbered, write_file
+from tests.support import assert_same_rows, deliver, household, numbered, write_file
 
 JOBS = {
     "stream_analytics": reports,
@@ -51,20 +49,21 @@ def forget_last_batch(output_dir: str) -> None:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_resumed_stream_ends_like_one_pass_over_everything(spark, odd_fleet, tmp_path, out, name):
-    job, inbox = JOBS[name], tmp_path / "inbox"
+    job = JOBS[name]
     table = "export_lines" if job is ingest else "meter_readings"
+    (inbox := tmp_path / f"{table}.parquet").mkdir()
     options = {"models": saved_models(spark, odd_fleet).newest()} if job in (scoring, model_error) else {}
     rows = pq.read_table(f"{odd_fleet}/{table}.parquet").to_pylist()
     assert job.read(spark, out).isEmpty()
 
-    def deliver_and_catch_up(**files):
+    def deliver_and_catch_up(days_old, **files):
         for file, content in files.items():
-            write_file(inbox / f"{file}.parquet", content, table)
+            deliver(str(tmp_path), file, content, table, days_old)
         job.start(read_arrivals(spark, str(inbox), table, files_per_batch=1), out, **options).awaitTermination()
 
-    deliver_and_catch_up(empty=[], first=rows[0::3], second=rows[1::3])
+    deliver_and_catch_up(days_old=0, empty=[], first=rows[0::3], second=rows[1::3])
     forget_last_batch(out)
-    deliver_and_catch_up(third=rows[2::3])
+    deliver_and_catch_up(days_old=40, third=rows[2::3])
 
     found = job.read(spark, out).collect()
     assert_same_rows(found, support.run_sql(odd_fleet, sql.statements()[name])[1])
@@ -103,74 +102,65 @@ def test_state_is_not_as_wide_as_a_shuffle_of_the_whole_history(spark, odd_fleet
     assert len(partitions) == max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
 
 
+def test_the_width_of_the_state_can_be_set(spark, odd_fleet, out):
+    with setting(spark, STATE_PARTITIONS, "3"):
+        streams.stream_meter_status(spark, odd_fleet, out)
+    assert len(list(Path(out).glob("checkpoints/*/state/0/[0-9]*"))) == 3
+
+
 def test_a_meter_with_a_constant_feature_has_no_unique_model(spark, tmp_path):
     rows = [row | {"global_reactive_power": "0.1"} for row in household(150)]
     found = streams.stream_linear_refit(spark, support.write_tables(tmp_path, parts=4, meter_readings=rows))
     assert_same_rows(found, [(1, 150, None, None, None, None)])
 
 
-def test_a_replay_scores_each_period_with_models_of_the_earlier_ones(spark, tmp_path, out):
-    rows = numbered(household(601))
-    data_dir = support.write_tables(tmp_path, meter_readings=rows)
-    found = sorted(streams.stream_retrain_and_score(spark, data_dir, out).collect())
-
-    models = {version.model_id: version.model for version in model_store(spark, out).all_versions()}
-    assert [row.model_id_lr for row in found] == [1] * 201 + [4] * 200 + [7] * 200
-    assert models[7].coefficients == pytest.approx(support.numpy_fit(*support.arrays(rows[:401]))[1:])
-    for row, features in zip(found, support.arrays(rows)[0], strict=True):
-        assert row[4:7] == pytest.approx([support.walk(models[model_id], features) for model_id in row[7:]])
-
+def test_models_are_swapped_at_every_boundary_and_do_not_depend_on_batch_cuts(spark, tmp_path, out):
+    # A reading a minute from 12:00 on, so that each of the first three deliveries reaches past an even hour.
+    rows, data_dir = numbered(household(420)), support.write_tables(tmp_path)
+    for start in range(0, 420, 130):
+        deliver(data_dir, str(start), rows[start : start + 130])
+        streams.stream_retrain_and_score(spark, data_dir, out)
     forget_last_batch(out)
-    assert_same_rows(streams.stream_retrain_and_score(spark, data_dir, out), found)
-
 
-def test_the_history_is_refitted_without_rereading_it_and_counts_no_batch_twice(spark, out):
-    early, late = household(600), household(400, meter=11, seed=2)
-    history = TrainingHistory(spark, out)
-    assert history.add(complete_readings(support.frame(spark, [])), batch=0) == 0
-    assert history.add(complete_readings(support.frame(spark, early)), batch=1) == 600
-    # Damage made up for the test, so that reading these files again would fail.
-    for stored in Path(out, "readings").rglob("*.parquet"):
-        stored.write_text("unreadable")
+    found = sorted(streams.stream_retrain_and_score(spark, data_dir, out).collect())
 
-    counts = [history.add(complete_readings(support.frame(spark, late)), batch=2) for _ in range(2)]
-    models = history.fit(["lr", "gbt"])
+    models = {version.model_id: version.model for version in model_store(spark, out).all_versions()}
+    assert [row.model_id_lr for row in found] == [1] * 130 + [4] * 130 + [7] * 130 + [10] * 30
+    assert len(models) == 12
+    assert models[7].coefficients == pytest.approx(support.numpy_fit(*support.arrays(rows[:239]))[1:])
+    features = support.arrays(rows)[0]
+    for row, inputs in zip(found, features, strict=True):
+        assert row[4:7] == pytest.approx([support.walk(models[model_id], inputs) for model_id in row[7:]])
 
-    inputs, voltages = support.arrays(early + late)
-    assert counts == [1000, 1000]
-    assert models["lr"].terms() == pytest.approx(support.numpy_fit(inputs, voltages))
-    assert models["gbt"].predict(inputs.T).mean() == pytest.approx(voltages.mean())
-    assert support.model_rmse(models["gbt"], early + late) < support.model_rmse(models["lr"], early + late)
+    streams.stream_retrain_and_score(spark, data_dir, f"{out}_at_once")
+    for model_id, model in enumerate(model_store(spark, f"{out}_at_once").newest().values(), start=10):
+        assert model.predict(features.T) == pytest.approx(models[model_id].predict(features.T))
 
 
 def test_scoring_goes_on_while_a_fit_is_running(spark, tmp_path, out, monkeypatch):
-    fit_started, fit_may_end = threading.Event(), threading.Event()
+    fit_started, fit_may_end, data_dir = threading.Event(), threading.Event(), support.write_tables(tmp_path)
 
-    def slow_fit(*_):
+    def slow_fit(*_, **__):
         fit_started.set()
         assert fit_may_end.wait(120)
         return support.SIMPLE_MODELS
 
-    def deliver(batch):
-        write_file(tmp_path / "staged.parquet", numbered(household(100), first=100 * batch))
-        (tmp_path / "staged.parquet").rename(inbox / f"{batch}.parquet")
+    def deliver_and_await_scores(batch):
+        deliver(data_dir, str(batch), numbered(household(130), first=130 * batch))
         deadline = time.monotonic() + 120
-        while retraining.read(spark, out).count() <= 100 * batch and time.monotonic() < deadline:
+        while retraining.read(spark, out).count() <= 130 * batch and time.monotonic() < deadline:
             time.sleep(0.2)
 
-    monkeypatch.setattr(TrainingHistory, "fit", slow_fit)
-    (inbox := tmp_path / "inbox").mkdir()
-    first_models = saved_models(spark, support.write_tables(tmp_path))
-    scorer, trainer = retraining.start(
-        read_arrivals(spark, str(inbox)), out, "200 milliseconds", first_models=first_models, retrain_every="1 second"
-    )
+    monkeypatch.setattr(retraining, "fit_models", slow_fit)
+    source, first_models = f"{data_dir}/meter_readings.parquet", saved_models(spark, data_dir)
+    scorer, trainer = retraining.start(spark, source, out, "200 milliseconds", first_models=first_models)
     try:
-        deliver(0)
+        deliver_and_await_scores(0)
         assert fit_started.wait(120)
-        deliver(1)
+        deliver_and_await_scores(1)
         fit_may_end.set()
         trainer.processAllAvailable()
-        deliver(2)
+        deliver_and_await_scores(2)
         trainer.processAllAvailable()
     finally:
         fit_may_end.set()
@@ -178,4 +168,4 @@ def test_scoring_goes_on_while_a_fit_is_running(spark, tmp_path, out, monkeypatc
         trainer.stop()
 
     swapped = [row.model_id_gbt > 3 for row in sorted(retraining.read(spark, out).collect())]
-    assert swapped == [False] * 200 + [True] * 100
+    assert swapped == [False] * 260 + [True] * 130

@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from meterloom.plans import sql
 from meterloom.plans.catalog import QUERIES
 from meterloom.session import setting
-from meterloom.sources.tables import meter_readings
+from meterloom.sources import deliveries
+from meterloom.sources.tables import meter_readings, read_files
 from tests.support import assert_same_rows, run_sql
 
 
@@ -47,4 +48,9 @@ def flaky_readings(spark, odd_fleet, tmp_path):
 def test_results_are_those_of_an_undisturbed_run(spark, odd_fleet, flaky_readings, as_if_huge, monkeypatch, name):
     query = QUERIES[name]
     monkeypatch.setattr(sys.modules[query.__module__], "meter_readings", lambda *_: flaky_readings)
+
+    def read_delivery(spark, table, *paths):
+        return flaky_readings if table == "meter_readings" else read_files(spark, table, *paths)
+
+    monkeypatch.setattr(deliveries, "read_files", read_delivery)
     assert_same_rows(query(spark, odd_fleet), run_sql(odd_fleet, sql.statements()[name])[1])
