@@ -49,7 +49,8 @@ def test_calendar_rollup(result):
     rows = [drawing(1), drawing(2, reading_date="05/03/2023", reading_time="?"), drawing(6, at(days=26))]
     rows += [drawing("?", at(days=27)), drawing(9, reading_date="31/2/2023")]
     days = [("day", "2023-03-05", 2, 1.5), ("day", "2023-03-31", 1, 6.0), ("day", "2023-04-01", 1, None)]
-    above = [("month", "2023-03", 3, 3.0), ("month", "2023-04", 1, None), ("year", "2023", 4, 3.0), ("all", "all", 4, 3.0)]
+    above = [("month", "2023-03", 3, 3.0), ("month", "2023-04", 1, None)]
+    above += [("year", "2023", 4, 3.0), ("all", "all", 4, 3.0)]
     assert_same_rows([row[:4] for row in result("calendar_rollup", rows).collect()], days + above)
 
 
@@ -75,7 +76,8 @@ def test_feature_drift_by_month(result):
 
 
 def test_partial_dependence(result):
-    found = result("partial_dependence", [drawing(3, global_reactive_power=0.25), drawing(4, global_reactive_power=0.75)])
+    rows = [drawing(3, global_reactive_power=0.25), drawing(4, global_reactive_power=0.75)]
+    found = result("partial_dependence", rows)
     # A power of 3 lies on the forest's threshold and goes left. The fifth decile is still the smaller of two values.
     means = {"lr": (229.45, 228.45), "rf": (233.5, 230.5), "gbt": (229.0, 229.0)}
     expected = [(kind, ACTIVE_POWER, d, 3.0 + (d > 5), means[kind][d > 5]) for kind in means for d in range(1, 10)]
@@ -83,7 +85,7 @@ def test_partial_dependence(result):
 
 
 def test_infer_export_schema(result):
-    rows = lines(1, "﻿a;b; c;d", "+1;2;?;", "Date;x", " ", None, " 7 ;1e3;3;;9", "8") + lines(2, None, "1;2")
+    rows = lines(1, "\ufeffa;b; c;d", "+1;2;?;", "Date;x", " ", None, " 7 ;1e3;3;;9", "8") + lines(2, None, "1;2")
     expected = [("a", "integer", 3, 0), ("b", "double", 2, 0), (" c", "string", 2, 1), ("d", "string", 0, 0)]
     found = result("infer_export_schema", export_lines=rows)
     assert_same_rows(found, [(1, number, *row) for number, row in enumerate(expected, start=1)])
