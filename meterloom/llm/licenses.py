@@ -70,6 +70,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _spaced(words: Column) -> Column:
+    return F.array_join(words, " ")
+
+
 def _bigrams(words: str) -> str:
     """SQL for the bigrams of the array ``words``, in order and with repeats."""
     return f"transform(slice({words}, 2, size({words})), (word, place) -> concat({words}[place], ' ', word))"
@@ -97,11 +101,11 @@ def _passages(docs: DataFrame, vocabulary: Sequence[str], min_share: float) -> D
     def in_run(unit: Column, place: Column) -> Column:
         # A single word, such as a list mark, does not end a run. Nor does one altered unit between legal ones.
         bridged = F.get("legal", place - 1) & F.get("legal", place + 1)
-        return F.when(F.get("legal", place) | (F.size(unit) == 1) | bridged, F.array_join(unit, " ")).otherwise("|")
+        return F.when(F.get("legal", place) | (F.size(unit) == 1) | bridged, _spaced(unit)).otherwise("|")
 
-    runs = F.transform(F.split(F.array_join(F.transform("units", in_run), " "), r"\|[| ]*"), _words)
-    alone = F.filter("units", lambda _, place: F.get("legal", place))
-    passages = F.array_distinct(F.concat(alone, runs, F.array(F.flatten("units"))))
+    runs = F.split(_spaced(F.transform("units", in_run)), r" ?\|[| ]*")
+    alone = F.transform(F.filter("units", lambda _, place: F.get("legal", place)), _spaced)
+    passages = F.transform(F.array_distinct(F.concat(alone, runs, F.array(_spaced(F.flatten("units"))))), _words)
     rows = rows.select("key", F.posexplode(F.when(F.array_contains("legal", True), passages)).alias("passage", "words"))
     rows = rows.select("key", "passage", F.array_distinct(F.expr(_bigrams("words"))).alias("bigrams"))
     return rows.withColumn("size", F.size("bigrams"))
