@@ -85,7 +85,7 @@ def _quotas(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -
     """Per source, its ``target``, its ``whole`` repetitions and the ``last_draw`` that is taken once more."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1 or max_epochs % 1:
-        raise ValueError("Weights must be given, they and the share not negative, and max_epochs a whole number from 1.")
+        raise ValueError("Give weights and a share that are not negative, and a whole max_epochs from 1 on.")
     totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
     sources = materialize(_weighted(sized.groupBy("source_key", "source").agg(*totals), weights))
     size = F.col("source_size")

@@ -31,7 +31,8 @@ def test_the_threshold_is_exact_although_the_sketches_are_not(spark, request, la
 def test_odd_rows_and_columns(spark):
     own = [f"line {number}" for number in range(30_000)]
     long = "\nmenu\n".join(own)
-    rows = [(None, "menu\nx", "a"), (1, "menu\ny", "a"), (1, "menu\ny", "a"), (2, None, None), (3, "", "b"), (4, long, "b")]
+    rows = [(None, "menu\nx", "a"), (1, "menu\ny", "a"), (1, "menu\ny", "a")]
+    rows += [(2, None, None), (3, "", "b"), (4, long, "b")]
     docs = with_clashing_columns(documents(spark, rows), "n_removed", "site")
 
     found = remove_boilerplate(docs, min_sites=2)

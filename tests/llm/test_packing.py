@@ -15,7 +15,7 @@ from meterloom.session import SHUFFLE_WIDTH, setting, small_table
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZ7.,!×÷éß中😀\0", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZ7.,!×÷éß中😀\0", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

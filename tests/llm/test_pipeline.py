@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, tok
     clean = [(n, f"{prose(80, n)}\n{FOOTER}", f"site {n % 6}") for n in range(120)]
     toxic = [(200 + n, abusive(80, -n - 1), "site 0") for n in range(60)]
     copies = [(300, f"{prose(80, 7)} extra", "site 1"), clean[8], (301, FOOTER, "site 2")]
-    odd = [(400, None, None), (401, "", "site 0"), (None, prose(30, "no id"), "site 0"), (402, prose(40_000, "x"), None)]
+    odd = [(400, None, None), (401, "", "site 0"), (None, prose(30, None), "site 0"), (402, prose(40_000, 402), None)]
     docs = with_clashing_columns(documents(spark, clean + toxic + copies + odd), "score", "n_removed", "ids")
     labels = [(doc_id, 0) for doc_id, *_ in clean] + [(doc_id, 1) for doc_id, *_ in toxic[:50]]
 

@@ -55,7 +55,8 @@ def test_equal_values_stay_linked_across_spellings(spark):
     texts = [*VALUES["phone"][:2], *VALUES["card"][:2], "ANN@Example.com", "ann@example.com", *days]
     with_code, national, plain, spaced, upper, lower, *written = rewritten(spark, texts)
     assert digits(with_code) == f"1{digits(national)}" and plain == digits(spaced) and upper.lower() == lower
-    assert len({datetime.strptime(text, form) for text, form in zip(written, days.values())} - {datetime(1984, 3, 5)}) == 1
+    (day,) = {datetime.strptime(text, form) for text, form in zip(written, days.values())}
+    assert day != datetime(1984, 3, 5)
 
 
 def test_pseudonyms_are_valid_and_never_collide(spark):
@@ -81,7 +82,8 @@ def test_pseudonyms_are_valid_and_never_collide(spark):
 
 def test_look_alikes_stay(spark):
     texts = ["4111111111111112", "666-12-3456", "256.1.1.1", "01.2.3.4", "1.2.3.4.5", "2023-02-29", "1899-12-31"]
-    texts += ["x4111111111111111", "3.4111111111111111", "9" * 40, "ann@localhost", "99/99/9999", "٤١١١١١١١١١١١١١١١"]
+    texts += ["x4111111111111111", "3.4111111111111111", "9" * 40, "ann@localhost", "99/99/9999"]
+    texts += ["\u0664" + "\u0661" * 15]
     assert rewritten(spark, texts) == texts
 
 

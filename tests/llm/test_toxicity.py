@@ -29,7 +29,8 @@ COPIES = [(1000 + 5 * number, f"{abusive(200, 'copied')} {prose(2, number)}") fo
 def model(spark):
     rows = ROWS + COPIES
     labels = [*((number, int(number % 5 == 0)) for number, _ in rows), (None, 1), (1, None), (0, 1), (9999, 1)]
-    return toxicity.train(documents(spark, [*rows, ROWS[1], (None, "x"), (2, None)]), small_table(spark, labels, LABELS))
+    docs = documents(spark, [*rows, ROWS[1], (None, "x"), (2, None)])
+    return toxicity.train(docs, small_table(spark, labels, LABELS))
 
 
 def scores(spark, model, texts) -> list[float]:
