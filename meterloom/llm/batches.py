@@ -1,5 +1,7 @@
 """Helpers for the operators that work on Arrow batches of text inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,10 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 _BYTES_PER_ROW = 256
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
 
 
 class Words(NamedTuple):
@@ -21,6 +25,16 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have Spark send Python a few megabytes at a time.
+
+    Its default suits short rows. Of long texts, every task would hold tens of megabytes several times over, outside
+    the heap. The setting has to stay, because a result is computed only after its operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Runs of rows with about ``limit`` bytes of text, which bounds working memory. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
@@ -30,7 +44,16 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in the column ``text``."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch["text"], limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak for ever."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from meterloom.functions.draws import random_bucket
 from meterloom.llm import superminhash
-from meterloom.llm.batches import bounds, in_slices
+from meterloom.llm.batches import bounds, in_slices, use_small_batches
 from meterloom.llm.components import FOREST, connected_components, union_find
 from meterloom.llm.documents import unwrapped, wrapped
 from meterloom.operators.lookup import lookup
@@ -30,7 +30,6 @@ from meterloom.session import materialize
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 512 * BLOCK_NODES
 
-_SIGNING_BYTES = 1024**2
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -49,6 +48,7 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 100.")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sign = partial(_sign, shingle_words, superminhash.band_rows(min_percent / 100, miss_rate))
     signed = materialize(texts.mapInArrow(sign, "doc_id long, n_shingles long, fingerprint binary, bands array<long>"))
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent
     verdicts = per_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
     rows = wrapped(docs, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    marked = lookup(rows, exceptions, ["doc_id"], spread_by="text_hash", row_bytes=32)
+    marked = lookup(rows, exceptions, ["doc_id"], spread_by="text_hash")
     kept = marked.where(F.col("kept").isNull())
     if not exceptions.where("kept").isEmpty():
         kept = kept.union(marked.where("kept").dropDuplicates(["doc_id", "text_hash"]))
@@ -105,7 +105,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 def _shingle_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """``node, shingles`` for the members. Shingling these few again is cheaper than storing every document's set."""
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    chosen = lookup(texts, wanted, ["doc_id"], spread_by="text", how="inner", row_bytes=32).distinct()
+    chosen = lookup(texts, wanted, ["doc_id"], spread_by="text", how="inner").distinct()
     return materialize(chosen.mapInArrow(partial(_shingle, shingle_words), "node long, shingles array<long>"))
 
 
@@ -153,7 +153,9 @@ def _links_between_blocks(unsettled: DataFrame, sets: DataFrame, min_percent: in
     meetings = placed.join(materialize(present.select("bucket", "other", met_by)), ["bucket", "is_stray"])
     visits = materialize(meetings.select("node", "block", "other").distinct()).join(sets, "node")
     tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.groupBy("low", "high").applyInArrow(lambda tile: _compare_blocks(tile, min_percent), FOREST)
+    forest = tiles.groupBy("low", "high").applyInArrow(lambda tile: _compare_blocks(tile, min_percent), FOREST)
+    # Stored, because a further Python step in the same task would need a second worker for every core.
+    return materialize(forest)
 
 
 def _is_similar(common, together, min_percent: int):
@@ -184,7 +186,7 @@ def _compare_blocks(tile: pa.Table, min_percent: int) -> pa.Table:
 
 
 def _sign(shingle_words: int, band_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, _SIGNING_BYTES):
+    for batch in in_slices(batches):
         shingles, sizes = superminhash.shingle_sets(batch["text"], shingle_words)
         keys = superminhash.band_keys(superminhash.signatures(shingles, sizes), band_rows)
         fingerprints = [xxh3_128_digest(one_set) for one_set in np.split(shingles, np.cumsum(sizes)[:-1])]

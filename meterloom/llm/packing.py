@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.draws import uniform
-from meterloom.llm.batches import bounds, in_slices, ranges
+from meterloom.llm.batches import bounds, in_slices, ranges, use_small_batches
 from meterloom.llm.documents import unwrapped, wrapped
 from meterloom.llm.ordering import with_total_before
 from meterloom.llm.tokens import ID_TYPE, encoder
@@ -25,7 +25,7 @@ from meterloom.session import fits_broadcast, materialize, small_table
 
 CAPACITY = 1024
 
-_TOKENIZING_BYTES = 4 * 1024**2
+_TOKENIZING_BYTES = 6 * 1024**2
 
 
 class Placement(NamedTuple):
@@ -49,6 +49,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, *, capacity: int = CAPAC
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

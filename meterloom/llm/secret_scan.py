@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import in_slices
+from meterloom.llm.batches import in_slices, use_small_batches
 from meterloom.llm.documents import text_key, unwrapped, wrapped
 from meterloom.operators.lookup import lookup
 from meterloom.session import materialize
@@ -80,6 +80,7 @@ def scan_secrets(
     Every input row is returned. A null or empty text has no secrets, and a long one is scanned whole. Null counts as
     one owner or repository. Repeated rows get equal lists and raise no count. A column ``secrets`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     holders = F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository")
     texts = docs.select(text_key(), *holders, "text")
     candidates = materialize(texts.mapInArrow(_scan, f"{texts.drop('text').schema.toDDL()}, {_CANDIDATE_COLUMNS}"))

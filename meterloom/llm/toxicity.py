@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.draws import random_bucket, uniform
-from meterloom.llm.batches import bounds, hashes, slices, split_words
+from meterloom.llm.batches import bounds, hashes, slices, split_words, use_small_batches
 from meterloom.llm.documents import unwrapped, wrapped
 from meterloom.operators.lookup import lookup
 from meterloom.session import materialize
@@ -75,6 +75,7 @@ def train(
     Null labels, ids and texts are ignored, and a document with both labels is toxic. Unless both classes occur, the
     model finds nothing toxic.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
@@ -84,7 +85,7 @@ def train(
     contexts = [_contexts(sample.filter(pc.field("toxic") == label)) for label in (0, 1)]
     without_fold = [_dictionaries(contexts, left_out) for left_out in range(_FOLDS)]
 
-    labelled = lookup(texts, known, ["doc_id"], spread_by="text", how="inner", row_bytes=32)
+    labelled = lookup(texts, known, ["doc_id"], spread_by="text", how="inner")
     measured = labelled.select("text", "toxic", fold).mapInArrow(
         partial(_measure_by_fold, without_fold), "toxic int, peak_gain int, gain_rate double"
     )
@@ -100,6 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone, and every window of it is measured. A null or empty text gains nothing and
     scores below 0.5. Every row is returned, repeated ones with equal scores. Columns of these names are replaced.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("peak_gain int, gain_rate double")
     def measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
