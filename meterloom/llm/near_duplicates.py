@@ -5,9 +5,10 @@ No step lists the pairs of a bucket, which may hold a large part of the corpus.
 1. Documents with equal sets become one *node*, named by their smallest id.
 2. In each bucket of several nodes, every member is compared with one *pivot*. That settles an ordinary group of
    copies with work in proportion to its size.
-3. Buckets whose members are not all known to be connected are cut into blocks of bounded size. A task compares two
-   blocks in full and returns only a spanning forest. So every pair that shares a bucket is either compared or
-   connected anyway.
+3. In buckets whose members are not all known to be connected, those with too many shingles of their own cannot reach
+   the threshold, and leave. That settles pages which only share a long template, again in proportion to their number.
+4. The rest are cut into blocks of bounded size. A task compares two blocks in full and returns only a spanning
+   forest. So every pair that shares a bucket is compared, ruled out, or connected anyway.
 """
 
 from collections.abc import Iterable, Iterator
@@ -59,7 +60,8 @@ def near_duplicate_groups(
     sets = _shingle_sets(texts, members, shingle_words)
     spokes = _links_to_pivots(members, sets, min_percent)
     links = spokes.select("node", F.col("pivot.node").alias("root"))
-    if not (unsettled := _unsettled_members(members, spokes)).isEmpty():
+    unsettled = _within_reach(_unsettled_members(members, spokes), sets, min_percent)
+    if not unsettled.where("is_stray").isEmpty():
         links = links.union(_links_between_blocks(unsettled, sets, min_percent))
 
     rooted = nodes.join(connected_components(links), "node", "left")
@@ -132,6 +134,23 @@ def _unsettled_members(members: DataFrame, spokes: DataFrame) -> DataFrame:
     return materialize(placed.join(mixed, "bucket").withColumn("is_stray", F.col("family") != F.col("largest")))
 
 
+def _within_reach(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The members that would be similar to the best partner that their bucket could hold.
+
+    A shingle that no other unsettled node has is the node's ``own``. The best partner has all of the node's other
+    shingles, and as few of its own as anyone in the bucket.
+    """
+    in_doubt = sets.join(unsettled.select("node"), "node", "left_semi").withColumn("set", F.xxhash64("shingles"))
+    per_shingle = in_doubt.select("node", "set", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = per_shingle.agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("set").alias("set"))
+    owned = holders.where("holders = 1").groupBy("node", "set").count().groupBy("node").agg(F.min("count").alias("own"))
+    counted = materialize(unsettled.join(owned, "node", "left").fillna(0, "own"))
+    fewest = materialize(counted.groupBy("bucket").agg(F.min("own").alias("fewest")))
+    common = F.col("n_shingles") - F.col("own")
+    could_link = _is_similar(common, F.col("n_shingles") + common + F.col("fewest"), min_percent)
+    return materialize(counted.join(fewest, "bucket").where(could_link))
+
+
 def _links_between_blocks(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """A spanning forest of the links between strays and the other members of their buckets.
 

@@ -86,9 +86,18 @@ def test_groups_equal_brute_force_around_the_threshold(spark, request, monkeypat
     assert_same_rows(found, brute_force(dict(enumerate(texts)), width, percent))
 
 
+def test_pages_that_only_share_a_template_are_never_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_links_between_blocks")
+    template = prose(200, "template")
+    texts = {n: " ".join([template, *(f"own{n}.{place}" for place in range(26 + n % 50))]) for n in range(200)}
+    found = near_duplicate_groups(documents(spark, texts.items()))
+    assert_same_rows(found, brute_force(texts, 5, 80))
+
+
 def test_one_of_each_group_stays_whatever_the_rows_and_columns(spark):
     text, long = prose(100, 1), prose(150_000, 2)
-    staying = [(-4, text, None), (None, text), (5, None), (6, None), (7, ""), (8, long), (10, f"{long} {prose(50_000, 3)}")]
+    staying = [(-4, text, None), (None, text), (5, None), (6, None), (7, ""), (8, long)]
+    staying.append((10, f"{long} {prose(50_000, 3)}"))
     going = [(-4, text, None), (3, f"{text} more"), (3, f"{text} more"), (9, f"{long} more")]
     found = drop_near_duplicates(with_clashing_columns(documents(spark, staying + going)))
     assert_same_rows(found, with_clashing_columns(documents(spark, staying)))
