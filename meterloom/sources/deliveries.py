@@ -6,13 +6,15 @@ may be spread over several files. So a job logs the files themselves, in numbere
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from meterloom.schema import TABLE_SCHEMAS
 from meterloom.sources.files import Files
 from meterloom.sources.tables import append_batch, read_appended, read_files
 
@@ -71,8 +73,15 @@ def pending_deliveries(spark: SparkSession, sources: Mapping[str, str], log_path
 
     def delivery(number: int) -> Delivery:
         entries = read_appended(spark, f"{log_path}/batch={number}", _LOG_SCHEMA).collect()
-        paths = {table: [as_literal(entry.path) for entry in entries if entry.table == table] for table in sources}
-        tables = {table: read_files(spark, table, *paths[table]) for table in sources}
+        tables = {table: _read(spark, table, source, entries) for table, source in sources.items()}
         return Delivery(number, tables, any(entry.starts_over for entry in entries))
 
     return [delivery(number) for number in range(applied + 1, logged + 1)]
+
+
+def _read(spark: SparkSession, table: str, source: str, entries: Sequence[Row]) -> DataFrame:
+    """The logged files of one table. Their folders' names count only where they hold one of its columns."""
+    own, columns = [entry for entry in entries if entry.table == table], StructType.fromDDL(TABLE_SCHEMAS[table]).names
+    is_partitioned = any(f"/{column}=" in f"/{entry.name}" for entry in own for column in columns)
+    options = {"basePath": source} if is_partitioned else {}
+    return read_files(spark, table, *(as_literal(entry.path) for entry in own), **options)

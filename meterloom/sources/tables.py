@@ -20,14 +20,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables of a data folder."""
-    return _declared_columns(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+    return read_files(spark, table, table_path(data_dir, table))
 
 
-def read_files(spark: SparkSession, table: str, *paths: str) -> DataFrame:
-    """The Parquet files at and below ``paths``, which have the columns of the input table ``table``."""
-    if not paths:
-        return small_table(spark, [], TABLE_SCHEMAS[table])
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths, recursiveFileLookup=True)
+def read_files(spark: SparkSession, table: str, *paths: str, **options: object) -> DataFrame:
+    """The Parquet files at ``paths``, if any, which have the columns of the input table ``table``."""
+    return _declared_columns(spark, TABLE_SCHEMAS[table], *paths, **options)
 
 
 def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +72,11 @@ def append_batch(rows: DataFrame, path: str, batch: int, partition_by: Sequence[
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The ``schema`` columns of a table that batches are appended to; empty before its first batch."""
-    if not Files(spark).exists(path):
-        return small_table(spark, [], schema)
-    return _declared_columns(spark, path, schema)
+    return _declared_columns(spark, schema, *filter(Files(spark).exists, [path]))
 
 
-def _declared_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Spark would add the columns that it finds in folder names."""
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+def _declared_columns(spark: SparkSession, schema: str, *paths: str, **options: object) -> DataFrame:
+    """Spark would add any further columns that it finds in folder names."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*StructType.fromDDL(schema).names)

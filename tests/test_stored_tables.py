@@ -172,6 +172,14 @@ def test_a_new_file_adds_to_its_day_without_the_earlier_ones_whenever_it_arrived
     assert_same_rows(found, [(1, day, 2, 2, 235.0, max(START, arrival)), (2, day, 1, 1, 240.0, arrival)])
 
 
+def test_new_files_keep_the_columns_in_their_folders_names(spark, tmp_path, out):
+    for meter in (1, 2):
+        rows = frame(spark, [reading(meter=meter)])
+        rows.write.parquet(str(tmp_path / "meter_readings.parquet"), mode="append", partitionBy="meter_id")
+        found = loading.refresh_daily_voltage(spark, str(tmp_path), out)
+    assert_same_rows(found.select("meter_id", "reading_count"), [(1, 1), (2, 1)])
+
+
 def test_a_file_changed_in_place_is_not_counted_twice(spark, tmp_path, out):
     for rows in ([reading()], [reading(), reading(voltage=240)]):
         found = loading.refresh_daily_voltage(spark, write_tables(tmp_path, meter_readings=rows), out)
