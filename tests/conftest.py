@@ -11,6 +11,13 @@ from meterloom.plans.catalog import QUERIES
 from tests import awkward_fleet, support
 
 
+def pytest_collection_modifyitems(config, items) -> None:
+    """The data folder ``odd`` is optional; without it, the cases that read it are reported as deselected."""
+    if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        config.hook.pytest_deselected(items=[item for item in items if "holed_fleet" in item.name])
+        items[:] = [item for item in items if "holed_fleet" not in item.name]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return support.local_session(tmp_path_factory.mktemp("spark"))
@@ -36,11 +43,8 @@ def odd_fleet(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def holed_fleet() -> str:
-    """The medium data folder with nulls, repeated rows and repeated keys strewn in, where it has been provided."""
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    if not os.path.isdir(folder):
-        pytest.skip(f"{folder} is absent")
-    return folder
+    """The medium data folder with nulls, repeated rows and repeated keys strewn in."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 @pytest.fixture(scope="module")

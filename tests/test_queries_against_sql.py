@@ -1,15 +1,26 @@
 """Every named query that SQL can state returns what its SQL does."""
 
+from itertools import product
+
 import pytest
 
 from meterloom.plans import sql
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = sql.statements()
+# The queries that join or pick among repeated keys also meet the larger folder that has holes and repeats.
+ON_REPEATED_KEYS = (
+    "check_export_files",
+    "ingest_export_files",
+    "consolidate_feeds",
+    "restate_daily_voltage",
+    "resample_quarter_hours",
+    "prediction_job_value_join",
+)
+CASES = [*product(STATEMENTS, ["small_fleet", "odd_fleet"]), *product(ON_REPEATED_KEYS, ["holed_fleet"])]
 
 
-@pytest.mark.parametrize("fleet", ["small_fleet", "odd_fleet"])
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name, fleet", CASES)
 def test_query_equals_its_sql(query_result, request, name, fleet):
     expected_columns, expected = run_sql(request.getfixturevalue(fleet), STATEMENTS[name])
     columns, rows = query_result
