@@ -25,7 +25,7 @@ from meterloom.session import fits_broadcast, materialize, small_table
 
 CAPACITY = 1024
 
-_TOKENIZING_BYTES = 6 * 1024**2
+_TOKENIZING_BYTES = 3 * 1024**2
 
 
 class Placement(NamedTuple):

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,8 +14,9 @@ from meterloom.llm.batches import bounds, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-CACHE_BYTES = 48 * 1024**2
+CACHE_BYTES = 32 * 1024**2
 
+_WORDS_AT_ONCE = 2048
 _ENTRY = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.uint32())})
 
 
@@ -57,9 +59,7 @@ class Encoder:
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        texts = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        fresh = pa.table([new_words, [encoding.ids for encoding in encodings]], schema=_ENTRY)
+        fresh = pa.table([new_words, pa.concat_arrays(list(self._encode_new(new_words)))], schema=_ENTRY)
         ids = pa.concat_tables([self._cache.filter(places.is_valid()), fresh])["ids"].combine_chunks()
 
         self._cache = pa.concat_tables([self._cache, fresh]) if len(fresh) else self._cache
@@ -68,6 +68,13 @@ class Encoder:
             self._cache = self._cache.slice(0, len(self._cache) * 3 // 4).combine_chunks()
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The tokenizer's result for one word takes about a kilobyte, so only a few thousand exist at a time."""
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        for some in np.array_split(texts, len(texts) // _WORDS_AT_ONCE + 1):
+            encodings = self._tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in encodings], _ENTRY.field("ids").type)
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:

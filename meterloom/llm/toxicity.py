@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.draws import random_bucket, uniform
-from meterloom.llm.batches import bounds, hashes, slices, split_words, use_small_batches
+from meterloom.llm.batches import bounds, hashes, in_slices, release_memory, slices, split_words, use_small_batches
 from meterloom.llm.documents import unwrapped, wrapped
 from meterloom.operators.lookup import lookup
 from meterloom.session import materialize
@@ -81,9 +81,10 @@ def train(
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     fold = random_bucket("text", _FOLDS).alias("fold")
 
-    sample = _sample(texts, known, sample_docs, sample_bytes).select("text", "toxic", fold).toArrow()
-    contexts = [_contexts(sample.filter(pc.field("toxic") == label)) for label in (0, 1)]
-    without_fold = [_dictionaries(contexts, left_out) for left_out in range(_FOLDS)]
+    sample = _sample(texts, known, sample_docs, sample_bytes).select("text", "toxic", fold).toArrow().sort_by("text")
+    classes = [_term_counts(sample.filter(pc.field("toxic") == label)) for label in (0, 1)]
+    *without_fold, of_all = (_dictionaries(classes, left_out) for left_out in range(_FOLDS + 1))
+    release_memory()
 
     labelled = lookup(texts, known, ["doc_id"], spread_by="text", how="inner")
     measured = labelled.select("text", "toxic", fold).mapInArrow(
@@ -92,7 +93,7 @@ def train(
     # A word gains at most its own bytes, so this grid is bounded whatever the number of labels.
     steps = F.greatest(F.floor(F.col("gain_rate") / _RATE_STEP), F.lit(0))
     cells = measured.groupBy(F.greatest("peak_gain", F.lit(0)), steps, "toxic").count().collect()
-    return ToxicityModel(_dictionaries(contexts), *_calibrate(np.array(cells, np.int64).reshape(-1, 4)))
+    return ToxicityModel(of_all, *_calibrate(np.array(cells, np.int64).reshape(-1, 4)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,7 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("peak_gain int, gain_rate double")
     def measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = _compressors(model.dictionaries)
-        return (_gains(batch, compressors) for batch in texts)
+        yield from (_gains(batch, compressors) for batch in texts)
+        release_memory()
 
     # Declared non-deterministic, the function is not run a second time for a filter on its result.
     rows = wrapped(docs, measure.asNondeterministic()("text").alias("gains"))
@@ -143,37 +145,32 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes.take(words.index, axis=0), words.counts
 
 
-def _contexts(sample: pa.Table) -> list[pa.Table]:
-    """For the left and the right side, a row per distinct term and neighbour, with the folds that have the pair."""
-    sides = [[], []]
-    for batch in sample.to_batches():
-        for rows in slices(batch["text"]):
-            terms, counts = _terms(batch["text"][rows])
-            folds = np.repeat(batch["fold"][rows].to_numpy().astype(np.int8), 2 * counts)
-            for side, shift in zip(sides, (1, -1)):
-                neighbours = np.repeat(np.roll(terms[:, 1], shift).astype(np.uint32), 2)
-                side.append(pa.record_batch({"term": terms.ravel(), "neighbour": neighbours, "fold": folds}))
-    schema = pa.schema({"term": pa.uint64(), "neighbour": pa.uint32(), "fold": pa.int8()})
-    pairs = (pa.Table.from_batches(side, schema).group_by(["term", "neighbour"], use_threads=False) for side in sides)
-    return [grouped.aggregate([("fold", "min"), ("fold", "max")]).drop_columns("neighbour") for grouped in pairs]
+def _term_counts(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms, and their counts in a row for each fold that is left out and a last row for all folds.
 
+    A term counts by its distinct neighbours, on the side where it has fewer, so a copied passage counts only once.
+    """
+    texts = sample["text"].combine_chunks()
+    coded, words = map(np.concatenate, zip(*(_terms(texts[rows]) for rows in slices(texts) or [slice(0)])))
+    terms = np.unique_counts(coded).values
+    numbers, folds = np.searchsorted(terms, coded), np.repeat(sample["fold"].to_numpy().astype(np.int8), words)
+
+    def neighbours(side: int, left_out: int) -> np.ndarray:
+        pairs = (numbers * len(terms) + np.roll(numbers[:, 1:], side))[folds != left_out].ravel()
+        pairs.sort()
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // max(len(terms), 1), minlength=len(terms))
 
-def _term_counts(contexts: Sequence[pa.Table], left_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """Terms and their numbers of distinct neighbours on the poorer side, so that copied passages count once."""
-    elsewhere = (pc.field("fold_min") != left_out) | (pc.field("fold_max") != left_out)
-    left, right = (np.unique_counts(side.filter(elsewhere)["term"].to_numpy()) for side in contexts)
-    return left.values, np.minimum(left.counts, right.counts)
+    return terms, np.array([np.minimum(neighbours(1, fold), neighbours(-1, fold)) for fold in range(_FOLDS + 1)])
 
 
-def _dictionaries(contexts: Sequence[Sequence[pa.Table]], left_out: int = -1) -> Dictionaries:
+def _dictionaries(classes: Sequence[tuple[np.ndarray, np.ndarray]], left_out: int) -> Dictionaries:
     """Each class's telling terms, followed by the terms that are common in both."""
-    classes = [_term_counts(sides, left_out) for sides in contexts]
     terms = np.union1d(classes[0][0], classes[1][0])
     counts = np.zeros((2, len(terms)))
     for row, (class_terms, class_counts) in zip(counts, classes):
-        row[np.searchsorted(terms, class_terms)] = class_counts
+        row[np.searchsorted(terms, class_terms)] = class_counts[left_out]
     totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    expected = counts.sum(axis=0) * totals / totals.sum()
+    expected = np.maximum(counts.sum(axis=0), 1) * totals / totals.sum()
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     telling = (counts / totals > _MIN_RATE_RATIO * (counts / totals)[::-1]) & (evidence > _MIN_EVIDENCE)
 
@@ -215,7 +212,7 @@ def _gains(texts: pa.Array, compressors: Sequence[zstandard.ZstdCompressor]) ->
 
 def _measure_by_fold(folds: Sequence[Dictionaries], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressors = [_compressors(dictionaries) for dictionaries in folds]
-    for batch in batches:
+    for batch in in_slices(batches):
         for fold, pair in enumerate(compressors):
             rows = batch.filter(pc.equal(batch["fold"], fold))
             yield pa.RecordBatch.from_struct_array(_gains(rows["text"], pair)).add_column(0, "toxic", rows["toxic"])
