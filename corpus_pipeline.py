@@ -14,7 +14,7 @@ from meterloom.session import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects. Null and empty texts stay."""
+    """Drop the documents that a model of the folder's labelled documents rejects. Null and empty texts stay."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
@@ -24,6 +24,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document that loses all its words this way goes. Documents that lose nothing stay as they are, even if empty.
     """
     rows = wrapped(docs, F.col("doc_id"), F.col("text"), F.col("source"))
+    # The text is beside the row now, and need not be shuffled inside it as well.
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = boilerplate.remove_boilerplate(rows, site="source", keep_first=True)
     is_intact = F.col("n_removed") == 0
     n_chars = F.when(is_intact, F.col("row.n_chars")).otherwise(F.length("text"))
