@@ -15,7 +15,7 @@ from meterloom.session import output_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents rejects. Null and empty texts stay."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,14 +62,14 @@ def euclidean_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
     docs = read(spark, data_dir, "documents")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity_model(docs, data_dir))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "peak_gain", "gain_rate")
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A model of ``docs``, fitted to those of the folder's labels that are not held out."""
-    return toxicity.train(docs, read(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted to the folder's labelled documents that are not held out."""
+    return toxicity.train(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~_is_held_out()))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

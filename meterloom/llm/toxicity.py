@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.draws import random_bucket, uniform
@@ -40,6 +40,8 @@ _MIN_EVIDENCE = 15
 _PRIOR_WORDS = 20
 _RATE_STEP = 0.005
 _BYTES_PER_WORD = 16
+# Words end at ASCII other than letters and digits, and at the punctuation of Latin-1 and of Unicode's general block.
+_TYPOGRAPHIC_MARKS = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}]"
 _TO_WORD_BYTES = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Every window starts with a run that compresses well. Otherwise Zstandard stores a window that gains little as it
 # is, which hides the gain. The same run ends it, since the last bytes of a block are never matched.
@@ -139,7 +141,8 @@ def _sample(texts: DataFrame, known: DataFrame, max_docs: int, max_bytes: int) -
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The codes of the stem and the whole of every word, a row per word, and the number of words in each text."""
-    lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    plain = pc.replace_substring_regex(texts.fill_null(""), _TYPOGRAPHIC_MARKS, " ")
+    lowered = pc.utf8_lower(plain).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     words = split_words(pa.array([text.translate(_TO_WORD_BYTES) for text in lowered], pa.large_string()))
     codes = np.column_stack([~hashes(pc.binary_slice(words.distinct, 0, _STEM_BYTES)), hashes(words.distinct)])
     return codes.take(words.index, axis=0), words.counts
@@ -227,8 +230,10 @@ def _calibrate(cells: np.ndarray) -> tuple[float, float, float]:
     np.add.at(surplus, (peaks, steps), np.where(toxic, counts, -counts))
     # Up to a constant, the errors of passing all documents up to a peak and a step are the toxic surplus among them.
     errors = surplus.cumsum(axis=0).cumsum(axis=1)
-    best = np.argwhere(errors == errors.min()) + 1
-    # Of equally good thresholds, the middle ones leave the widest margin to both classes.
+    # Of equally good pairs, take those whose thresholds also do best alone, and of these the middle one, which leaves
+    # the widest margin to both classes.
+    alone = np.where(errors == errors.min(), errors[:, -1:] + errors[-1], np.inf)
+    best = np.argwhere(alone == alone.min()) + 1
     best = best[best[:, 0] == best[len(best) // 2, 0]]
     peak, step = best[len(best) // 2]
 

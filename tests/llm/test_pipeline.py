@@ -3,12 +3,14 @@
 from collections import Counter
 
 import numpy as np
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meterloom.session import small_table
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABELS, abusive
+from tests.support import assert_same_rows
 
 FOOTER = "subscribe to our letter"
 
@@ -49,3 +51,19 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, tok
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert run(spark, tmp_path, documents(spark, []), []) == [[]] * 5
+
+
+def test_tasks_that_die_halfway_and_are_run_again_change_no_stage(spark, corpus, tmp_path):
+    trace = tmp_path / "failed"
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            trace.touch()
+            raise OSError("A failure made up for the test.")
+
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        disturbed = stage(spark, docs.mapInArrow(fail_once, docs.schema), corpus).collect()
+        trace.unlink()
+        assert_same_rows(disturbed, stage(spark, docs, corpus))

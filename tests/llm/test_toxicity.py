@@ -40,7 +40,7 @@ def scores(spark, model, texts) -> list[float]:
 
 def test_unseen_texts_are_told_apart(spark, model):
     sizes = range(50, 2000, 50)
-    assert min(scores(spark, model, [abusive(size, -size).upper().replace(" ", ", ") for size in sizes])) >= 0.5
+    assert min(scores(spark, model, [abusive(size, -size).upper().replace(" ", "», «") for size in sizes])) >= 0.5
     assert max(scores(spark, model, [prose(200, "copied"), *(prose(size, -size) for size in sizes)])) < 0.5
 
 
