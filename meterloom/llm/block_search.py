@@ -6,10 +6,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.draws import random_bucket
+from meterloom.session import SHUFFLE_WIDTH
 
 BLOCK_ROWS = 16_384
 BATCH_QUERIES = 16_384
@@ -39,10 +40,13 @@ def top_k(
         raise ValueError("k must be at least 1.")
     rows, queries = (side.where(F.col("vec_id").isNotNull()) for side in (rows, queries))
     blocks, batches = max(1, math.ceil(rows.count() / block_rows)), max(1, math.ceil(queries.count() / batch_queries))
+    # Searching is slow for the few bytes it reads, so adaptive execution must not merge these partitions by size.
+    tasks, cell = min(4 * blocks * batches, int(rows.sparkSession.conf.get(SHUFFLE_WIDTH))), ("width", "block", "batch")
 
-    def dealt(side: DataFrame, block: Column, batch: Column):
+    def dealt(side: DataFrame, block: Column, batch: Column) -> GroupedData:
         columns = (F.col(name).alias(name) for name in ("vec_id", "item", "width"))
-        return side.select(*columns, block.alias("block"), batch.alias("batch")).groupBy("width", "block", "batch")
+        placed = side.select(*columns, block.alias("block"), batch.alias("batch"))
+        return placed.repartition(tasks, *cell).groupBy(*cell)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
