@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from meterloom.llm.batches import bounds, ranges
+from meterloom.llm.batches import bounds
 
 ID_TYPE = np.dtype("<u4")
 
@@ -48,10 +48,9 @@ class Encoder:
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
 
-        encoded = self._look_up(words.dictionary)
-        sizes, index = encoded.value_lengths().to_numpy(), words.indices.to_numpy()
-        ids = encoded.flatten().to_numpy()[ranges(bounds(sizes)[index], sizes[index])]
-        return ids.astype(ID_TYPE, copy=False), np.diff(bounds(sizes[index])[np.searchsorted(edges, text_edges)])
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        id_edges = bounds(encoded.value_lengths().to_numpy())[np.searchsorted(edges, text_edges)]
+        return encoded.flatten().to_numpy().astype(ID_TYPE, copy=False), np.diff(id_edges)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words."""
