@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -20,6 +21,11 @@ def drawing(power, moment=START, meter=1, **fields) -> dict:
     return reading(moment, meter, global_active_power=power, **fields)
 
 
+def heavy(**fields) -> dict:
+    """A reading that takes the right branch in every tree of the simple models; an ordinary one takes the left."""
+    return drawing(4, global_reactive_power=0.5, global_intensity=16, **fields)
+
+
 def lines(file_id: int, *texts: str | None) -> list[dict]:
     return [{"file_id": file_id, "line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
 
@@ -139,3 +145,56 @@ def test_consolidate_feeds(result):
         (2, START, 1.0, 0.1, 230.0, 4.4, 0.0, 1.0, 17.0, "online", 0),
     ]
     assert_same_rows(found, expected)
+
+
+def test_power_by_time_report(result):
+    rows = [drawing(1), drawing(-3, at(days=1)), drawing("?"), drawing(5, reading_time=" 12:00:00")]
+    rows += [drawing("ERR", reading_time=None), drawing(2, reading_time="24:00:00")]
+    expected = [("12:00:00", -1.0), (" 12:00:00", 5.0), (None, None), ("24:00:00", 2.0)]
+    assert_same_rows(result("power_by_time_report", rows), expected)
+
+
+def test_rolling_power_mean(result):
+    late, midnight, morning = at(minutes=690), at(hours=12), at(hours=20)
+    within_the_hour, an_hour_on = late + timedelta(seconds=3599), late + timedelta(hours=1)
+    rows = [drawing(2, late), drawing(4, late), drawing("?", midnight), drawing(6, within_the_hour)]
+    rows += [drawing(10, an_hour_on), drawing("?", morning), drawing(100, midnight, meter=2)]
+    expected = [(1, late, 2, 3.0), (1, midnight, 2, 3.0), (1, within_the_hour, 3, 4.0), (1, an_hour_on, 2, 8.0)]
+    expected += [(1, morning, 0, None), (2, midnight, 1, 100.0)]
+    assert_same_rows(result("rolling_power_mean", rows), expected)
+
+
+def test_score_all_readings(result):
+    rows = [reading(), heavy(), reading(voltage="?"), reading(reading_date=None)]
+    ordinary = 230.0, 232.25, 233.5, 232.4
+    expected = [(1, 1, *ordinary), (2, 1, 230.0, 227.0, 228.0, 228.6), (4, 1, *ordinary)]
+    assert_same_rows(result("score_all_readings", rows), expected)
+
+
+def test_value_join_summary(result):
+    rows = [reading(voltage="230.5"), heavy(voltage="230.500"), heavy(voltage=231), drawing("?", voltage=231)]
+    expected = [(230.5, 2, Decimal(8), 229.625, 230.75, 230.5), (231.0, 1, Decimal(1), 227.0, 228.0, 228.6)]
+    assert_same_rows(result("value_join_summary", rows), expected)
+
+
+def test_error_by_load_band(result):
+    rows = [drawing(-3), drawing(-0.01, voltage=236.4), drawing(0.49), drawing(0.5), drawing(10), drawing(50)]
+    bands = [(-1, 2, -0.8, 3.2, math.sqrt(10.88)), (0, 1, 2.4, 2.4, 2.4), (1, 1, 2.4, 2.4, 2.4)]
+    bands.append((20, 2, -0.6, 0.6, 0.6))
+    assert_same_rows(result("error_by_load_band", rows).where("model_kind = 'gbt'").drop("model_kind"), bands)
+
+
+def test_boosting_error_curve(result):
+    expected = [(1, 2, math.sqrt(2.5), 1.5), (2, 2, math.sqrt(3.86), 1.9)]
+    assert_same_rows(result("boosting_error_curve", [reading(), heavy(), heavy(voltage=None)]), expected)
+
+
+def test_monthly_backtest(result):
+    def in_month(month: int, number: int, off_by: int = 0) -> dict:
+        power, others = number % 2 * 2, {REACTIVE_POWER: number % 3, INTENSITY: number % 5}
+        return drawing(power, datetime(2023, month, 28), voltage=230 - power + off_by, **others)
+
+    rows = [*(in_month(1, number) for number in range(99)), in_month(2, 99), in_month(4, 0, 3), in_month(4, 1, -4)]
+    expected = [(date(2023, 1, 1), 0, 99, None, None, None), (date(2023, 2, 1), 99, 1, None, None, None)]
+    expected.append((date(2023, 4, 1), 100, 2, math.sqrt(12.5), 3.5, math.sqrt(20.5)))
+    assert_same_rows(result("monthly_backtest", [*rows, reading(reading_date="31/2/2023")]), expected)
