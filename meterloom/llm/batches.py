@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -44,9 +45,21 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in the column ``text``."""
-    for batch in batches:
-        yield from (batch[rows] for rows in slices(batch["text"], limit))
-    release_memory()
+    with one_allocator():
+        for batch in batches:
+            yield from (batch[rows] for rows in slices(batch["text"], limit))
+
+
+@contextmanager
+def one_allocator() -> Iterator[None]:
+    """Let Arrow allocate where NumPy does, so that each reuses what the other frees and their peaks do not add up."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+        release_memory()
 
 
 def release_memory() -> None:
