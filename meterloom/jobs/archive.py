@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.schema import TABLE_SCHEMAS
+from meterloom.session import many_small_files
 from meterloom.sources.deliveries import as_literal, list_files
 from meterloom.sources.exports import file_id, read_numbered_lines
 from meterloom.sources.files import Files
@@ -31,7 +32,9 @@ def run(spark: SparkSession, source: str, archive: str) -> DataFrame:
     present = list_files(spark, source, recursive=False).selectExpr("path", "substring_index(path, '/', -1) AS name")
     archived = read(spark, archive).select("file_id").distinct()
     new = present.select("path", file_id("name")).join(archived, "file_id", "left_anti")
-    if paths := [as_literal(row.path) for row in new.collect()]:
+    with many_small_files(spark):
+        paths = [as_literal(row.path) for row in new.collect()]
+    if paths:
         last = max((int(name.removeprefix("batch=")) for name in files.names(archive)), default=0)
         append_batch(read_numbered_lines(spark, *paths), archive, last + 1)
     log.info("Archived %d new files in %s.", len(paths), archive)

@@ -1,6 +1,8 @@
 """The jobs on real semicolon files: archiving, loading and the whole cycle."""
 
 import os
+import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -46,6 +48,33 @@ def test_a_long_file_is_numbered_across_the_tasks_that_read_it(spark, inbox, out
     assert_same_rows(found, [(7, number, str(number)) for number in range(1, 3001)])
 
 
+def tasks_of(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.fixture
+def small_files(spark, inbox) -> Iterator[range]:
+    """The ids of many one-line files in the inbox, of which a task's share of 4 MB could hold all."""
+    ids = range(40 * spark.sparkContext.defaultParallelism)
+    for number in ids:
+        (inbox / f"{number}.txt").write_text(f"{number}\n")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        yield ids
+
+
+def test_small_files_are_archived_many_to_a_task(spark, inbox, out, small_files):
+    assert tasks_of(spark, lambda: archive.run(spark, str(inbox), out)) < len(small_files) / 2
+    assert_same_rows(archive.read(spark, out), [(number, 1, str(number)) for number in small_files])
+
+
 def test_a_stopped_run_archives_nothing_by_halves(spark, inbox, out, monkeypatch):
     (inbox / "1.txt").write_text("a\nb\n")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
