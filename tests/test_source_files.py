@@ -75,6 +75,10 @@ def test_small_files_are_archived_many_to_a_task(spark, inbox, out, small_files)
     assert_same_rows(archive.read(spark, out), [(number, 1, str(number)) for number in small_files])
 
 
+def test_the_cycle_lists_and_reads_small_files_many_to_a_task(spark, inbox, out, small_files):
+    assert 0 < tasks_of(spark, lambda: refresh.run_on_files(spark, str(inbox), out)) < len(small_files) / 2
+
+
 def test_a_stopped_run_archives_nothing_by_halves(spark, inbox, out, monkeypatch):
     (inbox / "1.txt").write_text("a\nb\n")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
