@@ -136,6 +136,14 @@ def test_the_forest_draws_from_single_readings_spread_over_tasks(spark):
     assert sum(per_task) == 200_001 + len(ROWS) and max(per_task) < 80_000
 
 
+@pytest.mark.parametrize("total", [8_000_000, 24_000_000])
+def test_a_forest_task_holds_no_more_readings_when_there_are_more(spark, total):
+    values = (F.col("id").cast("double").alias(name) for name in (*FEATURES, VOLTAGE))
+    readings = TreeInput(spark.range(total // 1000).select(*values, F.lit(1000).alias("weight"))).readings()
+    per_task = [count for _, count in readings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == total and max(per_task) < 650_000
+
+
 @pytest.mark.parametrize("fleet", ["medium_fleet", "holed_fleet"])
 def test_the_forest_is_about_as_good_as_a_line_on_the_fleets(spark, request, fleet):
     data_dir = request.getfixturevalue(fleet)
