@@ -1,5 +1,6 @@
 """Worked examples at the edges where windows are cut: full hours, midnight and days without data."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 from meterloom.operators import timeline
@@ -25,6 +26,15 @@ def test_a_wild_power_leaves_no_trace_once_it_is_out_of_the_span(spark):
     assert [row.rolling_power for row in sorted(found.collect())] == [1e300, 1.5, 2.0]
 
 
+def test_more_readings_are_smoothed_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "_READINGS_PER_TASK", 40, raising=False)
+    rows = [reading(at(days=day), global_active_power=power) for day in range(400) for power in (1, 2, 6)]
+    per_task = timeline.rolling_power(frame(spark, rows).repartition(3)).selectExpr("*", "spark_partition_id() AS task")
+    found = per_task.collect()
+    assert_same_rows([row[:4] for row in found], [(1, at(days=day), 3, 3.0) for day in range(400)])
+    assert max(Counter(row.task for row in found).values()) <= 40
+
+
 def test_gaps_reach_over_days_that_hold_only_placeholders(spark):
     usable = [at(-70), at(-10), at(5, days=3), at(66, days=3)]
     placeholders = [at(-500), at(-10), at(-5), at(days=1), at(days=1), at(days=3), at(days=9)]
